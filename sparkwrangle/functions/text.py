@@ -54,7 +54,8 @@ def casefold(c) -> Column:
     Upper-casing applies the full mapping ('ß' to 'SS'); the empty ``concat`` keeps
     the optimizer from collapsing ``lower(upper(s))`` into ``lower(s)``.
     """
-    return F.lower(F.concat(F.upper(_col(c)), F.lit("")))
+    # Folding maps the final sigma to an ordinary sigma; lower-casing keeps it.
+    return F.translate(F.lower(F.concat(F.upper(_col(c)), F.lit(""))), "ς", "σ")
 
 
 # Characters whose title-case form differs from their upper-case form
@@ -100,10 +101,12 @@ def title(c) -> Column:
 def swapcase(c) -> Column:
     """``str.swapcase()``: invert each character's case."""
     chars = F.split(_col(c), "")
-    return F.array_join(
+    swapped = F.array_join(
         F.transform(chars, lambda ch: F.when(ch == F.upper(ch), F.lower(ch)).otherwise(F.upper(ch))),
         "",
     )
+    # A capital sigma ending a word lower-cases to the final form, as in str.lower.
+    return F.regexp_replace(swapped, r"(?<=\p{LC})σ(?!\p{LC})", "ς")
 
 
 @lru_cache(maxsize=1)

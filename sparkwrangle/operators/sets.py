@@ -64,8 +64,8 @@ def set_relations(a: DataFrame, b: DataFrame, keys) -> DataFrame:
     """One row: sizes, subset both ways, and disjointness of the two key sets."""
     m = membership_mask([a, b], keys)
     agg = m.agg(
-        F.count_if((F.col("mask") & 1) == 1).alias("a_count"),
-        F.count_if((F.col("mask") & 2) == 2).alias("b_count"),
+        F.count_if(F.col("mask").bitwiseAND(1) == 1).alias("a_count"),
+        F.count_if(F.col("mask").bitwiseAND(2) == 2).alias("b_count"),
         F.count_if(F.col("mask") == 1).alias("_a_only"),
         F.count_if(F.col("mask") == 2).alias("_b_only"),
         F.count_if(F.col("mask") == 3).alias("_both"),
@@ -92,8 +92,8 @@ def reconcile(source: DataFrame, target: DataFrame, keys) -> DataFrame:
     """Distinct source and target counts, matched, missing and extra keys, and the match rate."""
     m = membership_mask([source, target], keys)
     agg = m.agg(
-        F.count_if((F.col("mask") & 1) == 1).alias("source_count"),
-        F.count_if((F.col("mask") & 2) == 2).alias("target_count"),
+        F.count_if(F.col("mask").bitwiseAND(1) == 1).alias("source_count"),
+        F.count_if(F.col("mask").bitwiseAND(2) == 2).alias("target_count"),
         F.count_if(F.col("mask") == 3).alias("matched"),
         F.count_if(F.col("mask") == 1).alias("missing"),
         F.count_if(F.col("mask") == 2).alias("extra"),

@@ -46,9 +46,11 @@ def test_anagrams(spark, base):
 
 
 def current(p):
-    p = p.copy()
-    p["_s"] = p.status.isna()
-    p = p.sort_values(["txn_id", "loaded_at", "_s", "status"], ascending=[True, False, True, True])
+    """Latest load per txn_id, then smallest status, then the remaining columns (NULL last)."""
+    from sparkwrangle.plans.common import PAYMENT_TIEBREAK
+
+    cols = ["txn_id", "loaded_at", "status", *PAYMENT_TIEBREAK]
+    p = p.sort_values(cols, ascending=[True, False] + [True] * (len(cols) - 2), na_position="last")
     return p.drop_duplicates("txn_id")
 
 

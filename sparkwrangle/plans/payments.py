@@ -686,3 +686,15 @@ def payment_current_state_job(spark, base_dir):
 
 
 PAYMENT_CURRENT_STATE_SQL = f"WITH {SQL_CURRENT_PAYMENTS} SELECT * FROM cur"
+
+
+def payment_date_parse_job(spark, base_dir):
+    """Lenient parse of every delivered row's payment date text."""
+    p = load(spark, base_dir, "payments")
+    from sparkwrangle.functions.dates import parse_timestamps
+
+    out = parse_timestamps(p.select("txn_id", "txn_date", F.col("txn_date").alias("txn_ts")), ["txn_ts"])
+    return out.withColumn("parsed", F.col("txn_ts").isNotNull())
+
+
+PAYMENT_DATE_PARSE_SQL = f"SELECT txn_id, txn_date, {sql_iso_ts('txn_date')} AS txn_ts, {sql_iso_ts('txn_date')} IS NOT NULL AS parsed FROM payments"

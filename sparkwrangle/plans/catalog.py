@@ -69,7 +69,7 @@ def stock_after_sales(snapshots: DataFrame, payments: DataFrame) -> DataFrame:
     latest = ordering.dedup_keep_first(snapshots, "product_id", [F.col("snapshot_month").desc()], removed=None).select(
         "product_id", "snapshot_month", "stock"
     )
-    sold = current_payments(payments).filter(status_norm() == "completed").groupBy(
+    sold = current_payments(payments, ["product_id", "quantity"]).filter(status_norm() == "completed").groupBy(
         "product_id", F.trunc(F.to_date("loaded_at"), "month").alias("_m")
     ).agg(F.sum(F.coalesce(F.col("quantity"), F.lit(0))).alias("_q"))
     j = latest.join(sold, (latest["product_id"] == sold["product_id"]) & (sold["_m"] >= latest["snapshot_month"]), "left").drop(sold["product_id"])

@@ -16,17 +16,20 @@ def load(spark: SparkSession, base_dir: str, *names: str):
     return dfs[0] if len(dfs) == 1 else dfs
 
 
-def current_payments(payments: DataFrame) -> DataFrame:
+def current_payments(payments: DataFrame, cols=None) -> DataFrame:
     """Current state per ``txn_id``: the latest load wins; among rows loaded at the same
     time the smallest status (byte order, NULL last) wins.
 
     Corrections and re-sent copies share a ``txn_id``; the row-number filter lets
-    Spark keep one row per id before the shuffle.
+    Spark keep one row per id before the shuffle. ``cols`` names the other columns
+    a job needs, so the scan reads only those. Copies tied on load time and status
+    may still differ; ties are broken on the kept columns (NULL last), which makes
+    the pick reproducible without reading columns the job does not use.
     """
+    keep = list(payments.columns) if cols is None else ["txn_id", "loaded_at", "status", *[c for c in cols if c not in ("txn_id", "loaded_at", "status")]]
     order = [F.col("loaded_at").desc(), F.col("status").asc_nulls_last()]
-    # Copies tied on both may still differ; the remaining columns make the pick reproducible.
-    order += [F.col(c).asc_nulls_last() for c in PAYMENT_TIEBREAK]
-    return dedup_keep_first(payments, "txn_id", order, removed=None)
+    order += [F.col(c).asc_nulls_last() for c in PAYMENT_TIEBREAK if c in keep]
+    return dedup_keep_first(payments.select(*keep), "txn_id", order, removed=None)
 
 
 PAYMENT_TIEBREAK = ("amount", "txn_date", "customer_id", "category", "product_id", "quantity", "state")
@@ -85,9 +88,15 @@ def sql_iso_ts(x: str) -> str:
     )
 
 
-SQL_CURRENT_PAYMENTS = """cur AS (
+def sql_current_payments(cols=None) -> str:
+    """The reference SQL form of ``current_payments`` as a ``cur`` CTE."""
+    all_cols = ["txn_id", "customer_id", "amount", "status", "txn_date", "category", "product_id", "quantity", "state", "loaded_at"]
+    keep = all_cols if cols is None else ["txn_id", "loaded_at", "status", *[c for c in cols if c not in ("txn_id", "loaded_at", "status")]]
+    ties = "".join(f", {c} NULLS LAST" for c in PAYMENT_TIEBREAK if c in keep)
+    return f"""cur AS (
   SELECT * EXCLUDE (_rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY loaded_at DESC, status ASC NULLS LAST,
-      amount NULLS LAST, txn_date NULLS LAST, customer_id NULLS LAST, category NULLS LAST, product_id NULLS LAST,
-      quantity NULLS LAST, state NULLS LAST) AS _rn
+    SELECT {", ".join(keep)}, row_number() OVER (PARTITION BY txn_id ORDER BY loaded_at DESC, status ASC NULLS LAST{ties}) AS _rn
     FROM payments) WHERE _rn = 1)"""
+
+
+SQL_CURRENT_PAYMENTS = sql_current_payments()

@@ -34,7 +34,7 @@ def review_rule(rec: dict) -> dict | None:
 
 
 def custom_payment_rule_job(spark: SparkSession, base_dir: str, rule=review_rule) -> DataFrame:
-    cur = current_payments(load(spark, base_dir, "payments")).select("txn_id", "customer_id", "amount", "status")
+    cur = current_payments(load(spark, base_dir, "payments"), ["customer_id", "amount"]).select("txn_id", "customer_id", "amount", "status")
     return apply_record_function(cur, rule, REVIEW_SCHEMA)
 
 
@@ -71,7 +71,7 @@ FOLD_SCHEMA = "payments long, completed_cents long, longest_completed_streak lon
 
 
 def custom_customer_fold_job(spark, base_dir, acc: Accumulator = COMPLETED_STREAK, schema: str = FOLD_SCHEMA):
-    cur = current_payments(load(spark, base_dir, "payments"))
+    cur = current_payments(load(spark, base_dir, "payments"), ["customer_id", "amount"])
     rows = cur.select(
         "customer_id", "loaded_at", "txn_id",
         (F.lower(F.trim("status")) == "completed").alias("done"), F.coalesce(cents(), F.lit(0)).alias("cents"),

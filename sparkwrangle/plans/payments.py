@@ -16,6 +16,7 @@ from sparkwrangle.operators import aggregate, ordering, profiling, sets, windows
 from sparkwrangle.operators.joins import pairs_with_sum
 from sparkwrangle.plans.common import (
     SQL_CURRENT_PAYMENTS,
+    sql_current_payments,
     cents,
     codes,
     current_payments,
@@ -41,7 +42,7 @@ def _completed(df: DataFrame) -> DataFrame:
 def customer_summary(payments: DataFrame) -> DataFrame:
     """One row per customer: payments, completed count and total, refunds, distinct
     products, and first and last parsed payment time."""
-    cur = current_payments(payments).withColumns({"_s": status_norm(), "_ts": parse_iso_timestamp("txn_date")})
+    cur = current_payments(payments, ['customer_id', 'amount', 'txn_date', 'product_id']).withColumns({"_s": status_norm(), "_ts": parse_iso_timestamp("txn_date")})
     done = F.col("_s") == COMPLETED
     return cur.groupBy("customer_id").agg(
         F.count("*").alias("payments"),
@@ -61,7 +62,7 @@ def customer_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 CUSTOMER_SUMMARY_SQL = f"""
-WITH {SQL_CURRENT_PAYMENTS},
+WITH {sql_current_payments(['customer_id', 'amount', 'txn_date', 'product_id'])},
 c AS (SELECT *, {sql_norm('status')} AS s, {sql_iso_ts('txn_date')} AS ts FROM cur)
 SELECT customer_id, count(*) AS payments,
   count(*) FILTER (WHERE s = 'completed') AS completed,
@@ -74,7 +75,7 @@ FROM c GROUP BY customer_id
 
 def spend_by_customer_category(payments: DataFrame) -> DataFrame:
     """Completed spend and row count per (customer, category); NULL category is a group."""
-    cur = current_payments(payments).filter((status_norm(empty_as_null=True) == COMPLETED) & F.col("amount").isNotNull())
+    cur = current_payments(payments, ['customer_id', 'category', 'amount']).filter((status_norm(empty_as_null=True) == COMPLETED) & F.col("amount").isNotNull())
     return cur.groupBy("customer_id", "category").agg(
         money(money_sum("amount")).alias("total"), F.count("*").alias("n")
     )
@@ -85,7 +86,7 @@ def spend_by_customer_category_job(spark, base_dir):
 
 
 SPEND_BY_CUSTOMER_CATEGORY_SQL = f"""
-WITH {SQL_CURRENT_PAYMENTS}
+WITH {sql_current_payments(['customer_id', 'category', 'amount'])}
 SELECT customer_id, category, round_even(sum(CAST(amount AS DECIMAL(20,2))), 2)::DOUBLE AS total, count(*) AS n
 FROM cur WHERE {sql_norm('status')} = 'completed' AND amount IS NOT NULL
 GROUP BY customer_id, category
@@ -94,7 +95,7 @@ GROUP BY customer_id, category
 
 def customer_payment_stats(payments: DataFrame) -> DataFrame:
     """Per customer with completed payments: count, total, min, max and mean amount."""
-    cur = current_payments(payments).filter(status_norm(empty_as_null=True) == COMPLETED)
+    cur = current_payments(payments, ['customer_id', 'amount']).filter(status_norm(empty_as_null=True) == COMPLETED)
     return cur.groupBy("customer_id").agg(
         F.count("*").alias("n"),
         money(money_sum("amount")).alias("total"),
@@ -109,7 +110,7 @@ def customer_payment_stats_job(spark, base_dir):
 
 
 CUSTOMER_PAYMENT_STATS_SQL = f"""
-WITH {SQL_CURRENT_PAYMENTS}
+WITH {sql_current_payments(['customer_id', 'amount'])}
 SELECT customer_id, count(*) AS n, round_even(sum(CAST(amount AS DECIMAL(20,2))), 2)::DOUBLE AS total,
   min(amount) AS min_amount, max(amount) AS max_amount, avg(amount) AS mean_amount
 FROM cur WHERE {sql_norm('status')} = 'completed' GROUP BY customer_id
@@ -118,7 +119,7 @@ FROM cur WHERE {sql_norm('status')} = 'completed' GROUP BY customer_id
 
 def category_product_totals(payments: DataFrame) -> DataFrame:
     """Per category, a map of product to completed spend and the category total."""
-    cur = current_payments(payments).filter(
+    cur = current_payments(payments, ['category', 'product_id', 'amount']).filter(
         (status_norm(empty_as_null=True) == COMPLETED) & F.col("amount").isNotNull() & F.col("category").isNotNull()
     )
     return aggregate.nested_totals(
@@ -133,7 +134,7 @@ def category_product_totals_job(spark, base_dir):
 
 def payment_status_counts(payments: DataFrame) -> DataFrame:
     """Frequency and share of each normalized status over current rows; NULL is a value."""
-    cur = current_payments(payments).select(status_norm(empty_as_null=True).alias("status_norm"))
+    cur = current_payments(payments, []).select(status_norm(empty_as_null=True).alias("status_norm"))
     return profiling.value_counts(cur, "status_norm")
 
 
@@ -142,7 +143,7 @@ def payment_status_counts_job(spark, base_dir):
 
 
 PAYMENT_STATUS_COUNTS_SQL = f"""
-WITH {SQL_CURRENT_PAYMENTS},
+WITH {sql_current_payments([])},
 c AS (SELECT nullif({sql_norm('status')}, '') AS status_norm FROM cur)
 SELECT status_norm, count(*) AS n, count(*) / (SELECT count(*) FROM c) AS share FROM c GROUP BY status_norm
 """
@@ -150,7 +151,7 @@ SELECT status_norm, count(*) AS n, count(*) / (SELECT count(*) FROM c) AS share
 
 def top_products(payments: DataFrame, n: int = 10) -> DataFrame:
     """The n products with most current payments; ties to the earliest first load, then id."""
-    cur = current_payments(payments)
+    cur = current_payments(payments, ['product_id'])
     top = ordering.most_common(cur, "product_id", n, "loaded_at", count="n", rank="rank")
     return top.select(F.col("rank").cast("int"), "product_id", "n")
 
@@ -160,7 +161,7 @@ def top_products_job(spark, base_dir):
 
 
 TOP_PRODUCTS_SQL = f"""
-WITH {SQL_CURRENT_PAYMENTS},
+WITH {sql_current_payments(['product_id'])},
 c AS (SELECT product_id, count(*) AS n, min(loaded_at) AS f FROM cur GROUP BY product_id)
 SELECT CAST(row_number() OVER (ORDER BY n DESC, f, product_id) AS INT) AS rank, product_id, n
 FROM c ORDER BY n DESC, f, product_id LIMIT 10
@@ -199,7 +200,7 @@ def payment_amount_quantiles_approx(payments: DataFrame, probs=(0.01, 0.25, 0.5,
     ``percentile_approx`` keeps a bounded sketch per group, whatever its size; its
     rank error is at most n / accuracy.
     """
-    cur = current_payments(payments).filter((status_norm() == COMPLETED) & F.col("amount").isNotNull())
+    cur = current_payments(payments, ['category', 'amount']).filter((status_norm() == COMPLETED) & F.col("amount").isNotNull())
     qs = cur.groupBy("category").agg(F.percentile_approx("amount", list(probs), accuracy).alias("_q"))
     ps = F.array(*[F.lit(float(p)) for p in probs])
     return qs.select("category", F.inline(F.arrays_zip(ps.alias("p"), F.col("_q").alias("value")))).select(
@@ -216,7 +217,7 @@ def payment_amount_quantiles_approx_job(spark, base_dir):
 def customer_products_in_order(payments: DataFrame) -> DataFrame:
     """Per customer, its current payments' products ordered by payment time (NULL last),
     load time and id. One array per customer, so a customer must fit in a row."""
-    cur = current_payments(payments).withColumn("_ts", parse_iso_timestamp("txn_date"))
+    cur = current_payments(payments, ['customer_id', 'product_id', 'txn_date']).withColumn("_ts", parse_iso_timestamp("txn_date"))
     out = aggregate.collect_ordered(cur, "customer_id", "product_id", ["_ts", "loaded_at", "txn_id"], name="products")
     return out.withColumn("n", F.size("products"))
 
@@ -228,7 +229,7 @@ def customer_products_in_order_job(spark, base_dir):
 def customer_product_quantity_pairs(payments: DataFrame) -> DataFrame:
     """Per customer, products and non-null quantities in load order, zipped pairwise and cut
     at the shorter list."""
-    cur = current_payments(payments)
+    cur = current_payments(payments, ['customer_id', 'product_id', 'quantity'])
     order = ["loaded_at", "txn_id"]
     products = aggregate.collect_ordered(cur, "customer_id", "product_id", order, name="products")
     quantities = aggregate.collect_ordered(cur.filter(F.col("quantity").isNotNull()), "customer_id", "quantity", order, name="quantities")
@@ -247,7 +248,7 @@ def customer_product_quantity_pairs_job(spark, base_dir):
 def offsetting_payment_pairs(payments: DataFrame) -> DataFrame:
     """Within each customer, every pair of current payments (earlier, later) whose cents
     cancel; NULL and zero amounts are ignored."""
-    cur = current_payments(payments).withColumn("_c", cents()).filter(F.col("_c").isNotNull() & (F.col("_c") != 0))
+    cur = current_payments(payments, ['customer_id', 'amount']).withColumn("_c", cents()).filter(F.col("_c").isNotNull() & (F.col("_c") != 0))
     pairs = pairs_with_sum(cur, "_c", 0, ["loaded_at", "txn_id"], "customer_id", id_col="txn_id")
     return pairs.select("customer_id", F.col("a_txn_id").alias("txn_a"), F.col("b_txn_id").alias("txn_b"), F.col("a__c").alias("cents_a"))
 
@@ -257,7 +258,7 @@ def offsetting_payment_pairs_job(spark, base_dir):
 
 
 OFFSETTING_PAYMENT_PAIRS_SQL = f"""
-WITH {SQL_CURRENT_PAYMENTS},
+WITH {sql_current_payments(['customer_id', 'amount'])},
 c AS (SELECT customer_id, txn_id, loaded_at, CAST(round_even(amount * 100, 0) AS BIGINT) AS cents FROM cur
       WHERE amount IS NOT NULL AND round_even(amount * 100, 0) <> 0)
 SELECT a.customer_id, a.txn_id AS txn_a, b.txn_id AS txn_b, a.cents AS cents_a
@@ -269,7 +270,7 @@ FROM c a JOIN c b ON a.customer_id = b.customer_id AND a.cents + b.cents = 0
 def customer_zero_sum_ranges(payments: DataFrame, k: int = 0) -> DataFrame:
     """Per customer, the number of contiguous runs of current payments (load order) whose
     cents total k; NULL amounts count as 0."""
-    cur = current_payments(payments).withColumn("_c", F.coalesce(cents(), F.lit(0).cast("bigint")))
+    cur = current_payments(payments, ['customer_id', 'amount']).withColumn("_c", F.coalesce(cents(), F.lit(0).cast("bigint")))
     out = windows.count_ranges_with_sum(cur, "_c", k, ["loaded_at", "txn_id"], "customer_id", name="ranges")
     return out.select("customer_id", "ranges")
 
@@ -279,7 +280,7 @@ def customer_zero_sum_ranges_job(spark, base_dir):
 
 
 CUSTOMER_ZERO_SUM_RANGES_SQL = f"""
-WITH {SQL_CURRENT_PAYMENTS},
+WITH {sql_current_payments(['customer_id', 'amount'])},
 c AS (SELECT customer_id, sum(coalesce(CAST(round_even(amount * 100, 0) AS BIGINT), 0))
         OVER (PARTITION BY customer_id ORDER BY loaded_at, txn_id ROWS UNBOUNDED PRECEDING) AS p FROM cur),
 z AS (SELECT customer_id, p FROM c UNION ALL SELECT DISTINCT customer_id, 0 FROM cur),
@@ -291,7 +292,7 @@ SELECT customer_id, CAST(sum(k * (k - 1) / 2) AS BIGINT) AS ranges FROM g GROUP
 def payment_rolling_average(payments: DataFrame, n: int = 3) -> DataFrame:
     """Per customer in load order, the mean of each non-null amount and up to n - 1 before
     it, computed in cents and rounded half-even to 2 places."""
-    cur = current_payments(payments).filter(F.col("amount").isNotNull()).withColumn("_c", cents())
+    cur = current_payments(payments, ['customer_id', 'amount']).filter(F.col("amount").isNotNull()).withColumn("_c", cents())
 
     def aggs(w):
         mean_cents = F.sum("_c").over(w).cast("decimal(38,0)") / F.count("_c").over(w)
@@ -306,7 +307,7 @@ def payment_rolling_average_job(spark, base_dir):
 
 
 PAYMENT_ROLLING_AVERAGE_SQL = f"""
-WITH {SQL_CURRENT_PAYMENTS},
+WITH {sql_current_payments(['customer_id', 'amount'])},
 c AS (SELECT customer_id, txn_id, amount, loaded_at, round_even(amount * 100, 0) AS cents FROM cur WHERE amount IS NOT NULL)
 SELECT customer_id, txn_id, amount,
   (round_even(CAST((CAST(sum(cents) OVER w AS BIGINT) * 1000000) // count(*) OVER w AS DECIMAL(38, 0)) * 0.000001, 0) / 100)::DOUBLE AS avg3
@@ -334,7 +335,7 @@ SELECT row_number() OVER (ORDER BY loaded_at, txn_id, status NULLS LAST, amount
 def completed_high_value_payments(payments: DataFrame, min_amount: float = 500) -> DataFrame:
     """Current payments that are completed, have an amount of at least ``min_amount`` and a
     parseable date. Each condition is NULL-safe, so an unknown value excludes the row."""
-    cur = current_payments(payments)
+    cur = current_payments(payments, ['customer_id', 'amount', 'txn_date'])
     keep = (
         F.col("amount").isNotNull()
         & ~F.isnan("amount")
@@ -352,7 +353,7 @@ def completed_high_value_payments_job(spark, base_dir):
 
 
 COMPLETED_HIGH_VALUE_PAYMENTS_SQL = f"""
-WITH {SQL_CURRENT_PAYMENTS}
+WITH {sql_current_payments(['customer_id', 'amount', 'txn_date'])}
 SELECT txn_id, customer_id, amount, txn_date FROM cur
 WHERE amount IS NOT NULL AND amount >= 500 AND {sql_norm('status')} = 'completed' AND {sql_iso_ts('txn_date')} IS NOT NULL
 """
@@ -369,7 +370,7 @@ def payment_status_labels(spark: SparkSession, payments: DataFrame, labels=STATU
     from sparkwrangle.sources.local import table_from_local
 
     lab = table_from_local(spark, labels, ["_status", "label"])
-    cur = current_payments(payments).withColumn("_status", status_norm())
+    cur = current_payments(payments, []).withColumn("_status", status_norm())
     return cur.join(F.broadcast(lab), "_status", "left").select("txn_id", "status", "label")
 
 
@@ -378,7 +379,7 @@ def payment_status_labels_job(spark, base_dir):
 
 
 PAYMENT_STATUS_LABELS_SQL = f"""
-WITH {SQL_CURRENT_PAYMENTS},
+WITH {sql_current_payments([])},
 lab(s, label) AS (VALUES ('completed', 'Paid'), ('pending', 'Waiting'), ('failed', 'Failed'), ('refunded', 'Returned'))
 SELECT txn_id, status, label FROM cur LEFT JOIN lab ON lab.s = {sql_norm('status')}
 """
@@ -395,7 +396,7 @@ def state_category_grid(payments: DataFrame, code_lists: DataFrame) -> DataFrame
     states = codes(code_lists, "state").select(F.col("code").alias("state"))
     cats = codes(code_lists, "category").select(F.col("code").alias("category"))
     grid = cross_grid(states, cats)
-    cur = current_payments(payments).filter(status_norm(empty_as_null=True) == COMPLETED)
+    cur = current_payments(payments, ['state', 'category', 'amount']).filter(status_norm(empty_as_null=True) == COMPLETED)
     keyed = cur.select(F.upper(norm_lower("state")).alias("state"), norm_lower("category").alias("category"), "amount")
     agg = keyed.groupBy("state", "category").agg(F.count("*").alias("n"), money_sum("amount").alias("_t"))
     out = grid.join(agg, ["state", "category"], "left")
@@ -412,7 +413,7 @@ def state_category_grid_job(spark, base_dir):
 
 
 STATE_CATEGORY_GRID_SQL = f"""
-WITH {SQL_CURRENT_PAYMENTS},
+WITH {sql_current_payments(['state', 'category', 'amount'])},
 st AS (SELECT code AS state FROM code_lists WHERE list_name = 'state'),
 ca AS (SELECT code AS category FROM code_lists WHERE list_name = 'category'),
 a AS (SELECT upper({sql_trim('state')}) AS state, {sql_norm('category')} AS category, count(*) AS n,
@@ -425,7 +426,7 @@ FROM st CROSS JOIN ca LEFT JOIN a ON a.state = st.state AND a.category = ca.cate
 
 def payment_units_expand(payments: DataFrame) -> DataFrame:
     """One row per unit of each completed current payment (``Counter.elements``)."""
-    cur = current_payments(payments).filter(status_norm() == COMPLETED)
+    cur = current_payments(payments, ['product_id', 'quantity']).filter(status_norm() == COMPLETED)
     return sets.expand_counts(cur, "quantity", unit="unit").select("txn_id", "product_id", F.col("unit").cast("int"))
 
 
@@ -434,7 +435,7 @@ def payment_units_expand_job(spark, base_dir):
 
 
 PAYMENT_UNITS_EXPAND_SQL = f"""
-WITH {SQL_CURRENT_PAYMENTS}
+WITH {sql_current_payments(['product_id', 'quantity'])}
 SELECT txn_id, product_id, CAST(u.unit AS INT) AS unit
 FROM cur, LATERAL (SELECT unnest(range(1, quantity + 1)) AS unit) u
 WHERE {sql_norm('status')} = 'completed' AND quantity > 0
@@ -448,7 +449,7 @@ def category_month_transpose(payments: DataFrame, code_lists: DataFrame, year: i
 
     cats = codes(code_lists, "category").select(F.col("code").alias("category"), "sort_order")
     months = cats.sparkSession.range(1, 13).select(F.col("id").cast("int").alias("month"))
-    cur = current_payments(payments).filter((status_norm() == COMPLETED) & (F.year("loaded_at") == year))
+    cur = current_payments(payments, ['category']).filter((status_norm() == COMPLETED) & (F.year("loaded_at") == year))
     counts = cur.groupBy("category", F.month("loaded_at").alias("month")).agg(F.count("*").alias("n"))
     from sparkwrangle.operators.joins import cross_grid
 
@@ -467,7 +468,7 @@ def category_month_transpose_job(spark, base_dir):
 
 def payment_sample(payments: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
     """Exactly min(n, rows) current payments, uniformly and reproducibly by seed."""
-    cur = current_payments(payments)
+    cur = current_payments(payments, ['customer_id', 'amount'])
     return ordering.sample_rows(cur, "txn_id", n, seed).select("txn_id", "customer_id", "amount")
 
 
@@ -477,7 +478,7 @@ def payment_sample_job(spark, base_dir):
 
 def payment_sample_fraction(payments: DataFrame, frac: float = 0.01, seed: int = 42) -> DataFrame:
     """Exactly round(frac * N) current payments (half to even), reproducibly by seed."""
-    cur = current_payments(payments)
+    cur = current_payments(payments, ['customer_id', 'amount'])
     return ordering.sample_fraction(cur, "txn_id", frac, seed).select("txn_id", "customer_id", "amount")
 
 

@@ -45,18 +45,18 @@ def test_anagrams(spark, base):
     assert got == {k: (sorted(v), len(v)) for k, v in groups.items()}
 
 
-def current(p):
-    """Latest load per txn_id, then smallest status, then the remaining columns (NULL last)."""
+def current(p, keep=None):
+    """Latest load per txn_id, then smallest status, then the kept columns (NULL last)."""
     from sparkwrangle.plans.common import PAYMENT_TIEBREAK
 
-    cols = ["txn_id", "loaded_at", "status", *PAYMENT_TIEBREAK]
+    cols = ["txn_id", "loaded_at", "status", *[c for c in PAYMENT_TIEBREAK if keep is None or c in keep]]
     p = p.sort_values(cols, ascending=[True, False] + [True] * (len(cols) - 2), na_position="last")
     return p.drop_duplicates("txn_id")
 
 
 def test_stock_after_sales(spark, base):
     s = pd.read_parquet(f"{base}/catalog_snapshots.parquet")
-    p = current(pd.read_parquet(f"{base}/payments.parquet"))
+    p = current(pd.read_parquet(f"{base}/payments.parquet"), ["product_id", "quantity"])
     p = p[p.status.fillna("").str.strip().str.lower() == "completed"]
     latest = s.sort_values("snapshot_month").drop_duplicates("product_id", keep="last")
     got = {r.product_id: (r.stock, r.sold, r.remaining) for r in m.stock_after_sales_job(spark, base).collect()}

@@ -30,7 +30,7 @@ def test_fold_splits_groups_across_partitions(spark):
 
 def test_customer_fold_matches_python(spark, data_root):
     base = f"{data_root}/odd"
-    p = current(pd.read_parquet(f"{base}/payments.parquet")).sort_values(["loaded_at", "txn_id"])
+    p = current(pd.read_parquet(f"{base}/payments.parquet"), ["customer_id", "amount"]).sort_values(["loaded_at", "txn_id"])
     got = {r.customer_id: tuple(r)[1:] for r in m.custom_customer_fold_job(spark, base).collect()}
     for cid, g in p.groupby("customer_id"):
         seq = [((s or "").strip().lower() == "completed", 0 if a != a else int(round(a * 100))) for s, a in zip(g.status, g.amount)]
@@ -39,7 +39,7 @@ def test_customer_fold_matches_python(spark, data_root):
 
 def test_record_rule_matches_python(spark, data_root):
     base = f"{data_root}/odd"
-    p = current(pd.read_parquet(f"{base}/payments.parquet"))
+    p = current(pd.read_parquet(f"{base}/payments.parquet"), ["customer_id", "amount"])
     exp = {}
     for r in p.itertuples():
         rec = {"txn_id": r.txn_id, "customer_id": r.customer_id, "amount": None if r.amount != r.amount else r.amount, "status": r.status}

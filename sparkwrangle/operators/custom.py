@@ -104,15 +104,21 @@ def fold_groups(df: DataFrame, keys: Sequence[str], order_by, acc: Accumulator,
         yield pd.DataFrame(out, columns=[*keys, "_pid", "_state"])
 
     partials = ranged.mapInPandas(partial, partial_schema)
+    # A group's partial states are at most one per partition it spans: collect them
+    # per group on the JVM side, then merge many groups per Arrow batch.
+    grouped = partials.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("_pid", "_state"))).alias("parts"))
+    names = _field_names(schema)
 
-    def combine(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_pid")
-        state = None
-        for s in pdf["_state"]:
-            s = pickle.loads(s)
-            state = s if state is None else acc.merge(state, s)
-        first = pdf.iloc[0]
-        return pd.DataFrame([(*[first[k] for k in keys], *acc.finish(state))], columns=[*keys, *_field_names(schema)])
+    def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = []
+            for *key, parts in zip(*[pdf[k] for k in keys], pdf["parts"]):
+                state = None
+                for part in parts:
+                    s = pickle.loads(part["_state"])
+                    state = s if state is None else acc.merge(state, s)
+                out.append((*key, *acc.finish(state)))
+            yield pd.DataFrame(out, columns=[*keys, *names])
 
     out_schema = f"{key_ddl}, {schema}"
-    return partials.groupBy(*keys).applyInPandas(combine, out_schema)
+    return grouped.mapInPandas(combine, out_schema)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwrangle.functions import text as tx
-from sparkwrangle.functions.json_fields import as_string, field, normalized_object
+from sparkwrangle.functions.json_fields import as_string, field, normalized_object, with_parsed
 from sparkwrangle.operators import joins, ordering, profiling, records, sets, validate
 from sparkwrangle.plans.common import codes, load, sql_norm, sql_trim
 from sparkwrangle.sources import files
@@ -439,8 +439,7 @@ SELECT loan_id, printf('Loan %s for application %s: $%s over %d months, funded %
 
 def _profile_emails(profiles: DataFrame) -> DataFrame:
     """(folded email, profile id) of each JSON-object profile payload carrying a string email."""
-    obj = normalized_object("payload")
-    p = profiles.select(obj.alias("_o")).filter(F.col("_o").isNotNull())
+    p = with_parsed(profiles.select("payload"), "_o", normalized_object("payload")).filter(F.col("_o").isNotNull())
     email = as_string(field(F.col("_o"), "email"))
     pid = field(F.col("_o"), "id")
     return p.select(

@@ -19,8 +19,15 @@ WS = r"[\s\p{Z}\x{1c}-\x{1f}\x{85}]"
 # Line boundaries of str.splitlines.
 LINE_BREAK = r"\r\n|[\n\r\x{0b}\x{0c}\x{1c}-\x{1e}\x{85}\x{2028}\x{2029}]"
 
-# Python's notion of a cased character.
+# Any character that is not white space.
+NOT_WS = "[^" + WS[1:]
+
+# Python's notion of a cased character, and its complement.
 CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{Lt}]"
+NOT_CASED = r"[^\p{IsLowercase}\p{IsUppercase}\p{Lt}]"
+
+# Characters that do not end a line (see LINE_BREAK).
+NOT_LINE_BREAK = r"[^\n\r\x{0b}\x{0c}\x{1c}-\x{1e}\x{85}\x{2028}\x{2029}]"
 
 
 def _col(c) -> Column:
@@ -75,9 +82,8 @@ def _titlecase_exceptions() -> dict[str, str]:
 
 def _title_first(x: Column) -> Column:
     first = F.left(x, F.lit(1))
-    titled = F.upper(first)
-    for ch, t in _titlecase_exceptions().items():
-        titled = F.when(first == F.lit(ch), F.lit(t)).otherwise(titled)
+    pairs = [F.lit(v) for kv in _titlecase_exceptions().items() for v in kv]
+    titled = F.coalesce(F.try_element_at(F.create_map(*pairs), first), F.upper(first))
     return F.concat(titled, F.lower(F.substring(x, 2, 1 << 30)))
 
 
@@ -88,7 +94,7 @@ def capitalize(c) -> Column:
 
 def title(c) -> Column:
     """``str.title()``: each maximal run of cased letters starts upper-case."""
-    runs = F.regexp_extract_all(_col(c), F.lit(f"(?s){CASED}+|(?:(?!{CASED}).)+"), F.lit(0))
+    runs = F.regexp_extract_all(_col(c), F.lit(f"{CASED}+|{NOT_CASED}+"), F.lit(0))
     return F.when(
         _col(c).isNotNull(),
         F.array_join(
@@ -204,12 +210,12 @@ def is_printable(c) -> Column:
 
 def words(c) -> Column:
     """Maximal runs of non-white-space (``str.split()`` with no separator)."""
-    return F.regexp_extract_all(_col(c), F.lit(f"(?:(?!{WS}).)+"), F.lit(0))
+    return F.regexp_extract_all(_col(c), F.lit(f"{NOT_WS}+"), F.lit(0))
 
 
 def first_line(c) -> Column:
     """Text up to the first line break."""
-    return F.regexp_extract(_col(c), f"\\A((?:(?!{LINE_BREAK}).)*)", 1)
+    return F.regexp_extract(_col(c), f"\\A({NOT_LINE_BREAK}*)", 1)
 
 
 def splitlines(c) -> Column:

@@ -148,13 +148,13 @@ def describe_all(df: DataFrame, numeric: Sequence[str] = ()) -> DataFrame:
     )
     names = df.sparkSession.createDataFrame([(f.name, i) for i, f in enumerate(fields)], "column_name string, _i int")
     out = names.join(per_col, "column_name", "left")
-    stats = []
-    for c in numeric:
-        d = describe_numeric(df, c).select(F.lit(c).alias("column_name"), *[F.col(x).cast("double").alias(x) for x in ["mean", "std", "min", "q1", "median", "q3", "max"]])
-        stats.append(d)
     cols = ["mean", "std", "min", "q1", "median", "q3", "max"]
-    if stats:
-        out = out.join(reduce(lambda a, b: a.unionByName(b), stats), "column_name", "left")
+    if numeric:
+        # All numeric columns in one long table, described per column in one numbering pass.
+        nums = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in numeric])
+        stats = describe_numeric(df.select(F.inline(nums)), "v", by=["column_name"])
+        stats = stats.select("column_name", *[F.col(x).cast("double").alias(x) for x in cols])
+        out = out.join(stats, "column_name", "left")
     else:
         out = out.withColumns({x: F.lit(None).cast("double") for x in cols})
     return out.select(
@@ -179,9 +179,16 @@ def distinct_counts(df: DataFrame, approx: bool = False, rsd: float = 0.01) -> D
     """Distinct non-null values per column, exact or by HyperLogLog++ (``rsd`` relative error)."""
     name = "approx_count" if approx else "distinct_count"
     if approx:
-        aggs = [F.approx_count_distinct(c, rsd).alias(f"_{i}") for i, c in enumerate(df.columns)]
-    else:
-        aggs = [F.count_distinct(c).alias(f"_{i}") for i, c in enumerate(df.columns)]
+        # One sketch per column over (column, 64-bit hash of the value): one HyperLogLog
+        # buffer per group keeps the aggregate inside generated code, where ten wide
+        # buffers in one row would not be.
+        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.xxhash64(F.col(c)).alias("h"), F.col(c).isNull().alias("z")) for c in df.columns])
+        long = df.select(F.inline(pairs)).filter(~F.col("z"))
+        sketches = long.groupBy("column_name").agg(F.approx_count_distinct("h", rsd).alias(name))
+        names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+        out = names.join(sketches, "column_name", "left")
+        return out.select("column_name", F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name))
+    aggs = [F.count_distinct(c).alias(f"_{i}") for i, c in enumerate(df.columns)]
     wide = df.agg(*aggs)
     entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_{i}").cast("bigint").alias(name)) for i, c in enumerate(df.columns)])
     return wide.select(F.inline(entries))

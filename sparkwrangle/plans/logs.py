@@ -11,8 +11,8 @@ from sparkwrangle.plans.common import codes, load
 from sparkwrangle.sources.workspace import Workspace
 
 LEVELS = ("DEBUG", "INFO", "WARNING", "ERROR", "CRITICAL")
-_NW = f"(?:(?!{tx.WS}).)+"
-_HEAD = rf"\A{tx.WS}*{_NW}{tx.WS}+{_NW}{tx.WS}+{_NW}{tx.WS}+{_NW}(.*)\z"
+_NW = f"{tx.NOT_WS}+"
+_HEAD = rf"(?s)\A{tx.WS}*{_NW}{tx.WS}+{_NW}{tx.WS}+{_NW}{tx.WS}+{_NW}(.*)\z"
 
 
 def parse_log_lines(logs: DataFrame) -> DataFrame:

@@ -38,3 +38,61 @@ CASES = [
 def test_against_reference_sql(spark, data_root, job, sql, which):
     base = f"{data_root}/{which}"
     assert_same(job(spark, base), duck(base), sql)
+
+
+def test_describe_all_matches_pandas(spark, data_root):
+    import math
+
+    import pandas as pd
+
+    base = f"{data_root}/odd"
+    pdf = pd.read_parquet(f"{base}/payments.parquet")
+    got = {r.column_name: r for r in p.payments_describe_all_job(spark, base).collect()}
+    assert list(got) == list(pdf.columns) or set(got) == set(pdf.columns)
+    for c in pdf.columns:
+        s = pdf[c].dropna()
+        r = got[c]
+        assert (r["count"], r["unique"]) == (len(s), s.nunique()), c
+        if c == "loaded_at":
+            text = s.dt.strftime("%Y-%m-%d %H:%M:%S.%f")
+        elif c == "amount":
+            text = s.map(lambda v: format(v, "f").rstrip("0").rstrip("."))
+        elif c == "quantity":
+            text = s.astype(int).astype(str)
+        else:
+            text = s
+        vc = text.value_counts()
+        top = sorted(vc[vc == vc.max()].index)[0]
+        assert (r.top, r.freq) == (top, int(vc.max())), c
+    for c in ("amount", "quantity"):
+        s = pdf[c].dropna().astype(float)
+        r = got[c]
+        assert math.isclose(r.mean, s.mean()) and math.isclose(r.std, s.std())
+        assert [r.q1, r.median, r.q3] == pytest.approx(list(s.quantile([0.25, 0.5, 0.75])))
+        assert (r.min, r.max) == (s.min(), s.max())
+
+
+def test_approx_distinct_within_five_percent(spark, data_root):
+    base = f"{data_root}/sf0.01"
+    exact = {r.column_name: r.distinct_count for r in p.payment_distinct_counts_job(spark, base).collect()}
+    approx = {r.column_name: r.approx_count for r in p.payment_distinct_counts_approx_job(spark, base).collect()}
+    assert set(exact) == set(approx)
+    for c, n in exact.items():
+        assert abs(approx[c] - n) <= max(0.05 * n, 0), (c, n, approx[c])
+
+
+def test_samples_exact_and_reproducible(spark, data_root):
+    base = f"{data_root}/sf0.01"
+    a = p.payment_sample(spark.read.parquet(f"{base}/payments.parquet"), n=1000, seed=3)
+    b = p.payment_sample(spark.read.parquet(f"{base}/payments.parquet"), n=1000, seed=3)
+    ids = [r.txn_id for r in a.collect()]
+    assert len(ids) == len(set(ids)) == 1000
+    assert sorted(ids) == sorted(r.txn_id for r in b.collect())
+    other = {r.txn_id for r in p.payment_sample(spark.read.parquet(f"{base}/payments.parquet"), n=1000, seed=4).collect()}
+    assert other != set(ids)
+    n_current = spark.read.parquet(f"{base}/payments.parquet").select("txn_id").distinct().count()
+    f = p.payment_sample_fraction(spark.read.parquet(f"{base}/payments.parquet"), frac=0.01, seed=3)
+    fids = [r.txn_id for r in f.collect()]
+    assert len(fids) == len(set(fids)) == round(0.01 * n_current)
+    f2 = p.payment_sample_fraction(spark.read.parquet(f"{base}/payments.parquet"), frac=0.37, seed=3)
+    assert f2.count() == round(0.37 * n_current)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sparkwrangle.functions import text as tx
 from sparkwrangle.functions.json_fields import as_string, field, normalized_object, with_parsed
 from sparkwrangle.operators import joins, ordering, profiling, records, sets, validate
+from sparkwrangle.operators import text as text_ops
 from sparkwrangle.plans.common import codes, load, sql_norm, sql_trim
 from sparkwrangle.sources import files
 from sparkwrangle.sources.schemas import SCHEMAS
@@ -292,12 +293,13 @@ def name_char_class_profile_job(spark, base_dir):
 
 def phone_normalize_job(spark, base_dir):
     apps = load(spark, base_dir, "loan_applications")
-    return apps.select("application_id", "phone", tx.keep_decimal_digits("phone").alias("digits"))
+    return apps.select("application_id", "phone", text_ops.normalize_phones("phone").alias("digits"))
 
 
 def text_trim_columns_job(spark, base_dir):
     apps = load(spark, base_dir, "loan_applications")
-    return apps.select("application_id", *[tx.clean_ws(c).alias(c) for c in ("applicant_name", "channel", "state")])
+    cols = ["applicant_name", "channel", "state"]
+    return text_ops.trim_columns(apps, cols, collapse=True).select("application_id", *cols)
 
 
 TEXT_TRIM_COLUMNS_SQL = "SELECT application_id, " + ", ".join(
@@ -310,12 +312,10 @@ def applicant_name_case_job(spark, base_dir):
     apps = load(spark, base_dir, "loan_applications")
     name = tx.clean_ws("applicant_name")
     n = apps.select("application_id", name.alias("name"))
-    return n.select(
-        "application_id", "name",
-        F.lower("name").alias("lower"), F.upper("name").alias("upper"),
-        tx.title("name").alias("title"), tx.capitalize("name").alias("capitalized"),
-        tx.swapcase("name").alias("swapped"), tx.casefold("name").alias("folded"),
-    )
+    modes = ["lower", "upper", "title", "capitalize", "swapcase", "casefold"]
+    out = text_ops.normalize_case(n, "name", modes, prefix="_")
+    names = {"capitalize": "capitalized", "swapcase": "swapped", "casefold": "folded"}
+    return out.select("application_id", "name", *[F.col(f"_{m}").alias(names.get(m, m)) for m in modes])
 
 
 def applications_upper_strings_job(spark, base_dir):
@@ -372,21 +372,10 @@ SELECT loan_id, round_even(CAST(amount AS DECIMAL(20,0)) / term_months, 2)::DOUB
 """
 
 
-def delimited_line(cols, sep: str = "|", timestamp_format: str = files.TIMESTAMP_FORMAT):
-    """``sep.join(str(v) for v in row)``: NULLs become '', no quoting."""
-    def as_text(c):
-        return F.coalesce(c, F.lit(""))
-
-    return F.concat_ws(sep, *[as_text(c) for c in cols])
-
-
 def loans_export_delimited_job(spark, base_dir):
     loans = load(spark, base_dir, "loans")
-    line = delimited_line([
-        F.col("loan_id"), F.col("application_id"), F.col("amount").cast("string"),
-        F.date_format("funded_date", files.TIMESTAMP_FORMAT), F.col("term_months").cast("string"),
-    ])
-    out = loans.select("loan_id", line.alias("line"))
+    fields = [F.col("loan_id"), F.col("application_id"), F.col("amount"), F.date_format("funded_date", files.TIMESTAMP_FORMAT), F.col("term_months")]
+    out = text_ops.export_delimited(loans, fields, "|").select("loan_id", "line")
     ws = Workspace(spark, "loans_export_delimited")
     files.write_lines(out, "line", ws.path_of("loans_txt"))
     return out
@@ -400,12 +389,8 @@ SELECT loan_id, concat_ws('|', coalesce(loan_id, ''), coalesce(application_id, '
 
 def loans_export_fixed_width_job(spark, base_dir):
     loans = load(spark, base_dir, "loans")
-    line = F.concat(
-        tx.pad_right(F.coalesce("loan_id", F.lit("")), 14),
-        tx.pad_left(F.coalesce(F.col("amount").cast("string"), F.lit("")), 10),
-        tx.center(F.coalesce(F.col("term_months").cast("string"), F.lit("")), 6, "*"),
-    )
-    out = loans.select("loan_id", line.alias("line"))
+    layout = [("loan_id", 14, "left", " "), ("amount", 10, "right", " "), ("term_months", 6, "center", "*")]
+    out = text_ops.export_fixed_width(loans, layout).select("loan_id", "line")
     ws = Workspace(spark, "loans_export_fixed_width")
     files.write_lines(out, "line", ws.path_of("loans_report"))
     return out
@@ -421,9 +406,9 @@ FROM loans
 
 def loan_notices_job(spark, base_dir):
     loans = load(spark, base_dir, "loans")
-    notice = F.format_string(
+    notice = text_ops.render_template(
         "Loan %s for application %s: $%s over %d months, funded %s.",
-        F.col("loan_id"), F.col("application_id"), F.format_number(F.col("amount").cast("double"), 2),
+        F.col("loan_id"), F.col("application_id"), text_ops.thousands("amount", 2),
         F.col("term_months"), F.date_format("funded_date", "yyyy-MM-dd"),
     )
     return loans.select("loan_id", notice.alias("notice"))

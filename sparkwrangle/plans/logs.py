@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkwrangle.functions import text as tx
 from sparkwrangle.operators import aggregate, ordering
+from sparkwrangle.operators import text as text_ops
 from sparkwrangle.plans.common import codes, load
 from sparkwrangle.sources.workspace import Workspace
 
@@ -83,44 +84,31 @@ def log_word_counts_job(spark, base_dir):
 
 def log_line_parse_job(spark, base_dir):
     logs = load(spark, base_dir, "service_logs")
-    parts = tx.split_literal(F.col("line"), " ", maxsplit=3)
-    return logs.select("log_id", *[F.get(parts, i).alias(n) for i, n in enumerate(["log_date", "log_time", "level", "message"])])
+    fields = text_ops.parse_space_fields(F.col("line"))
+    return logs.select("log_id", *[v.alias(k) for k, v in fields.items()])
 
 
 def log_stack_trace_lines_job(spark, base_dir):
     logs = load(spark, base_dir, "service_logs").filter(F.col("line").rlike(tx.LINE_BREAK))
-    return logs.select("log_id", F.posexplode(tx.splitlines("line")).alias("pos", "text")).select(
-        "log_id", F.col("pos").cast("int"), "text"
-    )
+    return text_ops.explode_lines(logs.select("log_id", "line"), "line").select("log_id", "pos", "text")
 
 
 def log_message_key_value_job(spark, base_dir):
-    logs = load(spark, base_dir, "service_logs")
-    toks = logs.select("log_id", F.posexplode(tx.words("line")).alias("pos", "tok")).filter(F.col("tok").contains("="))
-    return toks.select(
-        "log_id", F.col("pos").cast("int"), F.substring_index("tok", "=", 1).alias("key"),
-        F.substring("tok", F.instr("tok", "=") + 1, 1 << 30).alias("value"),
-    )
+    logs = load(spark, base_dir, "service_logs").select("log_id", "line")
+    return text_ops.parse_key_values(logs, "line").select("log_id", "pos", "key", "value")
 
 
 def log_previews_job(spark, base_dir, max_length: int = 80):
     logs = load(spark, base_dir, "service_logs")
-    return logs.select("log_id", tx.truncate_text("line", max_length).alias("preview"))
+    return logs.select("log_id", text_ops.text_previews("line", max_length).alias("preview"))
 
 
 SEARCH_TERMS = ("timeout", "refused", "deadlock")
 
 
 def log_search_terms_job(spark, base_dir, terms=SEARCH_TERMS):
-    logs = load(spark, base_dir, "service_logs")
-    per_term = F.array(*[
-        F.struct(
-            F.lit(t).alias("term"), tx.find("line", t).cast("int").alias("first_pos"),
-            tx.rfind("line", t).cast("int").alias("last_pos"), tx.count_literal("line", t).cast("int").alias("n"),
-        )
-        for t in terms
-    ])
-    return logs.select("log_id", F.inline(per_term)).filter(F.col("n") > 0)
+    logs = load(spark, base_dir, "service_logs").select("log_id", "line")
+    return text_ops.search_text(logs, "line", terms).select("log_id", "term", "first_pos", "last_pos", "n")
 
 
 def first_log_lines_job(spark, base_dir, n: int = 5):
@@ -137,4 +125,5 @@ def last_log_lines_job(spark, base_dir, n: int = 5):
 
 def log_message_mask_job(spark, base_dir):
     logs = load(spark, base_dir, "service_logs")
-    return logs.select("log_id", tx.expand_tabs(F.regexp_replace("line", "[0-9]", "#")).alias("masked"))
+    digits = {str(d): "#" for d in range(10)}
+    return logs.select("log_id", text_ops.substitute_text("line", translate=digits, expand_tabs=8).alias("masked"))

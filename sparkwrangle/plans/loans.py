@@ -451,7 +451,8 @@ def application_full_record(apps: DataFrame, checks: DataFrame, loans: DataFrame
     latest = _latest_checks(checks).select("application_id", tx.norm_lower("result").alias("check_result"), "score")
     per_loan = loans.groupBy("application_id").agg(F.count("*").alias("loans"), F.sum("amount").alias("funded_amount"))
     per_email = _profile_emails(profiles).filter(F.col("profile_id").isNotNull()).groupBy("_k").agg(F.count_distinct("profile_id").alias("profiles"))
-    j = base.join(latest, "application_id", "left").join(per_loan, "application_id", "left").join(per_email, "_k", "left")
+    j = base.join(latest, "application_id", "left").join(per_loan, "application_id", "left")
+    j = joins.left_join_salting_nulls(j, per_email, "_k", salt="application_id")
     return j.select(
         "application_id", "application_date", "channel_norm", "state", "check_result", "score",
         F.coalesce("loans", F.lit(0)).cast("bigint").alias("loans"),

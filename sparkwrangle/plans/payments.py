@@ -699,3 +699,68 @@ def payment_date_parse_job(spark, base_dir):
 
 
 PAYMENT_DATE_PARSE_SQL = f"SELECT txn_id, txn_date, {sql_iso_ts('txn_date')} AS txn_ts, {sql_iso_ts('txn_date')} IS NOT NULL AS parsed FROM payments"
+
+
+# ---------------------------------------------------------------- sessions and refund rates
+
+def payment_sessions(payments: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Per customer, bursts of current payments (load order) less than ``gap_minutes`` apart.
+
+    The gap to the previous payment comes from a two-row trailing frame and the
+    session number from a running sum of session starts; both are the block-split
+    forms, so a customer holding a large share of all rows still spreads over tasks.
+    """
+    cur = current_payments(payments, ["customer_id", "amount"])
+    order = ["loaded_at", "txn_id"]
+
+    def prev(w):
+        return {"_n": F.count("*").over(w), "_prev": F.min("loaded_at").over(w)}
+
+    framed = windows.trailing_frame(cur, "customer_id", order, 2, prev)
+    gap_us = F.unix_micros(F.col("loaded_at").cast("timestamp")) - F.unix_micros(F.col("_prev").cast("timestamp"))
+    starts = framed.withColumn("_start", ((F.col("_n") == 1) | (gap_us > F.lit(gap_minutes * 60 * 1_000_000))).cast("long"))
+    numbered = windows.running_sum(starts, "_start", order, "customer_id", name="session")
+    return numbered.groupBy("customer_id", "session").agg(
+        F.min("loaded_at").alias("start_at"),
+        F.max("loaded_at").alias("end_at"),
+        F.count("*").alias("payments"),
+        money(F.coalesce(money_sum("amount"), F.lit(0))).alias("amount_total"),
+    )
+
+
+def payment_sessions_job(spark, base_dir):
+    return payment_sessions(load(spark, base_dir, "payments"))
+
+
+PAYMENT_SESSIONS_SQL = f"""
+WITH {sql_current_payments(['customer_id', 'amount'])},
+g AS (SELECT *, CASE WHEN lag(loaded_at) OVER w IS NULL OR epoch_us(loaded_at) - epoch_us(lag(loaded_at) OVER w) > 1800000000 THEN 1 ELSE 0 END AS s
+      FROM cur WINDOW w AS (PARTITION BY customer_id ORDER BY loaded_at, txn_id)),
+n AS (SELECT *, sum(s) OVER (PARTITION BY customer_id ORDER BY loaded_at, txn_id ROWS UNBOUNDED PRECEDING) AS session FROM g)
+SELECT customer_id, CAST(session AS BIGINT) AS session, min(loaded_at) AS start_at, max(loaded_at) AS end_at, count(*) AS payments,
+  round_even(coalesce(sum(CAST(amount AS DECIMAL(20,2))), 0), 2)::DOUBLE AS amount_total
+FROM n GROUP BY customer_id, session
+"""
+
+
+def refund_rate_by_category(payments: DataFrame) -> DataFrame:
+    """Per category (NULL its own group) and load month: completed and refunded current
+    payments, and the refunded share of the two (NULL when neither occurs)."""
+    cur = current_payments(payments, ["category"]).withColumn("_s", status_norm())
+    out = cur.groupBy("category", F.trunc(F.to_date("loaded_at"), "month").alias("month")).agg(
+        F.count_if(F.col("_s") == COMPLETED).alias("completed"), F.count_if(F.col("_s") == "refunded").alias("refunded")
+    )
+    denom = F.col("completed") + F.col("refunded")
+    return out.withColumn("refund_rate", F.when(denom > 0, F.col("refunded") / denom))
+
+
+def refund_rate_by_category_job(spark, base_dir):
+    return refund_rate_by_category(load(spark, base_dir, "payments"))
+
+
+REFUND_RATE_BY_CATEGORY_SQL = f"""
+WITH {sql_current_payments(['category'])},
+c AS (SELECT category, CAST(date_trunc('month', loaded_at) AS DATE) AS month, count(*) FILTER (WHERE {sql_norm('status')} = 'completed') AS completed,
+  count(*) FILTER (WHERE {sql_norm('status')} = 'refunded') AS refunded FROM cur GROUP BY 1, 2)
+SELECT category, month, completed, refunded, CASE WHEN completed + refunded > 0 THEN refunded / (completed + refunded) END AS refund_rate FROM c
+"""

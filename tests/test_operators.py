@@ -112,3 +112,35 @@ def test_text_operators(spark):
     rec = spark.createDataFrame([(["7", "Ann", "x"],), (["8"],)], "a array<string>")
     got = [tuple(x) for x in text.rows_to_records(rec, "a", [("id", "int"), ("name", "string")]).select("id", "name").collect()]
     assert got == [(7, "Ann"), (8, None)]
+
+
+def test_block_split_windows_match_python(spark):
+    """Tiny blocks force frames and running sums across block boundaries; NULL is a group."""
+    import random
+    from collections import defaultdict
+
+    random.seed(1)
+    data = [(random.choice(["a", "b", "c", None]), i, random.randint(-3, 3)) for i in range(400)]
+    df = spark.createDataFrame(data, "g string, t int, v int")
+    got_rn = sorted(ordering.number_rows(df, ["g", "t"]).collect(), key=lambda r: r.rn)
+    exp = sorted(data, key=lambda x: (x[0] is None, x[0] or "", x[1]))
+    assert [(r.g, r.t) for r in got_rn] == [(e[0], e[1]) for e in exp]
+    assert [r.rn for r in got_rn] == list(range(1, 401))
+    avg = {(r.g, r.t): r.avg for r in windows.rolling_average(df, "v", 3, ["t"], ["g"], block_rows=7).collect()}
+    buf = {(r.g, r.t): r.buffer for r in windows.trailing_buffer(df, "v", 3, ["t"], ["g"], block_rows=7).collect()}
+    run = {(r.g, r.t): r.running for r in windows.running_sum(df, "v", ["t"], ["g"], block_rows=7).collect()}
+    groups = defaultdict(list)
+    for g, t, v in sorted(data, key=lambda x: x[1]):
+        groups[g].append((t, v))
+    for g, items in groups.items():
+        vals = [v for _, v in items]
+        for i, (t, v) in enumerate(items):
+            win = vals[max(0, i - 2): i + 1]
+            assert run[(g, t)] == sum(vals[: i + 1])
+            assert buf[(g, t)] == win
+            assert abs(avg[(g, t)] - round(sum(win) / len(win), 2)) < 1e-9
+    for k in (0, 2):
+        got = {r.g: r.ranges for r in windows.count_ranges_with_sum(df, "v", k, ["t"], ["g"], block_rows=7).collect()}
+        for g, items in groups.items():
+            vals = [v for _, v in items]
+            assert got[g] == sum(1 for i in range(len(vals)) for j in range(i, len(vals)) if sum(vals[i:j + 1]) == k)

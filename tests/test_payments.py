@@ -30,6 +30,9 @@ CASES = [
     (p.monthly_count_combine_job, p.MONTHLY_COUNT_COMBINE_SQL),
     (p.payment_quality_split_job, p.PAYMENT_QUALITY_SPLIT_SQL),
     (p.payment_current_state_job, p.PAYMENT_CURRENT_STATE_SQL),
+    (p.payment_date_parse_job, p.PAYMENT_DATE_PARSE_SQL),
+    (p.payment_sessions_job, p.PAYMENT_SESSIONS_SQL),
+    (p.refund_rate_by_category_job, p.REFUND_RATE_BY_CATEGORY_SQL),
 ]
 
 

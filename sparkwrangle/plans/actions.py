@@ -41,7 +41,9 @@ SELECT event_id, user_id, action, event_time, arrival_time, _n - 1 AS removed FR
 def user_rolling_mean_batch(actions: DataFrame, n: int = 3) -> DataFrame:
     """Per user in event order, the mean of each event's value and up to n - 1 before it,
     rounded half-even to 2 places (summed exactly as decimals)."""
-    f = first_deliveries(actions).filter(F.col("value").isNotNull()).withColumn("_v", F.col("value").cast("decimal(30,6)"))
+    f = first_deliveries(actions).filter(F.col("value").isNotNull()).select(
+        "event_id", "user_id", "event_time", "value", F.col("value").cast("decimal(30,6)").alias("_v")
+    )
 
     def aggs(w):
         return {"mean3": F.bround(F.sum("_v").over(w) / F.count("_v").over(w), 2).cast("double")}
@@ -63,7 +65,7 @@ FROM f WHERE value IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY event_
 
 def user_last_actions(actions: DataFrame, n: int = 5) -> DataFrame:
     """After each event, the user's last n normalized actions, oldest first."""
-    f = first_deliveries(actions).withColumn("_a", action_norm())
+    f = first_deliveries(actions).select("event_id", "user_id", "event_time", action_norm().alias("_a"))
     out = windows.trailing_buffer(f, "_a", n, EVENT_ORDER, "user_id", name="last5")
     return out.select("event_id", "user_id", "last5")
 

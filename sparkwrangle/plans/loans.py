@@ -323,7 +323,7 @@ def applications_upper_strings_job(spark, base_dir):
 
 
 def application_sort_positions_job(spark, base_dir):
-    apps = load(spark, base_dir, "loan_applications")
+    apps = load(spark, base_dir, "loan_applications").select("application_id", "state", "requested_amount")
     order = [F.col("state").asc_nulls_last(), F.col("requested_amount").desc_nulls_last(), F.col("application_id").asc_nulls_last()]
     return ordering.sort_positions(apps, order).select("pos", "application_id", "state", "requested_amount")
 

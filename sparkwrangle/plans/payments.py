@@ -318,7 +318,9 @@ FROM c WINDOW w AS (PARTITION BY customer_id ORDER BY loaded_at, txn_id ROWS BET
 def payment_row_numbers(payments: DataFrame) -> DataFrame:
     """Number every delivered row in global load order, 1..rows, without one-task sorting."""
     order = [F.col("loaded_at").asc_nulls_last(), F.col("txn_id").asc_nulls_last(), F.col("status").asc_nulls_last(), F.col("amount").asc_nulls_last()]
-    return ordering.number_rows(payments, order, start=1, name="rn").select("rn", "txn_id", "loaded_at")
+    # Project first: numbering checkpoints its input, and a checkpoint is not pruned later.
+    slim = payments.select("loaded_at", "txn_id", "status", "amount")
+    return ordering.number_rows(slim, order, start=1, name="rn").select("rn", "txn_id", "loaded_at")
 
 
 def payment_row_numbers_job(spark, base_dir):

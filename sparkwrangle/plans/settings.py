@@ -85,3 +85,16 @@ def settings_value_owners_job(spark, base_dir):
     return nested.invert_mapping(r, "tenant_id", "setting_value", ["updated_at", "tenant_id"], by=["setting_key"], count="tenants").select(
         "setting_key", "setting_value", "tenant_id", "tenants"
     )
+
+
+SQL_LAYER_ENTRIES = """e AS (SELECT tenant_id, layer, setting_key, setting_value, updated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY tenant_id, layer, setting_key ORDER BY updated_at DESC, setting_value DESC NULLS FIRST) AS rn
+  FROM setting_layers) WHERE rn = 1)"""
+
+SETTINGS_LAYER_ENTRIES_SQL = f"WITH {SQL_LAYER_ENTRIES} SELECT tenant_id, layer, setting_key, setting_value FROM e"
+
+SETTINGS_RESOLVE_SQL = f"""
+WITH {SQL_LAYER_ENTRIES}
+SELECT tenant_id, setting_key, setting_value, layer AS from_layer FROM (
+  SELECT *, row_number() OVER (PARTITION BY tenant_id, setting_key ORDER BY layer) AS r FROM e) WHERE r = 1
+"""

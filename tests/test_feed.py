@@ -100,3 +100,11 @@ def test_order_id_examples(spark):
     ids = m.normalize_order_ids(F.col("raw"))
     got = [tuple(r) for r in df.select(ids["id"], ids["padded"]).collect()]
     assert got == [("42", "0000000042"), ("0", "0000000000"), ("12345678901", "12345678901"), ("", "0000000000")]
+
+
+@pytest.mark.parametrize("name", ["feed_file_filter", "missing_feed_lines", "feed_delimiter_check", "feed_split_fields", "feed_path_parts"])
+def test_reference_sql(spark, case, name):
+    from tests.oracle import assert_same, duck
+
+    base, _ = case
+    assert_same(getattr(m, f"{name}_job")(spark, base), duck(base), getattr(m, f"{name.upper()}_SQL"))

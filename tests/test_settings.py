@@ -85,3 +85,11 @@ def test_map_merges(spark, case):
     got = {(r.tenant_id, r.probe_key): (r.present, r.value) for r in m.settings_probe_job(spark, base).collect()}
     exp = {(t, k): (k in user[t], user[t][k] if k in user[t] else d) for t in tenants if user[t] is not None for k, d in m.PROBES.items()}
     assert got == exp
+
+
+@pytest.mark.parametrize("name", ["settings_layer_entries", "settings_resolve"])
+def test_reference_sql(spark, case, name):
+    from tests.oracle import assert_same, duck
+
+    base, _ = case
+    assert_same(getattr(m, f"{name}_job")(spark, base), duck(base), getattr(m, f"{name.upper()}_SQL"))

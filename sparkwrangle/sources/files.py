@@ -25,9 +25,12 @@ def scan_csv(spark: SparkSession, path: str, schema: str | None = None, sep: str
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True, timestamp_format: str = TIMESTAMP_FORMAT) -> str:
-    """Headed CSV files (one per partition), UTF-8, with the given timestamp format."""
+    """Headed CSV files (one per partition), UTF-8, with the given timestamp format.
+
+    The path must not exist yet; nothing already there is replaced.
+    """
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("header", header)
         .option("sep", sep)
         .option("encoding", "UTF-8")
@@ -44,8 +47,8 @@ def scan_json(spark: SparkSession, path: str, schema: str, multiline: bool = Fal
 
 
 def write_lines(df: DataFrame, col: str, path: str) -> str:
-    """Write one text line per row from a string column."""
-    df.select(F.col(col).alias("value")).write.mode("overwrite").text(path)
+    """Write one text line per row from a string column to a path that does not exist yet."""
+    df.select(F.col(col).alias("value")).write.mode("errorifexists").text(path)
     return path
 
 

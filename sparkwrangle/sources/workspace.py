@@ -41,12 +41,10 @@ def shared_root(spark: SparkSession) -> str:
 class Workspace:
     """Output folder of one job run."""
 
-    def __init__(self, spark: SparkSession, job: str, path: str | None = None):
+    def __init__(self, spark: SparkSession, job: str):
         self.spark = spark
         self.job = job
-        if path is None:
-            path = os.path.join(shared_root(spark), "sparkwrangle", f"{job}-{uuid.uuid4().hex[:12]}")
-        self.path = path
+        self.path = os.path.join(shared_root(spark), "sparkwrangle", f"{job}-{uuid.uuid4().hex[:12]}")
 
     def path_of(self, name: str) -> str:
         return os.path.join(self.path, name)

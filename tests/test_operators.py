@@ -77,6 +77,7 @@ def test_joins_small_cases(spark):
     assert sorted((int(r.a_id), int(r.b_id)) for r in pairs) == [(1, 9), (2, 8), (3, 7), (4, 6)]
     gaps = spark.createDataFrame([(0,), (1,), (3,), (5,), (7,), (8,), (9,)], "n long").withColumn("g", F.lit("x"))
     assert sorted(r.n for r in joins.missing_ids(gaps, "g", "n", lo=0).collect()) == [2, 4, 6]
+    # Made-up customer records split over two sources.
     a = spark.createDataFrame([("C1", "Ann", "a@x"), ("C2", "Bo", "b@x")], "id string, name string, email string")
     b = spark.createDataFrame([("C1", "555", None), ("C3", "777", "Oslo")], "id string, phone string, email string")
     got = {r.id: (r.name, r.email, r.phone) for r in joins.merge_sources(a, b, "id").collect()}

@@ -76,9 +76,8 @@ FROM c GROUP BY customer_id
 def spend_by_customer_category(payments: DataFrame) -> DataFrame:
     """Completed spend and row count per (customer, category); NULL category is a group."""
     cur = current_payments(payments, ['customer_id', 'category', 'amount']).filter((status_norm(empty_as_null=True) == COMPLETED) & F.col("amount").isNotNull())
-    return cur.groupBy("customer_id", "category").agg(
-        money(money_sum("amount")).alias("total"), F.count("*").alias("n")
-    )
+    out = aggregate.sum_by(cur.withColumn("_amt", F.col("amount").cast("decimal(20,2)")), ["customer_id", "category"], "_amt", name="total", count="n")
+    return out.select("customer_id", "category", money(F.col("total")).alias("total"), "n")
 
 
 def spend_by_customer_category_job(spark, base_dir):
@@ -96,12 +95,10 @@ GROUP BY customer_id, category
 def customer_payment_stats(payments: DataFrame) -> DataFrame:
     """Per customer with completed payments: count, total, min, max and mean amount."""
     cur = current_payments(payments, ['customer_id', 'amount']).filter(status_norm(empty_as_null=True) == COMPLETED)
-    return cur.groupBy("customer_id").agg(
-        F.count("*").alias("n"),
-        money(money_sum("amount")).alias("total"),
-        F.min("amount").alias("min_amount"),
-        F.max("amount").alias("max_amount"),
-        F.avg("amount").alias("mean_amount"),
+    stats = aggregate.group_stats(cur.withColumn("_amt", F.col("amount").cast("decimal(20,2)")), "customer_id", "_amt")
+    return stats.select(
+        "customer_id", "n", money(F.col("total")).alias("total"), F.col("min").cast("double").alias("min_amount"),
+        F.col("max").cast("double").alias("max_amount"), F.col("mean").cast("double").alias("mean_amount"),
     )
 
 

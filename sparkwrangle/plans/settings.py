@@ -26,8 +26,9 @@ def layer_maps(layers: DataFrame) -> DataFrame:
 
 
 def settings_layer_entries_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    e = layer_entries(load(spark, base_dir, "setting_layers"))
-    return e.select("tenant_id", "layer", "setting_key", "setting_value")
+    """The per-tenant layer maps exploded back to one row per key and value."""
+    maps = layer_maps(load(spark, base_dir, "setting_layers"))
+    return nested.explode_maps(maps, "settings", "setting_key", "setting_value").select("tenant_id", "layer", "setting_key", "setting_value")
 
 
 def settings_layer_maps_job(spark, base_dir):

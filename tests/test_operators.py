@@ -145,3 +145,29 @@ def test_block_split_windows_match_python(spark):
         for g, items in groups.items():
             vals = [v for _, v in items]
             assert got[g] == sum(1 for i in range(len(vals)) for j in range(i, len(vals)) if sum(vals[i:j + 1]) == k)
+
+
+def test_record_and_source_helpers(spark, tmp_path_factory):
+    from sparkwrangle.sources import files
+
+    # Made-up prefixed user records.
+    users = spark.createDataFrame([("1", "Ann", "ANN@X.TEST")], "USER_ID string, USER_NAME string, USER_EMAIL string")
+    renamed = records.normalize_column_names(users, remove="USER_")
+    assert renamed.columns == ["id", "name", "email"]
+    assert records.select_columns(renamed, [0, "email"]).columns == ["id", "email"]
+    edited = records.edit_records(renamed, assign={"email": F.lower("email")}, drop=["name"], defaults={"phone": ""}, layout=["id", "email", "phone", "city"])
+    assert tuple(edited.first()) == ("1", "ann@x.test", "", None)
+    try:
+        records.normalize_column_names(spark.createDataFrame([("a", "b")], "USER_A string, a string"), remove="USER_")
+        raise AssertionError("collision not detected")
+    except ValueError:
+        pass
+    out = str(tmp_path_factory.mktemp("json") / "lines")
+    renamed.write.json(out)
+    back = files.scan_json(spark, out, "id string, name string, email string")
+    assert [tuple(r) for r in back.collect()] == [("1", "Ann", "ANN@X.TEST")]
+    txt = str(tmp_path_factory.mktemp("txt") / "lines")
+    files.write_lines(renamed.select(F.concat_ws("|", "id", "name").alias("l")), "l", txt)
+    assert [r.line for r in files.scan_lines(spark, txt).collect()] == ["1|Ann"]
+    stats = aggregate.group_stats(spark.createDataFrame([("c", 1), ("c", 3), ("d", None)], "k string, v int"), "k", "v")
+    assert {r.k: (r.n, r.total, r.min, r.max, r.mean) for r in stats.collect()} == {"c": (2, 4, 1, 3, 2.0), "d": (1, None, None, None, None)}

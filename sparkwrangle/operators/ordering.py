@@ -126,8 +126,12 @@ def sample_fraction(df: DataFrame, keys, frac: float, seed: int, accuracy: int =
     k = _round_half_even(frac * total)
     if k == 0 or total == 0:
         return df.limit(0)
+    order = [F.col("_h").asc(), *[F.col(c).asc_nulls_last() for c in keys_l]]
     candidates = hashed if q >= 1.0 else hashed.filter(F.col("_h") <= F.lit(threshold))
-    numbered = number_rows(candidates, [F.col("_h").asc(), *[F.col(c).asc_nulls_last() for c in keys_l]], name="_rn")
+    numbered = number_rows(candidates, order, name="_rn")
+    if q < 1.0 and numbered.count() < k:
+        # The margin covers the sketch's rank error; should it ever fall short, number all rows.
+        numbered = number_rows(hashed, order, name="_rn")
     return numbered.filter(F.col("_rn") <= k).drop("_rn", "_h")
 
 

@@ -169,7 +169,8 @@ def payment_late_arrivals(payments: DataFrame) -> DataFrame:
     """Per load day: delivered rows, rows with a parsed payment time, rows loaded more than
     a day after it, and the largest delay in hours."""
     df = payments.withColumns({"_ts": parse_iso_timestamp("txn_date"), "day": F.to_date("loaded_at")})
-    delay_us = F.unix_micros(F.col("loaded_at").cast("timestamp")) - F.unix_micros(F.col("_ts").cast("timestamp"))
+    # Zone-less difference: no session time zone, so no daylight-saving shifts.
+    delay_us = F.timestamp_diff("MICROSECOND", F.col("_ts"), F.col("loaded_at"))
     return df.groupBy("day").agg(
         F.count("*").alias("rows"),
         F.count("_ts").alias("dated"),
@@ -716,7 +717,7 @@ def payment_sessions(payments: DataFrame, gap_minutes: int = 30) -> DataFrame:
         return {"_n": F.count("*").over(w), "_prev": F.min("loaded_at").over(w)}
 
     framed = windows.trailing_frame(cur, "customer_id", order, 2, prev)
-    gap_us = F.unix_micros(F.col("loaded_at").cast("timestamp")) - F.unix_micros(F.col("_prev").cast("timestamp"))
+    gap_us = F.timestamp_diff("MICROSECOND", F.col("_prev"), F.col("loaded_at"))
     starts = framed.withColumn("_start", ((F.col("_n") == 1) | (gap_us > F.lit(gap_minutes * 60 * 1_000_000))).cast("long"))
     numbered = windows.running_sum(starts, "_start", order, "customer_id", name="session")
     return numbered.groupBy("customer_id", "session").agg(

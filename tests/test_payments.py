@@ -99,3 +99,19 @@ def test_samples_exact_and_reproducible(spark, data_root):
     assert len(fids) == len(set(fids)) == round(0.01 * n_current)
     f2 = p.payment_sample_fraction(spark.read.parquet(f"{base}/payments.parquet"), frac=0.37, seed=3)
     assert f2.count() == round(0.37 * n_current)
+
+
+def test_delays_ignore_session_time_zone(spark):
+    """A made-up payment loaded 25 hours after its time, across a daylight-saving change."""
+    import datetime as dt
+
+    rows = [("T1", "C1", 10.0, "completed", "2025-03-09 01:30:00", "toys", "P1", 1, "CA", dt.datetime(2025, 3, 10, 2, 30))]
+    df = spark.createDataFrame(rows, "txn_id string, customer_id string, amount double, status string, txn_date string, "
+                                     "category string, product_id string, quantity int, state string, loaded_at timestamp_ntz")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        r = p.payment_late_arrivals(df).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert (r.rows, r.dated, r.late, r.max_delay_hours) == (1, 1, 1, 25.0)

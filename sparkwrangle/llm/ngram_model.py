@@ -10,6 +10,7 @@ holding them in memory. No task or driver ever sees the whole model.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwrangle.llm.language_id import share_of
-from sparkwrangle.llm.words import Words, as_bytes
+from sparkwrangle.llm.words import Words, as_bytes, slices
 from sparkwrangle.sources.tables import table_path
 from sparkwrangle.sources.workspace import Workspace
 
@@ -176,8 +177,13 @@ def score_texts(docs: DataFrame, train, space: Workspace, block_bytes: int = 8 <
     blocks = 1 + size // block_bytes
     buckets = int(max(8, blocks))
     dealt = docs.withColumns({"train": F.coalesce(train, F.lit(False)), "block": F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(0))), F.lit(blocks)).cast("int")})
-    asked = dealt.groupBy("block").applyInArrow(lambda t: _ask(t, buckets), _ASKED)
-    sums = asked.groupBy("bucket").applyInArrow(_sum_up, "word long, tokens long, kinds long, n1 long, n2 long, n3 long, n4 long")
+
+    def ask_scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, limit=block_bytes):
+            yield from _ask(pa.Table.from_batches([batch]), buckets).combine_chunks().to_batches()
+
+    # The sums over all texts need no blocks, so this pass leaves the texts where they are.
+    sums = dealt.mapInArrow(ask_scanned, _ASKED).groupBy("bucket").applyInArrow(_sum_up, "word long, tokens long, kinds long, n1 long, n2 long, n3 long, n4 long")
     seen = sums.groupBy("word").agg(*(F.sum(c).alias(c) for c in ("tokens", "kinds", "n1", "n2", "n3", "n4")))
     seen = space.write_and_read(seen, "words")
 
@@ -188,6 +194,7 @@ def score_texts(docs: DataFrame, train, space: Workspace, block_bytes: int = 8 <
 
     bucket = F.expr(f"cast(pmod(pmod(word, {buckets}) + if(word < 0, {2**64 % buckets}, 0), {buckets}) as int)")  # of the unsigned hash
     known = seen.where("word != 0").select(bucket.alias("bucket"), "word", "tokens", "kinds")
+    asked = dealt.groupBy("block").applyInArrow(lambda t: _ask(t, buckets), _ASKED)
     answers = asked.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(lambda a, s: _answer(a, s, off), _ANSWERED)
     shape = docs.withColumns({k: F.lit(0.0) if k.endswith("score") else F.lit(0).cast("long") for k in new}).schema
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(lambda d, a: _score(d, a, buckets, off, low, total), shape)

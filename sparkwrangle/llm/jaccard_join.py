@@ -157,6 +157,8 @@ def link_sets(tokens: np.ndarray, first: np.ndarray, part: np.ndarray, copies: n
 
 
 def _compare(group: pa.Table, k: int, percent: int) -> pa.Table:
+    rows = np.stack([group.column("doc_id").to_numpy(), group.column("text_key").to_numpy()])
+    group = group.take(np.unique(rows, axis=1, return_index=True)[1])  # a repeated row stands for itself once
     tokens, first = shingle_sets(as_bytes(group.column("text")), k)
     sizes = np.diff(first)
     order = np.argsort(sizes, kind="stable")
@@ -203,7 +205,7 @@ def join_similar(docs: DataFrame, space: Workspace, k: int = 4, percent: int = 8
         F.when(F.col("size") > _TASK_SETS, F.concat_ws("-", "component", F.least("part", "other"), F.greatest("part", "other"))).otherwise(bucket.cast("string")).alias("task"),
     )
     compared = groups.select(F.col("node").alias("doc_id"), F.col("node_key").alias("text_key"), "copies").join(placed, "doc_id")
-    wanted = texts.dropDuplicates(["doc_id", "text_key"]).join(compared, ["doc_id", "text_key"])
+    wanted = texts.join(compared, ["doc_id", "text_key"])
     found = wanted.groupBy("task").applyInArrow(lambda t: _compare(t, k, percent), "a long, b long, text_key long, links long")
     found = space.write_and_read(found, "compared")
 
@@ -214,7 +216,8 @@ def join_similar(docs: DataFrame, space: Workspace, k: int = 4, percent: int = 8
     counted = members.join(links, ["node", "node_key"], "left").select("doc_id", "text_key", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     per_row = sets.select("doc_id", "text_key", F.col("n").alias("n_shingles")).distinct()
     per_row = per_row.join(counted.distinct(), ["doc_id", "text_key"], "left").join(components, "doc_id", "left")
-    same = docs.withColumn("text_key", F.xxhash64("text")).join(per_row.withColumnRenamed("doc_id", "_id"), (F.col("_id").eqNullSafe(F.col("doc_id"))) & (per_row.text_key == F.xxhash64(docs.text)))
+    per_row = per_row.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
+    same = docs.withColumn("text_key", F.xxhash64("text")).join(per_row, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_key") == F.col("text_key")))
     return same.select(*docs.columns, "n_shingles", F.coalesce("component", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
 
 

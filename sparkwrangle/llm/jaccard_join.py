@@ -1,9 +1,10 @@
 """Exact similarity join of documents as sets of word shingles.
 
-Equal sets are compared once, by one representative. Every set indexes the rarest of its
-shingles: two sets similar enough always share one of them. Sets that meet in the index, if
-only by way of others, form a group, and groups are dealt into tasks of bounded size; a
-large group is cut into blocks and each pair of blocks becomes a task.
+Equal sets are compared once, by one representative. The range of hashes is cut into more
+parts than two similar sets of that size can have differences, so at least one part holds
+the same shingles in both. Sets that agree in a part, if only by way of others, form a
+group, and groups are dealt into tasks of bounded size; a large group is cut into blocks
+and each pair of blocks becomes a task.
 
 A task compares its sets by two kinds of skipping. Its index lists are in the order of set
 sizes, so the block of sets whose size fits is cut out by position and the rest is
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwrangle.llm.graph import connected_components
@@ -26,15 +27,13 @@ from sparkwrangle.sources.tables import table_path
 from sparkwrangle.sources.workspace import Workspace
 
 _U64 = np.uint64
-_COMMON = 100_000  # shingles known to be frequent; it sets the order of the index, not what is found
 _TASK_SETS = 1500
 
 
-def shingle_sets(texts: list[bytes], k: int, common: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """``(tokens, first)``: the distinct shingles of text i are ``tokens[first[i]:first[i + 1]]``, rarest first.
+def shingle_sets(texts: list[bytes], k: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(tokens, first)``: the distinct shingles of text i are ``tokens[first[i]:first[i + 1]]``, in order.
 
     A text of fewer than ``k`` words has one shingle of all its words, an empty one none.
-    ``common`` holds frequent tokens, the most frequent last; they come after all others.
     """
     words = Words(texts, lower=True)
     hashes = words.hashes()
@@ -46,11 +45,6 @@ def shingle_sets(texts: list[bytes], k: int, common: np.ndarray | None = None) -
     if len(short):
         whole = [grams(hashes[words.first[i] : words.first[i + 1]], int(words.sizes[i]))[0] >> _U64(1) for i in short]
         tokens, doc = np.concatenate([tokens, np.array(whole, _U64)]), np.concatenate([doc, short])
-    if common is not None and len(common):
-        order = np.argsort(common)
-        at = np.minimum(np.searchsorted(common[order], tokens), len(common) - 1)
-        known = common[order][at] == tokens
-        tokens[known] = _U64(1 << 63) | order[at[known]].astype(_U64)
     order = np.argsort(tokens)
     order = order[np.argsort(doc[order].astype(np.uint16 if len(texts) < 65536 else np.int64), kind="stable")]
     tokens, doc = tokens[order], doc[order]
@@ -59,37 +53,71 @@ def shingle_sets(texts: list[bytes], k: int, common: np.ndarray | None = None) -
     return tokens[new], np.concatenate([[0], np.cumsum(np.bincount(doc[new], minlength=len(texts)))]).astype(np.int64)
 
 
-def _frequent(docs: DataFrame, k: int) -> np.ndarray:
-    """The most frequent shingles of all documents, the most frequent last."""
+def size_classes(largest: int, percent: int) -> np.ndarray:
+    """Where classes of set sizes begin, such that similar sets are in one class or in neighbouring ones."""
+    begins = [1]
+    while begins[-1] <= largest:
+        begins.append(begins[-1] * 100 // percent + 1)
+    return np.array(begins)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, limit=8 << 20):
-            tokens, n = np.unique(shingle_sets(as_bytes(batch.column("text")), k)[0], return_counts=True)
-            often = n >= 8
-            yield pa.RecordBatch.from_arrays([pa.array(tokens[often].view(np.int64)), pa.array(n[often])], ["token", "n"])
-
-    counts = docs.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "token").limit(_COMMON).toPandas()
-    return top["token"].to_numpy(np.int64)[::-1].view(_U64).copy()
 
+def part_keys(tokens: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(key, set)`` for parts of each set, such that any two similar sets share a key.
 
-def _indexed(docs: DataFrame, k: int, percent: int, common: np.ndarray) -> DataFrame:
-    """Per document its set's size, a signature of the set, and the shingles to index."""
+    A pair is looked for in the class of its smaller set, so each set has keys for its own
+    class and for the one below. Of the parts that a pair must have in common, more than a
+    set has empty ones hold shingles; a set with too many empty parts has keys for those too.
+    """
+    sizes, keys, sets = np.diff(first), [np.empty(0, _U64)], [np.empty(0, np.int64)]
+    begins = size_classes(int(sizes.max(initial=1)), percent)
+    own = np.searchsorted(begins, sizes, side="right") - 1
+    top = np.append(begins[1:], 2 * begins[-1]) - 1
+    most = (100 - percent) * (top + top * 100 // percent) // (100 + percent)  # differences of a pair
+    spare = 1 + most // 4
+    for kind in (own, own - 1):
+        some = np.flatnonzero((sizes > 0) & (kind >= 0))
+        if not len(some):
+            continue
+        parts = (most + spare)[kind[some]]
+        at = _spread(first[some], first[some + 1])
+        place = np.repeat(np.arange(len(some)), sizes[some])
+        part = np.minimum((tokens[at] / 2.0**63 * parts[place]).astype(np.int64), parts[place] - 1)
+        slot = (np.cumsum(parts) - parts)[place] + part
+        new = np.flatnonzero(np.diff(slot, prepend=-1))
+        content = np.add.reduceat(mixed(tokens[at]), new)
+        used = np.bincount(place[new], minlength=len(some))
+        salt = (kind[some].astype(_U64) << _U64(40))[place[new]] + part[new].astype(_U64)
+        keys.append(mixed(content + mixed(salt)))
+        sets.append(some[place[new]])
+        for i in np.flatnonzero(parts - used >= spare[kind[some]]):
+            empty = np.setdiff1d(np.arange(parts[i]), part[new][place[new] == i])
+            keys.append(mixed(mixed((_U64(kind[some][i]) << _U64(40)) + empty.astype(_U64))))
+            sets.append(np.full(len(empty), some[i]))
+    return np.concatenate(keys), np.concatenate(sets)
+
+
+def _described(docs: DataFrame, k: int) -> DataFrame:
+    """Per document its set's size and a signature of the set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, limit=8 << 20):
-            tokens, first = shingle_sets(as_bytes(batch.column("text")), k, common)
-            sizes = np.diff(first)
+            tokens, first = shingle_sets(as_bytes(batch.column("text")), k)
             sums = [np.concatenate([[_U64(0)], np.cumsum(mixed(tokens ^ _U64(salt)), dtype=_U64)]) for salt in (0x1234567, 0x89ABCDE)]
-            marks = [(s[first[1:]] - s[first[:-1]]).view(np.int64) for s in sums]
-            take = sizes + (-percent * sizes // 100) + 1  # size - ceil(percent of size) + 1
-            place = np.arange(len(tokens)) - np.repeat(first[:-1], sizes)
-            keys = tokens[place < np.repeat(take, sizes)].view(np.int64)
-            offsets = np.concatenate([[0], np.cumsum(np.minimum(take, sizes))]).astype(np.int32)
-            made = [pa.array(sizes), *map(pa.array, marks), pa.ListArray.from_arrays(offsets, pa.array(keys))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), *made], ["doc_id", "text_key", "n", "mark_a", "mark_b", "keys"])
+            marks = [pa.array((s[first[1:]] - s[first[:-1]]).view(np.int64)) for s in sums]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(np.diff(first)), *marks], ["doc_id", "text_key", "n", "mark_a", "mark_b"])
+
+    return docs.mapInArrow(run, "doc_id long, text_key long, n long, mark_a long, mark_b long")
+
+
+def _indexed(docs: DataFrame, k: int, percent: int) -> DataFrame:
+    """``(key, doc_id)`` for each key of each document's set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            keys, owner = part_keys(*shingle_sets(as_bytes(batch.column("text")), k), percent)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch.column("doc_id").take(pa.array(owner))], ["key", "doc_id"])
 
-    return docs.mapInArrow(run, "doc_id long, text_key long, n long, mark_a long, mark_b long, keys array<long>")
+    return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(run, "key long, doc_id long")
 
 
 def _spread(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -181,16 +209,16 @@ def join_similar(docs: DataFrame, space: Workspace, k: int = 4, percent: int = 8
     """
     docs = docs.drop("n_shingles", "component_id", "n_links")
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    sets = space.write_and_read(_indexed(texts, k, percent, _frequent(docs, k)), "sets")
+    sets = space.write_and_read(_described(texts, k), "sets")
     named = sets.where("doc_id is not null and n > 0")
     mark = ["mark_a", "mark_b", "n"]
     groups = named.groupBy(*mark).agg(F.min(F.struct("doc_id", "text_key")).alias("r"), F.count("*").alias("copies"))
     groups = space.write_and_read(groups.select(*mark, F.col("r.doc_id").alias("node"), F.col("r.text_key").alias("node_key"), "copies"), "groups")
 
-    first = named.join(groups.select(F.col("node").alias("doc_id"), F.col("node_key").alias("text_key"), *mark), ["doc_id", "text_key", *mark], "left_semi")
-    index = first.select("doc_id", F.explode("keys").alias("key"))
-    least = index.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("top")).where("b < top")
-    met = connected_components(index.join(least, "key").select(F.col("doc_id").alias("a"), "b").distinct(), space, "met")
+    least = F.min("doc_id").over(Window.partitionBy("key"))
+    meetings = _indexed(texts, k, percent).withColumn("b", least).where("doc_id > b").select(F.col("doc_id").alias("a"), "b")
+    met = connected_components(meetings.distinct(), space, "met")
+    met = met.join(groups.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
 
     # Repeated ids with different texts make no edge, but each of their sets must be compared.
     size = met.groupBy("component").agg(F.count("*").alias("size"))

@@ -27,7 +27,8 @@ from sparkwrangle.sources.tables import table_path
 from sparkwrangle.sources.workspace import Workspace
 
 _U64 = np.uint64
-_TASK_SETS = 1500
+_TASK_SETS = 1000  # of small groups, about
+_LARGE = 4000  # sets in a group that is cut into blocks of half that size
 
 
 def shingle_sets(texts: list[bytes], k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -148,7 +149,7 @@ def link_sets(tokens: np.ndarray, first: np.ndarray, part: np.ndarray, copies: n
     def overlaps(some: np.ndarray, after: int, stop: int) -> np.ndarray:
         a = np.searchsorted(keyed, some * (m + 1) + after, side="right")
         b = np.searchsorted(keyed, some * (m + 1) + stop)
-        return np.bincount(lists[_spread(a, b)], minlength=m)
+        return np.bincount(lists[_spread(a, b)], minlength=m).astype(np.int32)
 
     for x in range(m):
         own, h = token[first[x] : first[x + 1]], host[x]
@@ -224,13 +225,13 @@ def join_similar(docs: DataFrame, space: Workspace, k: int = 4, percent: int = 8
     size = met.groupBy("component").agg(F.count("*").alias("size"))
     total = size.agg(F.sum("size")).first()[0] or 0
     bucket = F.pmod(F.xxhash64("component"), F.lit(1 + total // _TASK_SETS))
-    blocks = F.ceil(F.col("size") / (_TASK_SETS // 2))
-    placed = met.join(size, "component").withColumn("part", F.when(F.col("size") > _TASK_SETS, F.pmod(F.xxhash64("id"), blocks)).otherwise(0).cast("int"))
-    other = F.when(F.col("size") > _TASK_SETS, F.sequence(F.lit(0), (blocks - 1).cast("int"))).otherwise(F.array(F.lit(0)))
+    blocks = F.ceil(F.col("size") / (_LARGE // 2))
+    placed = met.join(size, "component").withColumn("part", F.when(F.col("size") > _LARGE, F.pmod(F.xxhash64("id"), blocks)).otherwise(0).cast("int"))
+    other = F.when(F.col("size") > _LARGE, F.sequence(F.lit(0), (blocks - 1).cast("int"))).otherwise(F.array(F.lit(0)))
     placed = placed.withColumn("other", F.explode(other)).select(
         F.col("id").alias("doc_id"),
         "part",
-        F.when(F.col("size") > _TASK_SETS, F.concat_ws("-", "component", F.least("part", "other"), F.greatest("part", "other"))).otherwise(bucket.cast("string")).alias("task"),
+        F.when(F.col("size") > _LARGE, F.concat_ws("-", "component", F.least("part", "other"), F.greatest("part", "other"))).otherwise(bucket.cast("string")).alias("task"),
     )
     compared = groups.select(F.col("node").alias("doc_id"), F.col("node_key").alias("text_key"), "copies").join(placed, "doc_id")
     wanted = texts.join(compared, ["doc_id", "text_key"])

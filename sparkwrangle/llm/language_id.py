@@ -68,7 +68,7 @@ class LanguageModel:
 
 def fit_languages(labelled: DataFrame, sample: int = 4000, steps: int = 300) -> LanguageModel:
     """Fit on at most ``sample`` rows of ``(doc_id, text, lang)``, chosen by a hash so that any run takes the same."""
-    rows = labelled.where("text is not null and lang is not null").orderBy(F.xxhash64("doc_id", "text")).limit(sample)
+    rows = labelled.where(F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull()).orderBy(F.xxhash64("doc_id", "text")).limit(sample)
     schema = "lang string, shares array<float>"
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sparkwrangle.llm.decontaminate import find_leaks
 from sparkwrangle.llm.jaccard_join import join_similar
-from sparkwrangle.llm.language_id import fit_languages, identify_languages
+from sparkwrangle.llm.language_id import UNKNOWN, fit_languages, identify_languages
 from sparkwrangle.llm.piece_tokenizer import Vocabulary, default_model_file, encode_texts
 from sparkwrangle.llm.substring_dedup import remove_repeated_passages
 from sparkwrangle.sources.tables import table_path
@@ -18,15 +18,15 @@ from sparkwrangle.sources.workspace import Workspace
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and those that no single language fits."""
-    return identify_languages(docs, fit_languages(docs)).where("not ambiguous").select(*docs.columns)
+    """Drop texts of no language. Texts that mix two known ones are ambiguous but stay."""
+    return identify_languages(docs, fit_languages(docs)).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each component; rows without an id stay."""
-    found = join_similar(docs, Workspace(spark, "pipeline-similar"))
-    named = found.where("doc_id = component_id").select(*docs.columns).dropDuplicates(["doc_id"])
-    return named.unionByName(found.where("doc_id is null").select(*docs.columns))
+    found = join_similar(docs.select("doc_id", "text"), Workspace(spark, "pipeline-similar"))
+    kept = found.where("doc_id = component_id").select("doc_id").distinct()
+    return docs.join(kept, "doc_id").dropDuplicates(["doc_id"]).select(*docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

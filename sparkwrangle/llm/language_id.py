@@ -41,7 +41,7 @@ def trigram_shares(texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def codewords(classes: int, seed: int = 7) -> np.ndarray:
     """A row of -1 and 1 for each class: every split of up to six classes, else well separated random bits."""
     if classes <= 6:
-        splits = np.arange(2 ** max(classes - 1, 0) - 1)
+        splits = np.arange(1, 2 ** max(classes - 1, 0))
         rest = 1 - 2 * ((splits[None, :] >> np.arange(max(classes - 1, 0))[:, None]) & 1)
         return np.vstack([np.ones((1, len(splits)), int), rest])[:classes]
     rng, bits = np.random.default_rng(seed), 8 * int(np.ceil(np.log2(classes)))

@@ -33,10 +33,9 @@ def classify_rows(cases: Sequence[tuple[Column, object]], default=None) -> Colum
 
 def filter_rows(df: DataFrame, *predicates: Column) -> DataFrame:
     """Keep rows where every predicate is true; a NULL predicate drops the row."""
-    cond = F.lit(True)
     for p in predicates:
-        cond = cond & F.coalesce(p, F.lit(False))
-    return df.filter(cond)
+        df = df.filter(p)
+    return df
 
 
 def filter_by_affix(c, prefixes: Sequence[str] = (), suffixes: Sequence[str] = ()) -> Column:

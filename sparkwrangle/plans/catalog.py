@@ -21,7 +21,7 @@ def catalog_snapshot_diff(snapshots: DataFrame, year: int = 2025) -> DataFrame:
     s = snapshots.select(F.trunc("snapshot_month", "month").alias("month"), "product_id").distinct()
     in_year = s.filter(F.year("month") == year)
     months = in_year.select("month").distinct()
-    first = months.agg(F.min("month").alias("_first"))
+    first = s.agg(F.min("month").alias("_first"))
     targets = months.join(F.broadcast(first), F.col("month") > F.col("_first")).select("month")
     new = s.join(F.broadcast(targets), "month")
     old = s.select(F.add_months("month", 1).alias("month"), "product_id").join(F.broadcast(targets), "month")
@@ -34,7 +34,7 @@ def catalog_snapshot_diff_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 CATALOG_SNAPSHOT_DIFF_SQL = """
 WITH s AS (SELECT DISTINCT snapshot_month AS month, product_id FROM catalog_snapshots),
-t AS (SELECT DISTINCT month FROM s WHERE year(month) = 2025 AND month > (SELECT min(month) FROM s WHERE year(month) = 2025)),
+t AS (SELECT DISTINCT month FROM s WHERE year(month) = 2025 AND month > (SELECT min(month) FROM s)),
 n AS (SELECT s.month, product_id FROM s JOIN t USING (month)),
 o AS (SELECT CAST(s.month + INTERVAL 1 MONTH AS DATE) AS month, product_id FROM s WHERE CAST(s.month + INTERVAL 1 MONTH AS DATE) IN (SELECT month FROM t))
 SELECT coalesce(n.month, o.month) AS month, coalesce(n.product_id, o.product_id) AS product_id,

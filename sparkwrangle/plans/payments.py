@@ -98,7 +98,7 @@ def customer_payment_stats(payments: DataFrame) -> DataFrame:
     stats = aggregate.group_stats(cur.withColumn("_amt", F.col("amount").cast("decimal(20,2)")), "customer_id", "_amt")
     return stats.select(
         "customer_id", "n", money(F.col("total")).alias("total"), F.col("min").cast("double").alias("min_amount"),
-        F.col("max").cast("double").alias("max_amount"), F.col("mean").cast("double").alias("mean_amount"),
+        F.col("max").cast("double").alias("max_amount"), F.col("mean").alias("mean_amount"),
     )
 
 
@@ -718,7 +718,7 @@ def payment_sessions(payments: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
     framed = windows.trailing_frame(cur, "customer_id", order, 2, prev)
     gap_us = F.timestamp_diff("MICROSECOND", F.col("_prev"), F.col("loaded_at"))
-    starts = framed.withColumn("_start", ((F.col("_n") == 1) | (gap_us > F.lit(gap_minutes * 60 * 1_000_000))).cast("long"))
+    starts = framed.withColumn("_start", ((F.col("_n") == 1) | (gap_us >= F.lit(gap_minutes * 60 * 1_000_000))).cast("long"))
     numbered = windows.running_sum(starts, "_start", order, "customer_id", name="session")
     return numbered.groupBy("customer_id", "session").agg(
         F.min("loaded_at").alias("start_at"),
@@ -734,7 +734,7 @@ def payment_sessions_job(spark, base_dir):
 
 PAYMENT_SESSIONS_SQL = f"""
 WITH {sql_current_payments(['customer_id', 'amount'])},
-g AS (SELECT *, CASE WHEN lag(loaded_at) OVER w IS NULL OR epoch_us(loaded_at) - epoch_us(lag(loaded_at) OVER w) > 1800000000 THEN 1 ELSE 0 END AS s
+g AS (SELECT *, CASE WHEN lag(loaded_at) OVER w IS NULL OR epoch_us(loaded_at) - epoch_us(lag(loaded_at) OVER w) >= 1800000000 THEN 1 ELSE 0 END AS s
       FROM cur WINDOW w AS (PARTITION BY customer_id ORDER BY loaded_at, txn_id)),
 n AS (SELECT *, sum(s) OVER (PARTITION BY customer_id ORDER BY loaded_at, txn_id ROWS UNBOUNDED PRECEDING) AS session FROM g)
 SELECT customer_id, CAST(session AS BIGINT) AS session, min(loaded_at) AS start_at, max(loaded_at) AS end_at, count(*) AS payments,

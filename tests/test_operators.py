@@ -1,5 +1,7 @@
 """Generic operators on small inputs made up for the tests, against Python built-ins."""
 
+import math
+import random
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -27,7 +29,7 @@ def test_set_operations_follow_python_sets(spark):
 
 
 def test_counter_arithmetic(spark):
-    ca, cb = Counter(a=3, b=1, c=1), Counter(a=1, b=2, d=2)
+    ca, cb = Counter(pens=12, ink=5, rulers=7), Counter(ink=9, rulers=2, paper=30)
     a = spark.createDataFrame(list(ca.items()), "k string, n bigint")
     b = spark.createDataFrame(list(cb.items()), "k string, n bigint")
     got = {(r.op, r.k): r.n for r in sets.combine_counts(a, b, "k").collect()}
@@ -57,26 +59,32 @@ def test_ordering_operators(spark):
     assert top == Counter(["b", "a", "b", "c", "a", "b"]).most_common(2)
 
 
-def test_windows_small_cases(spark):
-    df = spark.createDataFrame([(i, float(v)) for i, v in enumerate([1, 2, 3, 4])], "t int, v double").withColumn("g", F.lit("x"))
+def test_window_operators_follow_plain_loops(spark):
+    rng = random.Random(11)
+    factors = [rng.choice([-2.5, 0.5, 3.0, 8.0]) for _ in range(9)]
+    df = spark.createDataFrame(list(enumerate(factors)), "t int, v double").withColumn("g", F.lit("x"))
     got = {r.t: r.others for r in windows.product_of_others(df, "v", "t", "g").collect()}
-    assert [got[i] for i in range(4)] == [24.0, 12.0, 8.0, 6.0]
-    rot = spark.createDataFrame([(i, "x") for i in range(1, 8)], "v int, g string")
-    got = {r.new_pos: r.v for r in windows.rotate_rows(rot, 3, "v", "g").collect()}
-    assert [got[i] for i in range(7)] == [5, 6, 7, 1, 2, 3, 4]
-    runs = spark.createDataFrame([(v,) for v in [100, 4, 200, 1, 3, 2, 2]], "v int").withColumn("g", F.lit("x"))
-    r = windows.longest_run(runs, "v", "g").first()
-    assert (r.longest, r.distinct_values) == (4, 6)
-    ones = spark.createDataFrame([(i, 1) for i in range(3)], "t int, v long").withColumn("g", F.lit("x"))
-    assert windows.count_ranges_with_sum(ones, "v", 2, "t", "g").first().ranges == 2
+    for i in range(9):
+        assert math.isclose(got[i], math.prod(factors[:i] + factors[i + 1 :]), rel_tol=1e-9)
+    shelf = list(range(40, 51))
+    rot = spark.createDataFrame([(v, "x") for v in shelf], "v int, g string")
+    got = {r.new_pos: r.v for r in windows.rotate_rows(rot, 4, "v", "g").collect()}
+    assert [got[i] for i in range(11)] == shelf[-4:] + shelf[:-4]
+    days = [rng.randrange(60) for _ in range(45)]
+    r = windows.longest_run(spark.createDataFrame([(v,) for v in days], "v int").withColumn("g", F.lit("x")), "v", "g").first()
+    best = max(next(n for n in range(1, 62) if d + n not in days) for d in days)
+    assert (r.longest, r.distinct_values) == (best, len(set(days)))
 
 
 def test_joins_small_cases(spark):
-    nums = spark.createDataFrame([(i, i) for i in range(1, 10)], "pos int, v int").withColumn("g", F.lit("x")).withColumn("id", F.col("pos").cast("string"))
-    pairs = joins.pairs_with_sum(nums, "v", 10, ["pos"], "g", id_col="id").collect()
-    assert sorted((int(r.a_id), int(r.b_id)) for r in pairs) == [(1, 9), (2, 8), (3, 7), (4, 6)]
-    gaps = spark.createDataFrame([(0,), (1,), (3,), (5,), (7,), (8,), (9,)], "n long").withColumn("g", F.lit("x"))
-    assert sorted(r.n for r in joins.missing_ids(gaps, "g", "n", lo=0).collect()) == [2, 4, 6]
+    rng = random.Random(12)
+    amounts = rng.sample(range(-50, 50), 30)
+    nums = spark.createDataFrame([(i, v, str(i), "x") for i, v in enumerate(amounts)], "pos int, v int, id string, g string")
+    pairs = joins.pairs_with_sum(nums, "v", 13, ["pos"], "g", id_col="id").collect()
+    assert {frozenset((int(r.a_id), int(r.b_id))) for r in pairs} == {frozenset((i, j)) for i in range(30) for j in range(i) if amounts[i] + amounts[j] == 13}
+    seen = sorted(rng.sample(range(25), 14))
+    gaps = spark.createDataFrame([(n, "x") for n in seen], "n long, g string")
+    assert sorted(r.n for r in joins.missing_ids(gaps, "g", "n", lo=0).collect()) == [n for n in range(seen[-1]) if n not in seen]
     # Made-up customer records split over two sources.
     a = spark.createDataFrame([("C1", "Ann", "a@x"), ("C2", "Bo", "b@x")], "id string, name string, email string")
     b = spark.createDataFrame([("C1", "555", None), ("C3", "777", "Oslo")], "id string, phone string, email string")
@@ -117,7 +125,6 @@ def test_text_operators(spark):
 
 def test_block_split_windows_match_python(spark):
     """Tiny blocks force frames and running sums across block boundaries; NULL is a group."""
-    import random
     from collections import defaultdict
 
     random.seed(1)
@@ -171,3 +178,23 @@ def test_record_and_source_helpers(spark, tmp_path_factory):
     assert [r.line for r in files.scan_lines(spark, txt).collect()] == ["1|Ann"]
     stats = aggregate.group_stats(spark.createDataFrame([("c", 1), ("c", 3), ("d", None)], "k string, v int"), "k", "v")
     assert {r.k: (r.n, r.total, r.min, r.max, r.mean) for r in stats.collect()} == {"c": (2, 4, 1, 3, 2.0), "d": (1, None, None, None, None)}
+
+
+def test_half_an_hour_parts_payment_bursts(spark):
+    from datetime import datetime
+
+    from sparkwrangle.plans import payments
+
+    row = lambda txn, minute: (txn, "c", 1.0, "completed", None, None, None, 1, None, datetime(2025, 1, 1, 0, minute))
+    columns = "txn_id string, customer_id string, amount double, status string, txn_date string, category string, product_id string, quantity int, state string, loaded_at timestamp_ntz"
+    apart = payments.payment_sessions(spark.createDataFrame([row("a", 0), row("b", 30), row("c", 59)], columns))
+    assert sorted(r.payments for r in apart.collect()) == [1, 2]  # exactly 30 minutes part two bursts
+
+
+def test_tags_holding_null_are_no_string_array(spark):
+    from sparkwrangle.functions import json_fields
+
+    texts = ['["a", "b"]', "[]", '["a", null]', "[null]", "[1]", '"a"']
+    df = spark.createDataFrame([(t,) for t in texts], "j string").select("j", F.parse_json("j").alias("v"))
+    got = {r.j: r.x for r in df.select("j", json_fields.as_string_array(F.col("v")).alias("x")).collect()}
+    assert [got[t] for t in texts] == [["a", "b"], [], None, None, None, None]

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkwrangle.functions import text as tx
+from sparkwrangle.sources.files import JSON_TIMESTAMP_FORMAT
 
 
 def _c(c) -> Column:
@@ -199,6 +200,10 @@ def encoding_audit(df: DataFrame, col: str, by) -> DataFrame:
     )
 
 
-def parse_json_payloads(df: DataFrame, col: str, schema: str) -> DataFrame:
-    """An API response string holding a JSON array of objects becomes one row per object."""
-    return df.select("*", F.inline(F.from_json(F.col(col), f"array<struct<{schema}>>")))
+def parse_json_payloads(df: DataFrame, col: str, schema: str, position: str | None = None) -> DataFrame:
+    """An API response string holding a JSON array of objects becomes one row per object,
+    optionally with its position in the array from 0."""
+    rows = F.from_json(F.col(col), f"array<struct<{schema}>>", {"timestampNTZFormat": JSON_TIMESTAMP_FORMAT})
+    if position is None:
+        return df.select("*", F.inline(rows))
+    return df.select("*", F.posexplode(rows).alias(position, "_row")).select(*df.columns, position, "_row.*")

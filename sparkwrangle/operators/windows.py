@@ -124,6 +124,24 @@ def count_ranges_with_sum(df: DataFrame, value: str, k: int, order_by, by, name:
     return out.withColumn(name, F.coalesce(F.col(name), F.lit(0).cast("bigint")))
 
 
+def exact_medians(df: DataFrame, value: str, by, step: float, name: str = "median") -> DataFrame:
+    """Exact median of the non-null values per group; groups without any are left out.
+
+    Counts per bin of width ``step`` tell which bins hold the middle ranks, and only their
+    rows are ranked, so no task sorts a whole group.
+    """
+    by = _list(by)
+    binned = df.filter(F.col(value).isNotNull()).select(*by, value, F.floor(F.col(value) / step).alias("_bin"))
+    sizes = binned.groupBy(*by, "_bin").agg(F.count("*").alias("_n"))
+    group = Window.partitionBy(*by)
+    sizes = sizes.withColumns({"_before": F.sum("_n").over(group.orderBy("_bin")) - F.col("_n"), "_all": F.sum("_n").over(group)})
+    low, high = F.floor((F.col("_all") + 1) / 2), F.floor(F.col("_all") / 2) + 1
+    middle = sizes.filter((F.col("_before") + F.col("_n") >= low) & (F.col("_before") < high))
+    rows = null_safe_join(binned, middle, [*by, "_bin"])
+    rank = F.col("_before") + F.row_number().over(Window.partitionBy(*by, "_bin").orderBy(value))
+    return rows.withColumn("_rank", rank).filter(F.col("_rank").between(low, high)).groupBy(*by).agg(F.avg(value).alias(name))
+
+
 def longest_run(df: DataFrame, value: str, by, name: str = "longest", count: str = "distinct_values") -> DataFrame:
     """``longest_consecutive``: the longest run of consecutive integers per group, and the
     number of distinct values. Values are de-duplicated first (map-side), so each

@@ -28,6 +28,34 @@ def action_dedup_keep_first_job(spark: SparkSession, base_dir: str) -> DataFrame
     return out.select("event_id", "user_id", "action", "event_time", "arrival_time", "removed")
 
 
+def action_purchase_funnel(actions: DataFrame) -> DataFrame:
+    """Per month, how many users viewed, then added to the cart, then purchased, each step
+    strictly later than the first time of the one before. Repeated deliveries change nothing."""
+    key = ["user_id", "month"]
+    a = actions.select("user_id", F.trunc(F.to_date("event_time"), "month").alias("month"), action_norm().alias("_a"), "event_time")
+    at = lambda action: F.when(F.col("_a") == action, F.col("event_time"))
+    ends = a.groupBy(*key).agg(F.min(at("view")).alias("_view"), F.max(at("purchase")).alias("_purchase")).filter(F.col("_view").isNotNull())
+    later = a.filter(F.col("_a") == "add_to_cart").join(ends, key).filter(F.col("event_time") > F.col("_view"))
+    carts = later.groupBy(*key).agg(F.min("event_time").alias("_cart"))
+    return ends.join(carts, key, "left").groupBy("month").agg(
+        F.count("*").alias("viewed"), F.count("_cart").alias("carted"), F.count_if(F.col("_purchase") > F.col("_cart")).alias("purchased")
+    )
+
+
+def action_purchase_funnel_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return action_purchase_funnel(load(spark, base_dir, "user_actions"))
+
+
+ACTION_PURCHASE_FUNNEL_SQL = f"""
+WITH a AS (SELECT user_id, CAST(date_trunc('month', event_time) AS DATE) AS month, {sql_norm('action')} AS act, event_time AS t FROM user_actions),
+v AS (SELECT user_id, month, min(t) AS t FROM a WHERE act = 'view' GROUP BY 1, 2),
+c AS (SELECT a.user_id, a.month, min(a.t) AS t FROM a JOIN v ON a.user_id = v.user_id AND a.month = v.month AND a.t > v.t WHERE act = 'add_to_cart' GROUP BY 1, 2),
+p AS (SELECT DISTINCT a.user_id, a.month FROM a JOIN c ON a.user_id = c.user_id AND a.month = c.month AND a.t > c.t WHERE act = 'purchase')
+SELECT v.month, count(*) AS viewed, count(c.user_id) AS carted, count(p.user_id) AS purchased
+FROM v LEFT JOIN c ON c.user_id = v.user_id AND c.month = v.month LEFT JOIN p ON p.user_id = v.user_id AND p.month = v.month GROUP BY 1
+"""
+
+
 SQL_FIRST_DELIVERIES = """f AS (SELECT * EXCLUDE (_rn, _n) FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY arrival_time) AS _rn,
   count(*) OVER (PARTITION BY event_id) AS _n FROM user_actions) WHERE _rn = 1)"""
 

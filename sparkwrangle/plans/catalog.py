@@ -8,6 +8,7 @@ from pyspark.sql import Window
 
 from sparkwrangle.operators import aggregate, ordering, sets, windows
 from sparkwrangle.plans.common import current_payments, load, status_norm
+from sparkwrangle.sources.workspace import Workspace
 
 
 def catalog_snapshot_diff(snapshots: DataFrame, year: int = 2025) -> DataFrame:
@@ -28,6 +29,41 @@ def catalog_snapshot_diff(snapshots: DataFrame, year: int = 2025) -> DataFrame:
     return sets.snapshot_diff(old, new, ["month", "product_id"], name="change")
 
 
+def catalog_change_history(snapshots: DataFrame) -> DataFrame:
+    """Each version of a product with the months in which it held.
+
+    A version is an unbroken run of months with equal name, category and price. It ends
+    with the month after its last one, or is open when that is the table's latest month.
+    """
+    values = ["product_name", "category", "price"]
+    s = snapshots.select("product_id", "snapshot_month", *values).distinct()
+    by_month = Window.partitionBy("product_id").orderBy("snapshot_month")
+    same = F.lag("snapshot_month").over(by_month) == F.add_months("snapshot_month", -1)
+    for c in values:
+        same = same & F.lag(c).over(by_month).eqNullSafe(F.col(c))
+    starts = s.withColumn("_new", F.when(same, 0).otherwise(1))
+    runs = starts.withColumn("_run", F.sum("_new").over(by_month)).groupBy("product_id", "_run", *values)
+    spans = runs.agg(F.min("snapshot_month").alias("valid_from"), F.max("snapshot_month").alias("_last"))
+    latest = snapshots.agg(F.max("snapshot_month").alias("_latest"))  # one row
+    until = F.when(F.col("_last") < F.col("_latest"), F.add_months("_last", 1))
+    return spans.crossJoin(F.broadcast(latest)).select("product_id", "valid_from", until.alias("valid_to"), *values)
+
+
+def catalog_change_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the history table and return it."""
+    out = catalog_change_history(load(spark, base_dir, "catalog_snapshots"))
+    return Workspace(spark, "catalog_change_history").write_and_read(out, "catalog_history")
+
+
+CATALOG_CHANGE_HISTORY_SQL = """
+WITH s AS (SELECT DISTINCT product_id, snapshot_month AS m, product_name, category, price FROM catalog_snapshots),
+g AS (SELECT *, year(m) * 12 + month(m) - row_number() OVER (PARTITION BY product_id, product_name, category, price ORDER BY m) AS run FROM s)
+SELECT product_id, min(m) AS valid_from,
+  CASE WHEN max(m) < (SELECT max(m) FROM s) THEN CAST(max(m) + INTERVAL 1 MONTH AS DATE) END AS valid_to, product_name, category, price
+FROM g GROUP BY product_id, product_name, category, price, run
+"""
+
+
 def catalog_snapshot_diff_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalog_snapshot_diff(load(spark, base_dir, "catalog_snapshots"))
 

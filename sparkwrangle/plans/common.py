@@ -42,15 +42,15 @@ def status_norm(c: str | Column = "status", empty_as_null: bool = False) -> Colu
 
 
 def cents(c: str | Column = "amount") -> Column:
-    """A money amount as integer cents, rounded half-even."""
+    """A money amount as integer cents, rounded half-even; NULL when it is no number or too large."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.bround(c * 100, 0).cast("bigint")
+    return F.bround(c * 100, 0).try_cast("bigint")
 
 
 def money_sum(c: str | Column = "amount") -> Column:
-    """Exact sum of a 2-decimal money column, independent of row order."""
+    """Exact sum of a 2-decimal money column, independent of row order; NaN and infinity count as NULL."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.sum(c.cast("decimal(20,2)"))
+    return F.sum(c.try_cast("decimal(28,2)"))
 
 
 def money(c: Column) -> Column:

@@ -68,6 +68,23 @@ def service_daily_error_rate_job(spark, base_dir):
     return out.withColumn("error_rate", F.col("errors") / F.col("lines"))
 
 
+def service_error_patterns(logs: DataFrame) -> DataFrame:
+    """Each service's error messages with every number replaced by ``#``: lines, hosts, first
+    and last sighting. Spacing and the case of the level don't matter."""
+    errors = logs.select("host", "received_at", tx.words(tx.first_line("line")).alias("_w")).filter((F.size("_w") >= 5) & (F.upper(F.get("_w", F.lit(2))) == "ERROR"))
+    message = F.array_join(F.slice("_w", 5, F.size("_w")), " ")
+    per_host = errors.groupBy(F.get("_w", F.lit(3)).alias("service"), F.regexp_replace(message, "[0-9]+", "#").alias("pattern"), "host").agg(
+        F.count("*").alias("lines"), F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen")
+    )
+    return per_host.groupBy("service", "pattern").agg(
+        F.sum("lines").alias("lines"), F.count("host").alias("hosts"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+    )
+
+
+def service_error_patterns_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return service_error_patterns(load(spark, base_dir, "service_logs"))
+
+
 def log_level_counts_over_domain_job(spark, base_dir):
     logs, code_lists = load(spark, base_dir, "service_logs", "code_lists")
     p = parse_log_lines(logs).filter("parsed").select("level")

@@ -41,9 +41,19 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True, tim
     return path
 
 
-def scan_json(spark: SparkSession, path: str, schema: str, multiline: bool = False) -> DataFrame:
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
+def scan_json(spark: SparkSession, path: str, schema: str, multiline: bool = False, timestamp_format: str = JSON_TIMESTAMP_FORMAT) -> DataFrame:
     """JSON Lines (split across tasks), or with ``multiline`` files holding one array of objects."""
-    return spark.read.schema(schema).option("multiLine", multiline).json(path)
+    reader = spark.read.schema(schema).option("multiLine", multiline).option("timestampNTZFormat", timestamp_format)
+    return reader.json(path)
+
+
+def write_json(df: DataFrame, path: str, timestamp_format: str = JSON_TIMESTAMP_FORMAT) -> str:
+    """One JSON object per line, with microseconds in times, to a path that does not exist yet."""
+    df.write.mode("errorifexists").option("timestampNTZFormat", timestamp_format).json(path)
+    return path
 
 
 def write_lines(df: DataFrame, col: str, path: str) -> str:

@@ -67,5 +67,14 @@ class Workspace:
         out = self.write(df, name)
         return self.spark.read.parquet(out)
 
+    def write_split(self, df: DataFrame, name: str, by: str) -> DataFrame:
+        """Write ``df`` once, into a folder for each value of ``by``, and return the written table.
+
+        A filter on ``by`` then reads only the folders of its values.
+        """
+        out = self.path_of(name)
+        df.write.mode("overwrite").partitionBy(by).parquet(out)
+        return self.spark.read.schema(df.schema).parquet(out)
+
     def read(self, name: str, fmt: str = "parquet") -> DataFrame:
         return self.spark.read.format(fmt).load(self.path_of(name))

@@ -42,12 +42,17 @@ def shared_root(spark: SparkSession) -> str:
 
 
 class Workspace:
-    """Output folder of one job run."""
+    """Output folder of one job run.
 
-    def __init__(self, spark: SparkSession, job: str):
+    ``run`` names the run, so that a later process can go on with it: upserts then find
+    their saved mark and streams their checkpoint. Without it the run is a new one.
+    """
+
+    def __init__(self, spark: SparkSession, job: str, run: str | None = None):
         self.spark = spark
         self.job = job
-        self.path = os.path.join(shared_root(spark), "sparkwrangle", f"{job}-{uuid.uuid4().hex[:12]}")
+        self.run = run or uuid.uuid4().hex[:12]
+        self.path = os.path.join(shared_root(spark), "sparkwrangle", f"{job}-{self.run}")
 
     def path_of(self, name: str) -> str:
         return os.path.join(self.path, name)

@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from sparkwrangle.functions.text import norm_lower
-from sparkwrangle.operators.custom import ship_by_value
 from sparkwrangle.operators.ordering import dedup_keep_first
+from sparkwrangle.operators.windows import trailing_frame
 from sparkwrangle.plans.feed import CLEAN_COLUMNS, clean_order_lines
 from sparkwrangle.plans.logs import parse_log_lines
 from sparkwrangle.sources.schemas import SCHEMAS
 from sparkwrangle.sources.workspace import Workspace
 
-ship_by_value(__name__)
-
 BATCH = "_batch"
 
 
@@ -63,9 +61,11 @@ def read_latest_snapshot(spark: SparkSession, path: str, schema: str) -> DataFra
 
 # ---------------------------------------------------------------- first deliveries
 
-def stream_dedup(spark: SparkSession, landing: str, ws: Workspace, keys=("event_id",), order_by=("arrival_time", "event_id"), schema: str = SCHEMAS["user_actions"], max_files: int = 1) -> DataFrame:
+def stream_dedup(spark: SparkSession, landing: str, ws: Workspace, keys=("event_id",), order_by=("arrival_time", "event_id"), schema: str = SCHEMAS["user_actions"], max_files: int = 1, then: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
     """Emit each event once, on its first delivery, across restarts.
 
+    ``then`` is called with each written batch and its id, before the batch is committed.
+
     Per micro-batch: keep the earliest delivery of each key within the batch, drop
     keys already emitted by earlier batches (a semi-join of the emitted keys with
     this batch's keys, then an anti-join), and write the rest under the batch id.
@@ -85,6 +85,8 @@ def stream_dedup(spark: SparkSession, landing: str, ws: Workspace, keys=("event_
             if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
                 raise
         _write_batch(first, out, batch_id)
+        if then is not None:
+            then(spark.read.schema(schema).parquet(f"{out}/{BATCH}={batch_id}"), batch_id)
 
     _run(read_landing(spark, landing, schema, max_files).writeStream.foreachBatch(batch), ws.path_of("_checkpoint_dedup"))
     return read_batches(spark, out, schema)
@@ -144,50 +146,35 @@ def stream_log_level_counts(spark: SparkSession, landing: str, ws: Workspace, ma
 # ---------------------------------------------------------------- rolling state per user
 
 ROLLING_OUT = "event_id string, user_id string, value double, mean3 double"
-ROLLING_STATE = "values array<double>"
-
-
-def _rolling(n: int):
-    def update(key, batches, state):
-        values = list(state.get[0]) if state.exists else []
-        frames = [b for b in batches]
-        pdf = pd.concat(frames) if frames else pd.DataFrame(columns=["event_id", "user_id", "value", "arrival_time"])
-        pdf = pdf.sort_values(["arrival_time", "event_id"])
-        out_ids, out_vals, out_means = [], [], []
-        for eid, v in zip(pdf["event_id"], pdf["value"]):
-            values = (values + [float(v)])[-n:]
-            out_ids.append(eid)
-            out_vals.append(float(v))
-            out_means.append(_mean_half_even(values))
-        state.update((values[-(n - 1):] if n > 1 else [],))
-        yield pd.DataFrame({"event_id": out_ids, "user_id": [key[0]] * len(out_ids), "value": out_vals, "mean3": out_means})
-
-    return update
-
-
-def _mean_half_even(values: list[float]) -> float:
-    """Exact decimal mean of the values as written, rounded half-even to 2 places."""
-    from decimal import ROUND_HALF_EVEN, Decimal
-
-    total = sum(Decimal(repr(v)) for v in values)
-    return float((total / len(values)).quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN))
+ROLLING_STATE = "event_id string, user_id string, value double, arrival_time timestamp_ntz"
 
 
-def stream_rolling_mean(spark: SparkSession, first_deliveries: str, ws: Workspace, n: int = 3, max_files: int = 8) -> DataFrame:
+def stream_rolling_mean(spark: SparkSession, landing: str, ws: Workspace, n: int = 3, max_files: int = 1) -> DataFrame:
     """Per user in arrival order, the mean of each event's value and up to n - 1 before it.
 
-    Reads the deduplicated first deliveries as a stream; per user, Spark's state
-    store keeps the last n - 1 values between micro-batches, and each batch's rows
-    of a user are taken in (arrival_time, event_id) order.
+    Each batch of first deliveries is taken whole, after the last n - 1 events of each user
+    that the batch before it saved, so the files that a batch is written to don't matter.
+    A redone batch starts from the same saved events.
     """
-    s = spark.readStream.schema(SCHEMAS["user_actions"]).option("maxFilesPerTrigger", max_files).parquet(f"{first_deliveries}/{BATCH}=*")
-    s = s.filter(F.col("value").isNotNull()).select("event_id", "user_id", "value", "arrival_time")
-    out_df = s.groupBy("user_id").applyInPandasWithState(
-        _rolling(n), ROLLING_OUT, ROLLING_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    out = ws.path_of("rolling")
-    _run(out_df.writeStream.format("parquet").option("path", out).outputMode("append"), ws.path_of("_checkpoint_rolling"))
-    return spark.read.schema(ROLLING_OUT).parquet(out)
+    out, state = ws.path_of("rolling"), ws.path_of("rolling_state")
+    columns = [c.split()[0] for c in ROLLING_STATE.split(", ")]
+    order = ["_new", "arrival_time", "event_id"]
+
+    def means(w):
+        return {"mean3": F.bround(F.sum("_v").over(w) / F.count("_v").over(w), 2).cast("double")}
+
+    def batch(first: DataFrame, batch_id: int) -> None:
+        events = first.filter(F.col("value").isNotNull()).select(*columns, F.lit(True).alias("_new"))
+        if batch_id:
+            saved = spark.read.schema(ROLLING_STATE).parquet(f"{state}/{BATCH}={batch_id - 1}")
+            events = saved.withColumn("_new", F.lit(False)).unionByName(events)
+        framed = trailing_frame(events.withColumn("_v", F.col("value").cast("decimal(30,6)")), "user_id", order, n, means)
+        _write_batch(framed.filter("_new").select("event_id", "user_id", "value", "mean3"), out, batch_id)
+        latest = Window.partitionBy("user_id").orderBy(*[F.col(c).desc() for c in order])
+        _write_batch(events.withColumn("_back", F.row_number().over(latest)).filter(F.col("_back") < n).select(*columns), state, batch_id)
+
+    stream_dedup(spark, landing, ws, max_files=max_files, then=batch)
+    return read_batches(spark, out, ROLLING_OUT)
 
 
 # ---------------------------------------------------------------- feed file ingest

@@ -1,11 +1,15 @@
 """Reports over several tables against their reference SQL, and file jobs against plain Python."""
 
 import re
+import uuid
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from sparkwrangle.operators.upsert import KeyedUpsert
 from sparkwrangle.plans import actions, applications, catalog, feed, logs, profiles, revenue
+from sparkwrangle.sources.workspace import Workspace
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -78,3 +82,15 @@ def test_merged_profiles(spark):
         "a": (True, True, "Ann", None, None, "Oslo", None, None, None),
         "b": (True, False, None, None, None, None, None, ["t"], True),
     }
+
+
+def test_upsert_goes_on_in_a_named_run(spark):
+    """A new object on the same run finds the saved mark, and a late row at that mark is merged."""
+    run = uuid.uuid4().hex
+    table = lambda: KeyedUpsert(Workspace(spark, "upsert_restart", run), "t", ["k"], [F.col("at").desc(), F.col("v").desc()], "at")
+    rows = lambda data: spark.createDataFrame(data, "k string, at int, v int")
+    early = [("a", 1, 1), ("b", 2, 1)]
+    table().apply_until(rows(early), 2)
+    assert table().last_commit()[2] == 2
+    table().apply_until(rows([*early, ("c", 2, 5), ("a", 3, 7)]))
+    assert {tuple(r) for r in table().current().collect()} == {("a", 3, 7), ("b", 2, 1), ("c", 2, 5)}

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkwrangle.operators.ordering import number_rows
+from sparkwrangle.operators.windows import null_safe_join, running_sum
 
 
 def with_scalar(df: DataFrame, scalar: DataFrame) -> DataFrame:
@@ -70,31 +70,26 @@ def column_info(df: DataFrame, name: str) -> DataFrame:
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
     """Exact quantiles with linear interpolation between closest ranks, per group.
 
-    Values are numbered in (group, value) order with the range-partitioned global
-    numbering, so no group's values are ever held in one buffer; each quantile then
-    reads the two ranks around ``(n - 1) * p``. One row per group and p: ``p``, ``q``.
+    Values are counted first, so a frequent one is a single row from then on. Running
+    counts in (group, value) order, split over tasks, tell which ranks a value holds; each
+    quantile then reads the two ranks around ``(n - 1) * p``. One row per group and p:
+    ``p``, ``q``.
     """
     by = list(by)
     vals = df.select(*by, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    numbered = number_rows(vals, [*by, "_v"], start=0, name="_pos")
-    stats = numbered.groupBy(*by).agg(F.min("_pos").alias("_start"), F.count("*").alias("_n"))
-    ps = F.array(*[F.lit(float(p)) for p in probs])
-    targets = stats.select(*by, "_start", "_n", F.explode(ps).alias("p"))
-    h = (F.col("_n") - 1) * F.col("p")
-    targets = targets.select(
-        *by,
-        "p",
-        (F.col("_start") + F.floor(h)).cast("bigint").alias("_lo"),
-        (F.col("_start") + F.ceil(h)).cast("bigint").alias("_hi"),
-        (h - F.floor(h)).alias("_frac"),
-    )
-    wanted = targets.select(F.col("_lo").alias("_pos")).union(targets.select(F.col("_hi").alias("_pos"))).distinct()
-    picked = numbered.join(wanted, "_pos", "left_semi").select("_pos", "_v")
-    lo = picked.select(F.col("_pos").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = picked.select(F.col("_pos").alias("_hi"), F.col("_v").alias("_vhi"))
-    joined = targets.join(lo, "_lo").join(hi, "_hi")
-    q = F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))
-    return joined.select(*by, "p", q.alias("q"))
+    counts = vals.groupBy(*by, "_v").agg(F.count("*").alias("_c"))
+    upto = running_sum(counts, "_c", ["_v"], by, name="_upto")
+    totals = upto.groupBy(*by).agg(F.max("_upto").alias("_n"))
+    ranked = null_safe_join(upto, totals, by) if by else with_scalar(upto, totals)
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_upto") - F.col("_c") <= rank) & (rank < F.col("_upto")), F.col("_v")))
+
+    h = [(F.col("_n") - 1) * F.lit(float(p)) for p in probs]
+    ends = [value_at(f(x)).alias(f"_{name}{i}") for i, x in enumerate(h) for name, f in (("lo", F.floor), ("hi", F.ceil))]
+    found = ranked.groupBy(*by, "_n").agg(*ends)
+    quantile = lambda i: F.col(f"_lo{i}") + (h[i] - F.floor(h[i])) * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))
+    return found.select(*by, F.inline(F.array(*[F.struct(F.lit(float(p)).alias("p"), quantile(i).alias("q")) for i, p in enumerate(probs)])))
 
 
 def describe_numeric(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -150,8 +145,9 @@ def describe_all(df: DataFrame, numeric: Sequence[str] = ()) -> DataFrame:
     out = names.join(per_col, "column_name", "left")
     cols = ["mean", "std", "min", "q1", "median", "q3", "max"]
     if numeric:
-        # All numeric columns in one long table, described per column in one numbering pass.
-        nums = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in numeric])
+        # All numeric columns in one long table, described per column in one numbering pass; NaN counts as NULL.
+        number = lambda c: F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double"))
+        nums = F.array(*[F.struct(F.lit(c).alias("column_name"), number(c).alias("v")) for c in numeric])
         stats = describe_numeric(df.select(F.inline(nums)), "v", by=["column_name"])
         stats = stats.select("column_name", *[F.col(x).cast("double").alias(x) for x in cols])
         out = out.join(stats, "column_name", "left")
@@ -171,7 +167,7 @@ def value_counts(df: DataFrame, col: str, dropna: bool = False, count: str = "n"
     """Frequency of each value with its share of all counted rows; NULL is a value unless dropped."""
     src = df.filter(F.col(col).isNotNull()) if dropna else df
     counts = src.groupBy(col).agg(F.count("*").alias(count))
-    total = src.agg(F.count("*").alias("_total"))
+    total = counts.agg(F.sum(count).alias("_total"))  # Spark reuses the shuffle of the counts
     return with_scalar(counts, total).select(col, count, (F.col(count) / F.col("_total")).alias(share))
 
 

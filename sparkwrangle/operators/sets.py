@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,12 +19,25 @@ def _keys(keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def membership_mask(sides: Sequence[DataFrame], keys, name: str = "mask") -> DataFrame:
-    """One row per key present on any side; bit ``i`` of ``mask`` says it is on side ``i``."""
+Side = DataFrame | tuple[DataFrame, Column]
+
+
+def membership_mask(sides: Sequence[Side], keys, name: str = "mask") -> DataFrame:
+    """One row per key present on any side; bit ``i`` of ``mask`` says it is on side ``i``.
+
+    A side is a DataFrame, or one with a condition on its rows. Sides that share a
+    DataFrame are told apart in a single scan of it.
+    """
     keys = _keys(keys)
-    tagged = [
-        df.select(*keys).distinct().withColumn(name, F.lit(1 << i)) for i, df in enumerate(sides)
-    ]
+    tables: dict[int, tuple[DataFrame, list[tuple[Column, int]]]] = {}
+    for i, side in enumerate(sides):
+        df, rows = side if isinstance(side, tuple) else (side, F.lit(True))
+        tables.setdefault(id(df), (df, []))[1].append((rows, 1 << i))
+    tagged = []
+    for df, parts in tables.values():
+        wanted = reduce(lambda a, b: a | b, [rows for rows, _ in parts])
+        bits = reduce(lambda a, b: a.bitwiseOR(b), [F.when(rows, F.lit(bit)).otherwise(F.lit(0)) for rows, bit in parts])
+        tagged.append(df.filter(wanted).select(*keys, bits.alias(name)))
     union = reduce(lambda a, b: a.unionByName(b), tagged)
     return union.groupBy(*keys).agg(F.bit_or(name).alias(name))
 
@@ -34,25 +47,24 @@ def distinct_keys(df: DataFrame, keys) -> DataFrame:
     return df.select(*_keys(keys)).distinct()
 
 
-def union_keys(*dfs: DataFrame, keys) -> DataFrame:
-    """Keys present in any source."""
-    keys = _keys(keys)
-    return reduce(lambda a, b: a.unionByName(b), [d.select(*keys) for d in dfs]).distinct()
+def union_keys(*sides: Side, keys) -> DataFrame:
+    """Keys present on any side."""
+    return membership_mask(sides, keys).drop("mask")
 
 
-def intersect_keys(*dfs: DataFrame, keys) -> DataFrame:
-    """Keys present in every source."""
-    m = membership_mask(dfs, keys)
-    return m.filter(F.col("mask") == (1 << len(dfs)) - 1).drop("mask")
+def intersect_keys(*sides: Side, keys) -> DataFrame:
+    """Keys present on every side."""
+    m = membership_mask(sides, keys)
+    return m.filter(F.col("mask") == (1 << len(sides)) - 1).drop("mask")
 
 
-def except_keys(a: DataFrame, b: DataFrame, keys) -> DataFrame:
+def except_keys(a: Side, b: Side, keys) -> DataFrame:
     """Keys of ``a`` absent from ``b`` (NULL keys compare equal, unlike ``left_anti``)."""
     m = membership_mask([a, b], keys)
     return m.filter(F.col("mask") == 1).drop("mask")
 
 
-def symmetric_difference(a: DataFrame, b: DataFrame, keys, labels=("a", "b"), side: str = "side") -> DataFrame:
+def symmetric_difference(a: Side, b: Side, keys, labels=("a", "b"), side: str = "side") -> DataFrame:
     """Keys on exactly one side, labelled with that side."""
     m = membership_mask([a, b], keys)
     return m.filter(F.col("mask") != 3).select(
@@ -109,11 +121,17 @@ def combine_counts(a: DataFrame, b: DataFrame, keys, count: str = "n", ops=("add
         b.select(*keys, F.lit(0).cast("bigint").alias("_a"), F.col(count).alias("_b"))
     )
     both = sides.groupBy(*keys).agg(F.sum("_a").alias("_a"), F.sum("_b").alias("_b"))
+    return combine_count_columns(both, keys, "_a", "_b", count, ops)
+
+
+def combine_count_columns(both: DataFrame, keys, a: str, b: str, count: str = "n", ops=("add", "subtract", "min", "max")) -> DataFrame:
+    """``combine_counts`` for two counters that one table already holds side by side."""
+    keys = _keys(keys)
     exprs = {
-        "add": F.col("_a") + F.col("_b"),
-        "subtract": F.col("_a") - F.col("_b"),
-        "min": F.least("_a", "_b"),
-        "max": F.greatest("_a", "_b"),
+        "add": F.col(a) + F.col(b),
+        "subtract": F.col(a) - F.col(b),
+        "min": F.least(a, b),
+        "max": F.greatest(a, b),
     }
     results = F.array(*[F.struct(F.lit(op).alias("op"), exprs[op].alias(count)) for op in ops])
     out = both.select(*keys, F.inline(results))

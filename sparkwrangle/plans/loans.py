@@ -14,7 +14,7 @@ from sparkwrangle.operators import text as text_ops
 from sparkwrangle.plans.common import codes, load, sql_norm, sql_trim
 from sparkwrangle.sources import files
 from sparkwrangle.sources.schemas import SCHEMAS
-from sparkwrangle.sources.tables import read_table
+from sparkwrangle.sources.tables import read_table, table_path
 from sparkwrangle.sources.workspace import Workspace
 
 LOAN_TABLES = ("loan_applications", "credit_checks", "loans")
@@ -77,7 +77,8 @@ def loan_profile_report_job(spark, base_dir):
 def table_shapes_job(spark, base_dir):
     names = ["loan_applications", "credit_checks", "loans", "payments", "user_actions", "service_logs", "order_feed",
              "profile_records", "setting_layers", "catalog_snapshots", "code_lists"]
-    parts = [profiling.table_shape(read_table(spark, base_dir, n), n) for n in names]
+    # The columns as stored: a table may hold more than the declared ones.
+    parts = [profiling.table_shape(spark.read.parquet(table_path(base_dir, n)), n) for n in names]
     return reduce(lambda a, b: a.unionByName(b), parts).select("table_name", "n_rows", F.col("n_columns").cast("int"))
 
 

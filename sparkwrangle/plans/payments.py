@@ -7,7 +7,7 @@ row. Money is summed exactly as decimals and rounded half-even.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwrangle.functions.dates import parse_iso_timestamp
@@ -528,15 +528,16 @@ UNION ALL SELECT '__total__', sum(nulls)::BIGINT, round_even(100.0 * sum(nulls)
 
 # ---------------------------------------------------------------- customer activity sets
 
-def _active(payments: DataFrame, start: str, end: str) -> DataFrame:
-    """Customers with a delivered row loaded in [start, end)."""
+def _loaded(start: str, end: str) -> Column:
+    """Whether a delivered row was loaded in [start, end)."""
     t = F.col("loaded_at")
-    return payments.filter((t >= F.lit(start).cast("timestamp_ntz")) & (t < F.lit(end).cast("timestamp_ntz"))).select("customer_id")
+    return (t >= F.lit(start).cast("timestamp_ntz")) & (t < F.lit(end).cast("timestamp_ntz"))
 
 
-def _quarters(payments: DataFrame, year: int = 2025):
+def _quarters(payments: DataFrame, year: int = 2025) -> list[tuple[DataFrame, Column]]:
+    """The rows of each quarter, as sides of one scan."""
     bounds = [f"{year}-01-01", f"{year}-04-01", f"{year}-07-01", f"{year}-10-01", f"{year + 1}-01-01"]
-    return [_active(payments, bounds[i], bounds[i + 1]) for i in range(4)]
+    return [(payments, _loaded(bounds[i], bounds[i + 1])) for i in range(4)]
 
 
 def customers_any_quarter_job(spark, base_dir):
@@ -554,8 +555,8 @@ def lapsed_customers_job(spark, base_dir):
 
 def single_half_customers_job(spark, base_dir, year: int = 2025):
     p = load(spark, base_dir, "payments")
-    h1 = _active(p, f"{year}-01-01", f"{year}-07-01")
-    h2 = _active(p, f"{year}-07-01", f"{year + 1}-01-01")
+    h1 = (p, _loaded(f"{year}-01-01", f"{year}-07-01"))
+    h2 = (p, _loaded(f"{year}-07-01", f"{year + 1}-01-01"))
     return sets.symmetric_difference(h1, h2, "customer_id", labels=("H1", "H2"), side="half")
 
 
@@ -584,14 +585,10 @@ DISTINCT_PRODUCTS_SOLD_SQL = "SELECT DISTINCT product_id FROM payments"
 def monthly_count_combine(payments: DataFrame, a_month: str = "2025-03-01", b_month: str = "2025-04-01", end: str = "2025-05-01") -> DataFrame:
     """Per-product row counts of two months combined by add, subtract, min and max; results
     of zero or less dropped."""
-    a = _active_rows(payments, a_month, b_month).groupBy("product_id").agg(F.count("*").alias("n"))
-    b = _active_rows(payments, b_month, end).groupBy("product_id").agg(F.count("*").alias("n"))
-    return sets.combine_counts(a, b, "product_id", count="n")
-
-
-def _active_rows(payments, start, end):
-    t = F.col("loaded_at")
-    return payments.filter((t >= F.lit(start).cast("timestamp_ntz")) & (t < F.lit(end).cast("timestamp_ntz")))
+    both = payments.filter(_loaded(a_month, end)).groupBy("product_id").agg(
+        F.count_if(_loaded(a_month, b_month)).alias("_a"), F.count_if(_loaded(b_month, end)).alias("_b")
+    )
+    return sets.combine_count_columns(both, "product_id", "_a", "_b", count="n")
 
 
 def monthly_count_combine_job(spark, base_dir):
@@ -642,15 +639,10 @@ def payment_quality(payments: DataFrame, code_lists: DataFrame) -> DataFrame:
 
 
 def payment_quality_split_job(spark, base_dir):
-    """Write clean rows and rejected rows (with their failing rules); return the counts."""
+    """Write clean rows and rejected rows (with their failing rules) into a folder each; return the counts."""
     payments, code_lists = load(spark, base_dir, "payments", "code_lists")
-    checked = payment_quality(payments, code_lists)
-    ws = Workspace(spark, "payment_quality_split")
-    written = ws.write_and_read(checked, "checked")
-    clean = written.filter(F.size("failed_rules") == 0).drop("_ok_amount", "_ok_status", "_ok_date", "failed_rules")
-    rejected = written.filter(F.size("failed_rules") > 0).drop("_ok_amount", "_ok_status", "_ok_date")
-    ws.write(clean, "clean")
-    ws.write(rejected, "rejected")
+    checked = payment_quality(payments, code_lists).withColumn("clean", F.size("failed_rules") == 0)
+    written = Workspace(spark, "payment_quality_split").write_split(checked, "payments", by="clean")
     from sparkwrangle.operators.validate import quality_report
 
     return quality_report(

@@ -17,11 +17,15 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema when one is known.
 
-    A declared schema avoids a footer scan for schema inference on every file and
-    fails fast when a producer changes a column type.
+    The declared schema fails fast when a producer changes a column type. A declared
+    column that the files lack is an error, as Spark would otherwise read it as NULL.
     """
-    reader = spark.read
+    stored = spark.read.parquet(table_path(base_dir, name))
     schema = SCHEMAS.get(name)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(base_dir, name))
+    if schema is None:
+        return stored
+    table = spark.read.schema(schema).parquet(table_path(base_dir, name))
+    missing = [c for c in table.columns if c not in stored.columns]
+    if missing:
+        raise ValueError(f"table {name} lacks the columns {', '.join(missing)}")
+    return table

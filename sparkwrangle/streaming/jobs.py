@@ -24,9 +24,19 @@ def read_landing(spark: SparkSession, path: str, schema: str, max_files: int = 1
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(path)
 
 
-def _run(writer, checkpoint: str):
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _run(spark: SparkSession, writer, checkpoint: str):
+    """Take all files that have landed. State such as seen ids is kept on disk, not in executor memory."""
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, _ON_DISK)
+    try:
+        q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        q.awaitTermination()
+    finally:
+        spark.conf.set(_STATE_STORE, before)
     if q.exception() is not None:
         raise q.exception()
     return q
@@ -47,18 +57,6 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
         raise
 
 
-def read_latest_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table written by the last batch of a stream that rewrites its whole result."""
-    try:
-        t = spark.read.parquet(path)
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return spark.createDataFrame([], schema)
-        raise
-    last = t.agg(F.max(BATCH)).first()[0]
-    return t.filter(F.col(BATCH) == last).drop(BATCH)
-
-
 # ---------------------------------------------------------------- first deliveries
 
 def stream_dedup(spark: SparkSession, landing: str, ws: Workspace, keys=("event_id",), order_by=("arrival_time", "event_id"), schema: str = SCHEMAS["user_actions"], max_files: int = 1, then: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
@@ -88,7 +86,7 @@ def stream_dedup(spark: SparkSession, landing: str, ws: Workspace, keys=("event_
         if then is not None:
             then(spark.read.schema(schema).parquet(f"{out}/{BATCH}={batch_id}"), batch_id)
 
-    _run(read_landing(spark, landing, schema, max_files).writeStream.foreachBatch(batch), ws.path_of("_checkpoint_dedup"))
+    _run(spark, read_landing(spark, landing, schema, max_files).writeStream.foreachBatch(batch), ws.path_of("_checkpoint_dedup"))
     return read_batches(spark, out, schema)
 
 
@@ -98,15 +96,16 @@ def stream_dedup_watermarked(spark: SparkSession, landing: str, ws: Workspace, d
     s = read_landing(spark, landing, SCHEMAS["user_actions"], max_files).withColumn("_et", F.col("event_time").cast("timestamp"))
     d = s.withWatermark("_et", delay).dropDuplicatesWithinWatermark(["event_id"]).drop("_et")
     out = ws.path_of("deduplicated")
-    _run(d.writeStream.format("parquet").option("path", out).outputMode("append"), ws.path_of("_checkpoint_wm"))
+    _run(spark, d.writeStream.format("parquet").option("path", out).outputMode("append"), ws.path_of("_checkpoint_wm"))
     return spark.read.schema(SCHEMAS["user_actions"]).parquet(out)
 
 
 # ---------------------------------------------------------------- running aggregates
 
-def _snapshot_writer(path: str):
+def _replacing(path: str):
+    """Each update replaces the whole table; a redone update replaces it once more."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        _write_batch(df, path, batch_id)
+        df.write.mode("overwrite").parquet(path)
 
     return batch
 
@@ -121,8 +120,8 @@ def stream_counts(spark: SparkSession, landing: str, ws: Workspace, max_files: i
     s = read_landing(spark, landing, SCHEMAS["user_actions"], max_files)
     counts = s.dropDuplicates(["event_id"]).groupBy(norm_lower("action").alias("action_norm")).agg(F.count("*").alias("n"))
     out = ws.path_of("action_counts")
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(out)), ws.path_of("_checkpoint_counts"))
-    return read_latest_snapshot(spark, out, "action_norm string, n bigint")
+    _run(spark, counts.writeStream.outputMode("complete").foreachBatch(_replacing(out)), ws.path_of("_checkpoint_counts"))
+    return read_batches(spark, out, "action_norm string, n bigint")
 
 
 def stream_distinct_count(spark: SparkSession, landing: str, ws: Workspace, key: str = "user_id", max_files: int = 1) -> DataFrame:
@@ -130,8 +129,8 @@ def stream_distinct_count(spark: SparkSession, landing: str, ws: Workspace, key:
     s = read_landing(spark, landing, SCHEMAS["user_actions"], max_files)
     n = s.dropDuplicates([key]).groupBy().agg(F.count("*").alias("users"))
     out = ws.path_of("distinct_users")
-    _run(n.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(out)), ws.path_of("_checkpoint_distinct"))
-    return read_latest_snapshot(spark, out, "users bigint")
+    _run(spark, n.writeStream.outputMode("complete").foreachBatch(_replacing(out)), ws.path_of("_checkpoint_distinct"))
+    return read_batches(spark, out, "users bigint")
 
 
 def stream_log_level_counts(spark: SparkSession, landing: str, ws: Workspace, max_files: int = 1) -> DataFrame:
@@ -139,8 +138,8 @@ def stream_log_level_counts(spark: SparkSession, landing: str, ws: Workspace, ma
     s = read_landing(spark, landing, SCHEMAS["service_logs"], max_files)
     counts = parse_log_lines(s).filter("parsed").groupBy("service", "level").agg(F.count("*").alias("n"))
     out = ws.path_of("level_counts")
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(out)), ws.path_of("_checkpoint_levels"))
-    return read_latest_snapshot(spark, out, "service string, level string, n bigint")
+    _run(spark, counts.writeStream.outputMode("complete").foreachBatch(_replacing(out)), ws.path_of("_checkpoint_levels"))
+    return read_batches(spark, out, "service string, level string, n bigint")
 
 
 # ---------------------------------------------------------------- rolling state per user
@@ -190,5 +189,5 @@ def stream_order_feed(spark: SparkSession, landing: str, ws: Workspace, max_file
         _write_batch(cleaned.filter(F.col("n_fields") < 4).select("line_id", "source_file", "line_no", "n_fields"), quarantine, batch_id)
         cleaned.unpersist()
 
-    _run(read_landing(spark, landing, SCHEMAS["order_feed"], max_files).writeStream.foreachBatch(batch), ws.path_of("_checkpoint_feed"))
+    _run(spark, read_landing(spark, landing, SCHEMAS["order_feed"], max_files).writeStream.foreachBatch(batch), ws.path_of("_checkpoint_feed"))
     return read_batches(spark, orders, ", ".join(f"{c} {'bigint' if c in ('line_id', 'line_no') else 'string'}" for c in CLEAN_COLUMNS))

@@ -23,8 +23,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each component; rows without an id stay."""
-    found = join_similar(docs.select("doc_id", "text"), Workspace(spark, "pipeline-similar"))
+    """Keep the document with the smallest id of each component; rows without an id stay.
+
+    Near copies share at least 80 % of their runs of five words.
+    """
+    found = join_similar(docs.select("doc_id", "text"), Workspace(spark, "pipeline-similar"), k=5, percent=80)
     kept = found.where("doc_id = component_id").select("doc_id").distinct()
     return docs.join(kept, "doc_id").dropDuplicates(["doc_id"]).select(*docs.columns).unionByName(docs.where("doc_id is null"))
 

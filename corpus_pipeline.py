@@ -18,7 +18,7 @@ from sparkwrangle.sources.workspace import Workspace
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts of no language. Texts that mix two known ones are ambiguous but stay."""
+    """Drop texts that fit none of the labelled languages. Texts that mix two of them are ambiguous but stay."""
     return identify_languages(docs, fit_languages(docs)).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 

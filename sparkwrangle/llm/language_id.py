@@ -3,6 +3,9 @@
 Every learned language has a codeword of bits. One linear classifier per bit, over hashed
 letter trigrams, predicts that bit; the language whose codeword loses least against the
 bit scores is chosen, each bit weighted by how reliable its classifier was in training.
+
+Some codeword always loses least, and a text that mixes two learned languages can lose as much as
+gibberish. So texts of no learned language are told by how common their trigrams are in the learned ones.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from sparkwrangle.sources.tables import table_path
 
 UNKNOWN = "und"
 _SIZE = 4096  # hashed trigrams
+_SLACK = 40
 #: Lower case comes before; every byte below 128 that is no letter counts as a space.
 _LETTERS = np.array([b if b > 127 or chr(b).isalpha() else 32 for b in range(256)], np.uint32)
 
@@ -55,6 +59,16 @@ class LanguageModel:
     codes: np.ndarray
     weights: np.ndarray
     reliability: np.ndarray
+    commonness: np.ndarray
+    least_fit: float
+
+    def fits(self, shares: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Whether texts of these sizes in bytes fit a learned language.
+
+        Their trigrams may lack ``_SLACK`` bits in all, so that a name or an address in a text
+        of a few words does not decide. In long texts only the mean counts.
+        """
+        return sizes * (self.least_fit - shares**2 @ self.commonness) <= _SLACK
 
     def decode(self, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The index of the nearest codeword and how clearly it wins, as shares that sum to 1 over all."""
@@ -66,6 +80,21 @@ class LanguageModel:
         return loss.argmin(1), odds / odds.sum(1, keepdims=True)
 
 
+def trigram_commonness(shares: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, float]:
+    """For each trigram, log2 of how much more common it is in the learned languages than by chance, and the least mean for a text.
+
+    A trigram counts as in the language that uses it most, so mixed texts fit as well as others.
+    Texts must reach half of what the median text reaches in the language that fits worst:
+    chance gives 0 or less, and held-out texts, mixed or not, stay well above the half.
+    """
+    languages = np.unique(names)
+    most = np.max([(shares[names == x] ** 2).mean(0) for x in languages], 0)
+    unseen = max(0.01, 1 / (1 + len(shares)))
+    commonness = np.log2((1 - unseen) * _SIZE * most / most.sum() + unseen)
+    reached = shares**2 @ commonness
+    return commonness, min(float(np.median(reached[names == x])) for x in languages) / 2
+
+
 def fit_languages(labelled: DataFrame, sample: int = 4000, steps: int = 300) -> LanguageModel:
     """Fit on at most ``sample`` rows of ``(doc_id, text, lang)``, chosen by a hash so that any run takes the same."""
     rows = labelled.where(F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull()).orderBy(F.xxhash64("doc_id", "text")).limit(sample)
@@ -81,9 +110,12 @@ def fit_languages(labelled: DataFrame, sample: int = 4000, steps: int = 300) ->
     names = np.array(found.column("lang").to_pylist(), object)
     languages = sorted(set(names))
     codes = codewords(len(languages))
-    if len(languages) < 2:
-        return LanguageModel(languages, codes, np.zeros((_SIZE + 1, 0)), np.zeros(0))
+    if not languages:
+        return LanguageModel(languages, codes, np.zeros((_SIZE + 1, 0)), np.zeros(0), np.zeros(_SIZE), 0.0)
     x = np.vstack([c.flatten().to_numpy().reshape(-1, _SIZE) for c in found.column("shares").chunks])
+    fit = trigram_commonness(x, names)
+    if len(languages) == 1:
+        return LanguageModel(languages, codes, np.zeros((_SIZE + 1, 0)), np.zeros(0), *fit)
     x = np.hstack([x, np.ones((len(x), 1), np.float32)])
     y = codes[np.searchsorted(languages, names)].astype(np.float32)
     w, m, v = (np.zeros((_SIZE + 1, codes.shape[1]), np.float32) for _ in range(3))
@@ -93,14 +125,14 @@ def fit_languages(labelled: DataFrame, sample: int = 4000, steps: int = 300) ->
         w -= 0.3 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
     right = ((x @ w) * y > 0).mean(0)
     reliability = np.log((right + 0.01) / (1.01 - right))
-    return LanguageModel(languages, codes, w, reliability / max(reliability.mean(), 1e-6))
+    return LanguageModel(languages, codes, w, reliability / max(reliability.mean(), 1e-6), *fit)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text", margin: float = 0.2) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` (0 to 1) and ``ambiguous``; such columns of ``docs`` are replaced.
 
-    Whole texts count. A null text or one without any letter gives ``und`` with score 0, as
-    does every text when no language was learned. ``ambiguous`` marks texts whose two best
+    Whole texts count. A null text, one without any letter and one that fits no learned
+    language (see ``trigram_commonness``) give ``und`` with score 0. ``ambiguous`` marks texts whose two best
     languages lie less than ``margin`` apart, or that have none.
     """
     new = ["lang_pred", "score", "ambiguous"]
@@ -112,7 +144,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
         for batch in slices(batches, text):
             usable = batch.column("_letters").to_numpy(zero_copy_only=False) & bool(model.languages)
             if model.languages:
-                best, odds = model.decode(trigram_shares(batch.column(text)))
+                shares = trigram_shares(batch.column(text))
+                usable &= model.fits(shares, pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False))
+                best, odds = model.decode(shares)
                 top = np.sort(odds, 1)
                 gap = top[:, -1] - (top[:, -2] if top.shape[1] > 1 else 0)
                 score, names = top[:, -1], np.array(model.languages, object)[best]

@@ -147,6 +147,21 @@ def test_languages_held_out(spark, sf_dir):
     assert got.where("lang_pred = lang").count() >= 0.98 * got.count() > 0
 
 
+def test_texts_of_no_learned_language(spark, sf_dir):
+    docs = spark.read.parquet(os.path.join(sf_dir, "documents.parquet")).select("doc_id", "text", "lang").where("lang in ('de', 'en', 'fr')")
+    held_out = docs.where("doc_id % 4 = 2").orderBy("doc_id").collect()
+    model = language_id.fit_languages(docs.where("doc_id % 4 != 2"))
+    by = {x: [r.text for r in held_out if r.lang == x and r.text] for x in ("de", "en", "fr")}
+    mixed = [a[:400] + " " + b[:400] for a, b in [*zip(by["de"], by["en"]), *zip(by["fr"], by["de"])]]
+    rng = random.Random(6)
+    # Made up for this test: random letters, program code, and a language that was not learned.
+    strange = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9))) for _ in range(n)) for n in range(4, 60)]
+    strange += ["for (int i = 0; i < n; i++) { sum += xs[i] * ys[i]; } printf(\"%d\\n\", sum);", "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw."]
+    rows = [(x, "known") for x in sum(by.values(), mixed)] + [(x, "strange") for x in strange]
+    got = language_id.identify_languages(spark.createDataFrame(rows, "text string, kind string"), model)
+    assert {(r.kind, r.lang_pred == "und") for r in got.collect()} == {("known", False), ("strange", True)}
+
+
 def test_languages_odd_rows(spark):
     rows = [(1, "der die das und", "de"), (2, "the and of with", "en"), (3, None, "en"), (4, "123 !?", "de"), (5, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")

@@ -1,8 +1,9 @@
 """Interpolated modified Kneser-Ney word model, counted over a corpus, and the texts' scores under it.
 
 Documents are dealt into blocks. Each block sends the word pairs that it holds, with their
-training counts, to the buckets of their first words; buckets add up what all blocks sent
-and answer with the totals, in the order asked. A worker so gets the part of the model that
+training counts, to buckets by a hash of the whole pair, so that the pairs of a very common
+word spread over all of them. Buckets add up what all blocks sent and answer with the totals,
+in the order asked. What the model needs of single words is summed up per bucket, then per word. A worker so gets the part of the model that
 its block needs, as sorted hash arrays, which it maps from an unnamed file instead of
 holding them in memory. No task or driver ever sees the whole model.
 """
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwrangle.llm.language_id import share_of
-from sparkwrangle.llm.words import Words, as_bytes, slices
+from sparkwrangle.llm.words import Words, as_bytes, grams, slices
 from sparkwrangle.sources.tables import table_path
 from sparkwrangle.sources.workspace import Workspace
 
@@ -36,6 +37,15 @@ def _mapped(values: np.ndarray) -> np.ndarray:
         return np.memmap(file, values.dtype, "r", shape=values.shape)
 
 
+def _by_bucket(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order by bucket, each value's place in it, and the buckets in that order."""
+    bucket = (hashes % _U64(buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return order, place, bucket[order]
+
+
 class _Pairs:
     """The tokens of a block: each text's words and one end, each after the token before it."""
 
@@ -50,63 +60,71 @@ class _Pairs:
         before = np.concatenate([[_BEGIN], tokens[:-1]])
         before[np.concatenate([[0], ends[:-1] + 1])] = _BEGIN
         train = np.repeat(docs.column("train").to_numpy(), self.sizes)
-        # Words in the order of bucket, then hash, and pairs in the order of their first words.
         self.words, place = np.unique(np.concatenate([tokens, before]), return_inverse=True)
-        self.bucket = (self.words % _U64(buckets)).astype(np.int32)
-        order = np.argsort(self.bucket, kind="stable")
-        rank = np.empty(len(order), np.int64)
-        rank[order] = np.arange(len(order))
-        self.words, self.bucket, place = self.words[order], self.bucket[order], rank[place]
+        order, rank, self.word_bucket = _by_bucket(self.words, buckets)
+        self.words, place = self.words[order], rank[place]
         self.last, first = place[: len(tokens)], place[len(tokens) :]
-        self.keys, self.pair = np.unique(first * len(self.words) + self.last, return_inverse=True)
-        self.count = np.bincount(self.pair, train, len(self.keys)).astype(np.int32)
-        self.firsts, self.lasts = np.divmod(self.keys, len(self.words))
+        keys, pair = np.unique(first * len(self.words) + self.last, return_inverse=True)
+        firsts, lasts = np.divmod(keys, len(self.words))
+        hashes = grams(np.column_stack([self.words[firsts], self.words[lasts]]).ravel(), 2)[::2]
+        order, rank, self.pair_bucket = _by_bucket(hashes, buckets)
+        self.pair, self.hashes, self.firsts, self.lasts = rank[pair], hashes[order], firsts[order], lasts[order]
+        self.count = np.bincount(self.pair, train, len(keys)).astype(np.int32)
 
 
 def _lists(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(values))
 
 
-_ASKED = "bucket int, block int, words array<long>, sizes array<int>, lasts array<long>, counts array<int>"
+_SENT = "bucket int, firsts array<long>, lasts array<long>, counts array<int>"
+_SUMS = ["tokens", "kinds", "followed", "once", "twice", "more"]
+_ASKED = "bucket int, block int, words array<long>, pairs array<long>, counts array<int>"
 _ANSWERED = "block int, bucket int, tokens array<long>, followed array<long>, kinds array<int>, free array<float>, counts array<int>"
 
 
+def _send(docs: pa.Table, buckets: int) -> pa.Table:
+    """The pairs seen in training, by bucket."""
+    p = _Pairs(docs, buckets)
+    seen = p.count > 0
+    used, at = np.unique(p.pair_bucket[seen], return_index=True)
+    cuts = np.append(at, seen.sum())
+    word = lambda index: p.words[index[seen]].view(np.int64)
+    return pa.table({"bucket": used, "firsts": _lists(cuts, word(p.firsts)), "lasts": _lists(cuts, word(p.lasts)), "counts": _lists(cuts, p.count[seen])})
+
+
 def _ask(docs: pa.Table, buckets: int) -> pa.Table:
+    """All words and pairs of a block, each in its bucket."""
     p = _Pairs(docs, buckets)
-    sizes = np.bincount(p.firsts, minlength=len(p.words)).astype(np.int32)
-    used, at = np.unique(p.bucket, return_index=True)
-    by_word = np.append(at, len(p.words))
-    by_pair = np.searchsorted(p.firsts, by_word)
+    used = np.union1d(p.word_bucket, p.pair_bucket)
+    by_word, by_pair = (np.append(np.searchsorted(x, used), len(x)) for x in (p.word_bucket, p.pair_bucket))
     block = np.full(len(used), docs.column("block")[0].as_py(), np.int32)
-    return pa.table({"bucket": used, "block": block, "words": _lists(by_word, p.words.view(np.int64)), "sizes": _lists(by_word, sizes), "lasts": _lists(by_pair, p.words[p.lasts].view(np.int64)), "counts": _lists(by_pair, p.count)})
+    return pa.table({"bucket": used, "block": block, "words": _lists(by_word, p.words.view(np.int64)), "pairs": _lists(by_pair, p.hashes.view(np.int64)), "counts": _lists(by_pair, p.count)})
 
 
-class _Bucket:
-    """All that blocks sent to one bucket, with equal pairs added up."""
+def _flat(table: pa.Table, name: str) -> np.ndarray:
+    return table.column(name).combine_chunks().flatten().to_numpy()
 
-    def __init__(self, asked: pa.Table):
-        flat = lambda name: asked.column(name).combine_chunks().flatten().to_numpy()
-        self.words, sizes, lasts = flat("words"), flat("sizes"), flat("lasts")
-        firsts = np.repeat(self.words, sizes)
-        order = np.lexsort((lasts, firsts))
-        firsts, lasts = firsts[order], lasts[order]
-        new = np.ones(len(order), bool)
-        new[1:] = (firsts[1:] != firsts[:-1]) | (lasts[1:] != lasts[:-1])
-        group = np.cumsum(new) - 1
-        total = np.bincount(group, flat("counts")[order]).astype(np.int64) if len(order) else np.empty(0, np.int64)
-        self.asked = np.empty(len(order), np.int32)
-        self.asked[order] = total[group]  # each sent pair's total
-        self.firsts, self.lasts, self.total = firsts[new][total > 0], lasts[new][total > 0], total[total > 0]
 
+def _sum_up(sent: pa.Table) -> pa.Table:
+    """A bucket's share of what the model needs of each word.
 
-def _sum_up(asked: pa.Table) -> pa.Table:
-    """Per word, how often it was seen and after how many different words; per bucket, how many pairs were seen 1 to 4 times."""
-    b = _Bucket(asked)
-    words, at = np.unique(b.lasts, return_inverse=True)
-    often = np.bincount(np.minimum(b.total, 5), minlength=6)[1:5]
-    made = {"word": words, "tokens": np.bincount(at, b.total, len(words)).astype(np.int64), "kinds": np.bincount(at, minlength=len(words))}
-    out = {name: np.append(values, 0).astype(np.int64) for name, values in made.items()}  # word 0 bears the pair counts
-    return pa.table(out | {f"n{k + 1}": np.append(np.zeros(len(words), np.int64), often[k]) for k in range(4)})
+    How often the word was seen and after how many different words; how many words followed
+    it, and how many different ones once, twice and more often. Word 0 bears, in the first
+    four columns, how many pairs were seen 1 to 4 times.
+    """
+    firsts, lasts = _flat(sent, "firsts"), _flat(sent, "lasts")
+    order = np.lexsort((lasts, firsts))
+    firsts, lasts = firsts[order], lasts[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (firsts[1:] != firsts[:-1]) | (lasts[1:] != lasts[:-1])
+    total = np.add.reduceat(_flat(sent, "counts")[order].astype(np.int64), np.flatnonzero(new))
+    firsts, lasts = firsts[new], lasts[new]
+    words, at = np.unique(np.concatenate([firsts, lasts]), return_inverse=True)
+    first, last = at[: len(firsts)], at[len(firsts) :]
+    per_word = lambda index, weights=None: np.bincount(index, weights, len(words)).astype(np.int64)
+    sums = [per_word(last, total), per_word(last), per_word(first, total), *(per_word(first[np.minimum(total, 3) == k]) for k in (1, 2, 3))]
+    often = [*np.bincount(np.minimum(total, 5), minlength=6)[1:5], 0, 0]
+    return pa.table({"word": np.append(words, 0)} | {name: np.append(x, n) for name, x, n in zip(_SUMS, sums, often)})
 
 
 def _discounts(n1: float, n2: float, n3: float, n4: float) -> np.ndarray:
@@ -116,24 +134,21 @@ def _discounts(n1: float, n2: float, n3: float, n4: float) -> np.ndarray:
     return np.array([0.0, *np.clip(raw, 0.05, [0.95, 1.95, 2.95])])
 
 
-def _answer(asked: pa.Table, seen: pa.Table, off: np.ndarray) -> pa.Table:
+def _answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+    """For each word and pair asked, in the same order, what all texts say of it."""
     if not asked.num_rows:
         return pa.table({f: pa.array([], t) for f, t in (("block", pa.int32()), ("bucket", pa.int32()), ("tokens", pa.list_(pa.int64())), ("followed", pa.list_(pa.int64())), ("kinds", pa.list_(pa.int32())), ("free", pa.list_(pa.float32())), ("counts", pa.list_(pa.int32())))})
-    b = _Bucket(asked)
-    words, at = np.unique(b.words, return_inverse=True)
-    own = np.searchsorted(words, b.firsts)
-    followed = np.bincount(own, b.total, len(words)).astype(np.int64)
-    free = np.bincount(own, off[np.minimum(b.total, 3)], len(words)) / np.maximum(followed, 1)
-    order = np.argsort(seen.column("word").to_numpy())
-    known = seen.column("word").to_numpy()[order]
-    tokens, kinds = np.zeros(len(words), np.int64), np.zeros(len(words), np.int32)
-    place = np.searchsorted(words, known)
-    tokens[place], kinds[place] = seen.column("tokens").to_numpy()[order], seen.column("kinds").to_numpy()[order]
-    by_word = asked.column("words").combine_chunks().offsets.to_numpy()
-    by_pair = asked.column("lasts").combine_chunks().offsets.to_numpy()
-    by_word, by_pair = by_word - by_word[0], by_pair - by_pair[0]
-    made = {"tokens": tokens[at], "followed": followed[at], "kinds": kinds[at], "free": free[at].astype(np.float32)}
-    return pa.table({"block": asked.column("block"), "bucket": asked.column("bucket"), **{k: _lists(by_word, v) for k, v in made.items()}, "counts": _lists(by_pair, b.asked)})
+    words, at = np.unique(_flat(asked, "words"), return_inverse=True)
+    place = np.searchsorted(words, known.column("word").to_numpy())  # every known word is asked for by its own block
+    offsets = lambda name: (lambda x: x - x[0])(asked.column(name).combine_chunks().offsets.to_numpy())
+    made = {}
+    for name, kind in (("tokens", np.int64), ("followed", np.int64), ("kinds", np.int32), ("free", np.float32)):
+        values = np.zeros(len(words), kind)
+        values[place] = known.column(name).to_numpy()
+        made[name] = _lists(offsets("words"), values[at])
+    pairs, at = np.unique(_flat(asked, "pairs"), return_inverse=True)
+    total = np.bincount(at, _flat(asked, "counts"), len(pairs)).astype(np.int32)
+    return pa.table({"block": asked.column("block"), "bucket": asked.column("bucket"), **made, "counts": _lists(offsets("pairs"), total[at])})
 
 
 def _score(docs: pa.Table, answers: pa.Table, buckets: int, off: np.ndarray, low: np.ndarray, total: dict[str, int]) -> pa.Table:
@@ -178,24 +193,26 @@ def score_texts(docs: DataFrame, train, space: Workspace, block_bytes: int = 8 <
     buckets = int(max(8, blocks))
     dealt = docs.withColumns({"train": F.coalesce(train, F.lit(False)), "block": F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(0))), F.lit(blocks)).cast("int")})
 
-    def ask_scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send_scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, limit=block_bytes):
-            yield from _ask(pa.Table.from_batches([batch]), buckets).combine_chunks().to_batches()
+            yield from _send(pa.Table.from_batches([batch]), buckets).combine_chunks().to_batches()
 
     # The sums over all texts need no blocks, so this pass leaves the texts where they are.
-    sums = dealt.mapInArrow(ask_scanned, _ASKED).groupBy("bucket").applyInArrow(_sum_up, "word long, tokens long, kinds long, n1 long, n2 long, n3 long, n4 long")
-    seen = sums.groupBy("word").agg(*(F.sum(c).alias(c) for c in ("tokens", "kinds", "n1", "n2", "n3", "n4")))
-    seen = space.write_and_read(seen, "words")
+    sums = dealt.mapInArrow(send_scanned, _SENT).groupBy("bucket").applyInArrow(_sum_up, ", ".join(f"{c} long" for c in ["word", *_SUMS]))
+    seen = space.write_and_read(sums.groupBy("word").agg(*(F.sum(c).alias(c) for c in _SUMS)), "words")
 
-    row = seen.agg(*(F.sum(c).alias(c) for c in ("tokens", "kinds", "n1", "n2", "n3", "n4")), *(F.count_if(F.col("kinds") == k).alias(f"k{k}") for k in (1, 2, 3, 4)), F.count_if(F.col("kinds") > 0).alias("distinct")).first()
-    total = {k: row[k] or 0 for k in row.asDict()}
+    pairs = seen.where("word = 0").first()
+    words = seen.where("word != 0")
+    row = words.agg(*(F.sum(c).alias(c) for c in ("tokens", "kinds")), *(F.count_if(F.col("kinds") == k).alias(f"k{k}") for k in (1, 2, 3, 4)), F.count_if(F.col("kinds") > 0).alias("distinct")).first()
+    total = {k: row[k] or 0 for k in row.asDict()} | {f"n{k}": pairs[k] if pairs else 0 for k in (1, 2, 3, 4)}
     off, low = _discounts(*(total[f"n{k}"] for k in (1, 2, 3, 4))), _discounts(*(total[f"k{k}"] for k in (1, 2, 3, 4)))
     total["free"] = float(low[1] * total["k1"] + low[2] * total["k2"] + low[3] * (total["distinct"] - total["k1"] - total["k2"]))
 
     bucket = F.expr(f"cast(pmod(pmod(word, {buckets}) + if(word < 0, {2**64 % buckets}, 0), {buckets}) as int)")  # of the unsigned hash
-    known = seen.where("word != 0").select(bucket.alias("bucket"), "word", "tokens", "kinds")
+    free = sum(F.col(c) * float(off[k]) for k, c in enumerate(_SUMS[3:], 1)) / F.greatest("followed", F.lit(1))
+    known = words.select(bucket.alias("bucket"), "word", "tokens", "kinds", "followed", free.alias("free"))
     asked = dealt.groupBy("block").applyInArrow(lambda t: _ask(t, buckets), _ASKED)
-    answers = asked.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(lambda a, s: _answer(a, s, off), _ANSWERED)
+    answers = asked.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(_answer, _ANSWERED)
     shape = docs.withColumns({k: F.lit(0.0) if k.endswith("score") else F.lit(0).cast("long") for k in new}).schema
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(lambda d, a: _score(d, a, buckets, off, low, total), shape)
 

@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,6 +111,12 @@ def test_word_pair_scores(spark):
     np.testing.assert_allclose(sorted(map(tuple, got.select("doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score").collect())), want, rtol=1e-5)
 
 
+def test_pairs_of_a_common_word_spread():
+    docs = pa.table({"text": [" ".join(f"the w{i}" for i in range(8000))], "train": [True], "block": [0]})
+    pairs = [len(x) for x in ngram_model._ask(docs, 8).column("counts").to_pylist()]
+    assert len(pairs) == 8 and max(pairs) < 1.2 * sum(pairs) / 8
+
+
 def test_pieces_equal_the_library(spark):
     import sentencepiece
 

@@ -67,3 +67,30 @@ def test_licenses(spark):
         "k/notes": ("MIT", "text", None), "k/z": (None, None, None),
     }
     assert license_scan.scan_licenses(df.where("false"), license_scan.notice_templates(spark)).select(F.count("*")).first()[0] == 0
+
+
+def test_standard_headers_and_license_files(spark):
+    gnu = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,"""
+    mit = """Copyright (c) 2020 A. Author
+
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice"""
+    files = [
+        ("a.py", gnu + "\nimport os"),
+        ("b.c", "/*\n" + gnu.replace("#", " *").replace("software:", "software;").replace("Foundation, either version 3", "Foundation; either version 2") + "\n */"),
+        ("c.js", "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n * file, You can obtain one at http://mozilla.org/MPL/2.0/. */"),
+        ("d/LICENSE", mit), ("d/x.py", "import os"),
+        ("e/COPYING", "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation, Inc."), ("e/x.py", "import os"),
+        ("f.txt", "The general public may copy the terms.\nThis program is free of charge."),
+    ]
+    got = license_scan.scan_licenses(spark.createDataFrame(files, "path string, text string"), license_scan.notice_templates(spark)).collect()
+    assert all(r.score is None or r.score <= 1 for r in got)
+    assert {r.path: r.license for r in got} == {
+        "a.py": "GPL-3.0", "b.c": "GPL-2.0", "c.js": "MPL-2.0", "d/LICENSE": "MIT", "d/x.py": "MIT", "e/COPYING": "GPL-3.0", "e/x.py": "GPL-3.0", "f.txt": None,
+    }

@@ -23,13 +23,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each component; rows without an id stay.
+    """Keep the document with the smallest id of each component, one without an id only if none has one.
 
-    Near copies share at least 80 % of their runs of five words.
+    Near copies share at least 80 % of their runs of five words. Rows are told apart by id and
+    text, so different texts under one id both stay, and rows without an id are compared too.
     """
-    found = join_similar(docs.select("doc_id", "text"), Workspace(spark, "pipeline-similar"), k=5, percent=80)
-    kept = found.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id").dropDuplicates(["doc_id"]).select(*docs.columns).unionByName(docs.where("doc_id is null"))
+    key = F.xxhash64("doc_id", F.col("doc_id").isNull(), "text")
+    found = join_similar(docs.select(key.alias("doc_id"), F.col("doc_id").alias("named"), "text"), Workspace(spark, "pipeline-similar"), k=5, percent=80)
+    first = F.min(F.struct(F.col("named").isNull(), "named", "doc_id")).alias("first")
+    kept = found.groupBy("component_id").agg(first).select(F.col("first.doc_id").alias("_key"))
+    return docs.withColumn("_key", key).join(kept, "_key").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,3 +8,11 @@ def test_near_copies_of_five_words(spark):
     # 22 changes leave 80.1 % of the runs of five words in common, 24 leave 78.5 %.
     docs = spark.createDataFrame([(1, text("a", 0)), (2, text("a", 22)), (3, text("b", 0)), (4, text("b", 24))], "doc_id long, text string")
     assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()) == [1, 3, 4]
+
+
+def test_near_copies_with_odd_ids(spark):
+    one, two = (" ".join(f"{letter}{i}" for i in range(30)) for letter in "ab")
+    rows = [(1, one), (1, two), (None, "c d e f g h"), (None, "c d e f g h"), (None, one), (4, two), (4, two)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [(1, one), (1, two), (None, "c d e f g h")]))

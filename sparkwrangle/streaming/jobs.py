@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from sparkwrangle.functions.text import norm_lower
-from sparkwrangle.operators.ordering import dedup_keep_first
-from sparkwrangle.operators.windows import trailing_frame
 from sparkwrangle.plans.feed import CLEAN_COLUMNS, clean_order_lines
 from sparkwrangle.plans.logs import parse_log_lines
 from sparkwrangle.sources.schemas import SCHEMAS
@@ -59,34 +58,20 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 # ---------------------------------------------------------------- first deliveries
 
-def stream_dedup(spark: SparkSession, landing: str, ws: Workspace, keys=("event_id",), order_by=("arrival_time", "event_id"), schema: str = SCHEMAS["user_actions"], max_files: int = 1, then: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
-    """Emit each event once, on its first delivery, across restarts.
+def stream_dedup(spark: SparkSession, landing: str, ws: Workspace, keys=("event_id",), order_by=("arrival_time", "event_id"), schema: str = SCHEMAS["user_actions"], max_files: int = 1) -> DataFrame:
+    """Emit each event once, on its first delivery, across restarts. Late events are kept.
 
-    ``then`` is called with each written batch and its id, before the batch is committed.
-
-    Per micro-batch: keep the earliest delivery of each key within the batch, drop
-    keys already emitted by earlier batches (a semi-join of the emitted keys with
-    this batch's keys, then an anti-join), and write the rest under the batch id.
-    Emitted keys are the state; reading only batches below the current id makes a
-    redone batch see exactly what it saw the first time.
+    The keyed state holds each event's earliest delivery and the batch that brought its first
+    one. A batch emits the events that are new with it, so it looks up its own keys only, however
+    many came before. The batch's timestamp tells batches apart; a redone batch has the same one.
     """
-    keys = list(keys)
-    out = ws.path_of("first_deliveries")
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        first = dedup_keep_first(df, keys, [F.col(c).asc() for c in order_by], removed=None)
-        try:
-            emitted = spark.read.parquet(out).filter(F.col(BATCH) < batch_id).select(*keys)
-            seen = emitted.join(first.select(*keys), keys, "left_semi")
-            first = first.join(seen, keys, "left_anti")
-        except Exception as e:
-            if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
-                raise
-        _write_batch(first, out, batch_id)
-        if then is not None:
-            then(spark.read.schema(schema).parquet(f"{out}/{BATCH}={batch_id}"), batch_id)
-
-    _run(spark, read_landing(spark, landing, schema, max_files).writeStream.foreachBatch(batch), ws.path_of("_checkpoint_dedup"))
+    keys, out = list(keys), ws.path_of("first_deliveries")
+    rows = read_landing(spark, landing, schema, max_files)
+    columns = rows.columns
+    earliest = F.min(F.struct(*order_by, *(c for c in columns if c not in order_by))).alias("_first")
+    seen = rows.withColumn("_came", F.current_timestamp()).groupBy(*(F.col(c).alias(f"_key_{c}") for c in keys)).agg(earliest, F.min("_came").alias("_came"))
+    new = seen.where(F.col("_came") == F.current_timestamp()).select(*(F.col("_first")[c].alias(c) for c in columns))
+    _run(spark, new.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: _write_batch(df, out, batch_id)), ws.path_of("_checkpoint_dedup"))
     return read_batches(spark, out, schema)
 
 
@@ -144,36 +129,51 @@ def stream_log_level_counts(spark: SparkSession, landing: str, ws: Workspace, ma
 
 # ---------------------------------------------------------------- rolling state per user
 
-ROLLING_OUT = "event_id string, user_id string, value double, mean3 double"
-ROLLING_STATE = "event_id string, user_id string, value double, arrival_time timestamp_ntz"
+class LastValues(StatefulProcessor):
+    """Per user, each new event with its value and up to ``n - 1`` before it, oldest first.
+
+    Only what the user needs is kept: the last values, and the ids seen, so that an event
+    delivered again counts once.
+    """
+
+    def __init__(self, n: int):
+        self.n = n
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getMapState("seen", "event_id string", "seen boolean")
+        self.last = handle.getListState("last", "value double")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        last, new, found = [value for (value,) in self.last.get()], set(), []
+        for row in sorted(rows, key=lambda r: (r.arrival_time, r.event_id)):
+            if row.event_id not in new and not self.seen.containsKey((row.event_id,)):
+                new.add(row.event_id)
+                self.seen.updateValue((row.event_id,), (True,))
+                if row.value is None:
+                    continue
+                last = [*last, row.value][-self.n :]
+                found.append(Row(event_id=row.event_id, user_id=row.user_id, value=row.value, last=last))
+        if found:
+            self.last.put([(value,) for value in last])
+        yield from found
+
+    def close(self) -> None:
+        pass
 
 
 def stream_rolling_mean(spark: SparkSession, landing: str, ws: Workspace, n: int = 3, max_files: int = 1) -> DataFrame:
     """Per user in arrival order, the mean of each event's value and up to n - 1 before it.
 
-    Each batch of first deliveries is taken whole, after the last n - 1 events of each user
-    that the batch before it saved, so the files that a batch is written to don't matter.
-    A redone batch starts from the same saved events.
+    Only an event's first delivery counts, and only if it has a value. A batch reads and writes the
+    state of its own users only. Deliveries of an event must agree on its user.
     """
-    out, state = ws.path_of("rolling"), ws.path_of("rolling_state")
-    columns = [c.split()[0] for c in ROLLING_STATE.split(", ")]
-    order = ["_new", "arrival_time", "event_id"]
-
-    def means(w):
-        return {"mean3": F.bround(F.sum("_v").over(w) / F.count("_v").over(w), 2).cast("double")}
-
-    def batch(first: DataFrame, batch_id: int) -> None:
-        events = first.filter(F.col("value").isNotNull()).select(*columns, F.lit(True).alias("_new"))
-        if batch_id:
-            saved = spark.read.schema(ROLLING_STATE).parquet(f"{state}/{BATCH}={batch_id - 1}")
-            events = saved.withColumn("_new", F.lit(False)).unionByName(events)
-        framed = trailing_frame(events.withColumn("_v", F.col("value").cast("decimal(30,6)")), "user_id", order, n, means)
-        _write_batch(framed.filter("_new").select("event_id", "user_id", "value", "mean3"), out, batch_id)
-        latest = Window.partitionBy("user_id").orderBy(*[F.col(c).desc() for c in order])
-        _write_batch(events.withColumn("_back", F.row_number().over(latest)).filter(F.col("_back") < n).select(*columns), state, batch_id)
-
-    stream_dedup(spark, landing, ws, max_files=max_files, then=batch)
-    return read_batches(spark, out, ROLLING_OUT)
+    out = ws.path_of("rolling")
+    events = read_landing(spark, landing, SCHEMAS["user_actions"], max_files).select("event_id", "user_id", "value", "arrival_time")
+    framed = events.groupBy("user_id").transformWithState(LastValues(n), "event_id string, user_id string, value double, last array<double>", "append", "none")
+    total = F.aggregate("last", F.lit(0).cast("decimal(30,6)"), lambda s, v: (s + v.cast("decimal(30,6)")).cast("decimal(30,6)"))
+    means = framed.select("event_id", "user_id", "value", F.bround(total / F.size("last"), 2).cast("double").alias("mean3"))
+    _run(spark, means.writeStream.outputMode("append").format("parquet").option("path", out), ws.path_of("_checkpoint_rolling"))
+    return spark.read.schema("event_id string, user_id string, value double, mean3 double").parquet(out)
 
 
 # ---------------------------------------------------------------- feed file ingest

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwrangle.functions.text import norm_lower
-from sparkwrangle.operators import aggregate, joins, nested, ordering, windows
+from sparkwrangle.operators import aggregate, joins, nested, ordering, summaries, windows
 from sparkwrangle.plans.common import codes, load, sql_norm
 from sparkwrangle.sources.local import table_from_local
+from sparkwrangle.sources.workspace import Workspace
 
 EVENT_ORDER = ["event_time", "event_id"]
 
@@ -217,3 +218,15 @@ WITH u AS (SELECT event_time AS t, 'a' AS side, event_id AS id, arrival_time AS
   UNION ALL SELECT loaded_at, 'b', txn_id, NULL::TIMESTAMP, status FROM payments WHERE customer_id = 'CUS999000000001')
 SELECT row_number() OVER (ORDER BY t, side, id, tb1 NULLS LAST, tb2 NULLS LAST) AS pos, side, id, t FROM u
 """
+
+
+def device_audience_overlap_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month and two devices: about how many users were on either and on both.
+
+    The job writes one sketch of users per device and day; months come from those.
+    """
+    space = Workspace(spark, "device-audiences")
+    rows = load(spark, base_dir, "user_actions").select(norm_lower("device").alias("device"), "user_id", F.to_date("event_time").alias("day"))
+    daily = space.write_and_read(summaries.daily_audiences(rows.where("device != ''"), ["device"], "day", "user_id"), "daily_users")
+    pairs = summaries.audience_overlaps(daily, F.trunc("day", "month"), "device")
+    return pairs.select(F.col("period").alias("month"), "device_a", "device_b", F.col("either").alias("users_either"), F.col("both").alias("users_both"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwrangle.functions import text as tx
-from sparkwrangle.operators import aggregate, ordering
+from sparkwrangle.functions.dates import parse_iso_timestamp
+from sparkwrangle.operators import aggregate, ordering, summaries, word_index
 from sparkwrangle.operators import text as text_ops
 from sparkwrangle.plans.common import codes, load
 from sparkwrangle.sources.workspace import Workspace
@@ -144,3 +145,44 @@ def log_message_mask_job(spark, base_dir):
     logs = load(spark, base_dir, "service_logs")
     digits = {str(d): "#" for d in range(10)}
     return logs.select("log_id", text_ops.substitute_text("line", translate=digits, expand_tabs=8).alias("masked"))
+
+
+WORD_SEARCHES = ("timeout lock", "upstream refused", "deadlock checkout", "unhandled failure ledger", "retrying")
+
+
+def log_word_index_job(spark: SparkSession, base_dir: str, searches=WORD_SEARCHES) -> DataFrame:
+    """Write an index of all words of the log lines and answer searches for several words from it."""
+    space = Workspace(spark, "log-word-index")
+    index = space.write_and_read(word_index.build_word_index(load(spark, base_dir, "service_logs"), "log_id", "line"), "index")
+    return word_index.search_word_index(index, searches).select("search", F.col("id").alias("log_id"))
+
+
+LOG_WORD_INDEX_SQL = f"""
+WITH s AS (SELECT unnest([{', '.join(f"'{s}'" for s in WORD_SEARCHES)}]) AS search),
+w AS (SELECT log_id, list_distinct([lower(x) FOR x IN regexp_extract_all(line, '[\\p{{L}}\\p{{Nd}}]+')]) AS words FROM service_logs)
+SELECT search, log_id FROM w, s WHERE list_has_all(words, string_split(search, ' '))
+"""
+
+
+def request_durations(logs: DataFrame) -> DataFrame:
+    """``(service, at, ms)`` of the lines that tell how long a request took."""
+    w = tx.words(tx.first_line("line"))
+    parts = logs.select(w.alias("_w")).where(F.size("_w") >= 8)
+    word = lambda k: F.get("_w", F.lit(k))
+    stamp = F.concat_ws(" ", word(0), word(1))
+    at = F.when(stamp.rlike(r"\A.{10} .{8}\z"), parse_iso_timestamp(stamp))
+    ms = F.regexp_extract(word(7), r"\A([0-9]{1,9})ms\z", 1)
+    told = (word(4) == "request") & (word(5) == "served") & (word(6) == "in") & (ms != "")
+    return parts.where(told).select(word(3).alias("service"), at.alias("at"), ms.try_cast("long").alias("ms")).where("at is not null")
+
+
+def service_latency_percentiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per service and month: requests, and the median, 95th and 99th percentile of their durations.
+
+    The job writes one sketch per service and day; months, like any other period, come from those.
+    """
+    space = Workspace(spark, "service-latency")
+    durations = request_durations(load(spark, base_dir, "service_logs")).withColumn("day", F.to_date("at"))
+    daily = space.write_and_read(summaries.daily_quantile_sketches(durations, ["service"], "day", "ms"), "daily_durations")
+    month = F.trunc("day", "month").alias("month")
+    return summaries.quantiles_of_sketches(daily, ["service", month], {"p50": 0.5, "p95": 0.95, "p99": 0.99}, count="requests")

@@ -95,9 +95,16 @@ def trigram_commonness(shares: np.ndarray, names: np.ndarray) -> tuple[np.ndarra
     return commonness, min(float(np.median(reached[names == x])) for x in languages) / 2
 
 
+def some_rows(rows: DataFrame, by: list[str], about: int) -> DataFrame:
+    """About so many of the rows, all if there are fewer, chosen by a hash, so that no task gets to see them all."""
+    share = about / max(rows.count(), 1)
+    return rows.where(F.pmod(F.xxhash64(F.lit("some"), *by), F.lit(1 << 40)) < int(share * (1 << 40))) if share < 1 else rows
+
+
 def fit_languages(labelled: DataFrame, sample: int = 4000, steps: int = 300) -> LanguageModel:
     """Fit on at most ``sample`` rows of ``(doc_id, text, lang)``, chosen by a hash so that any run takes the same."""
-    rows = labelled.where(F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull()).orderBy(F.xxhash64("doc_id", "text")).limit(sample)
+    rows = some_rows(labelled.where("lang is not null"), ["doc_id", "text"], 2 * sample).where(F.col("text").rlike(r"\p{L}"))
+    rows = rows.orderBy(F.xxhash64("doc_id", "text")).limit(sample)
     schema = "lang string, shares array<float>"
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,15 +136,16 @@ def fit_languages(labelled: DataFrame, sample: int = 4000, steps: int = 300) ->
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text", margin: float = 0.2) -> DataFrame:
-    """``docs`` with ``lang_pred``, ``score`` (0 to 1) and ``ambiguous``; such columns of ``docs`` are replaced.
+    """``docs`` with ``lang_pred``, ``score`` (0 to 1), ``ambiguous`` and ``foreign``; such columns of ``docs`` are replaced.
 
-    Whole texts count. A null text, one without any letter and one that fits no learned
-    language (see ``trigram_commonness``) give ``und`` with score 0. ``ambiguous`` marks texts whose two best
-    languages lie less than ``margin`` apart, or that have none.
+    Whole texts count. A null text and one without any letter give ``und`` with score 0, as do all
+    if no language was learned. ``ambiguous`` marks texts whose two best languages lie less than
+    ``margin`` apart, or that have none; ``foreign`` those that fit no learned language (see
+    ``trigram_commonness``), though the nearest one is named.
     """
-    new = ["lang_pred", "score", "ambiguous"]
+    new = ["lang_pred", "score", "ambiguous", "foreign"]
     kept = [c for c in docs.columns if c not in new]
-    shape = docs.select(*kept).withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0), "ambiguous": F.lit(True)}).schema
+    shape = docs.select(*kept).withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0), "ambiguous": F.lit(True), "foreign": F.lit(True)}).schema
     flagged = docs.select(*kept, F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("_letters"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,15 +153,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
             usable = batch.column("_letters").to_numpy(zero_copy_only=False) & bool(model.languages)
             if model.languages:
                 shares = trigram_shares(batch.column(text))
-                usable &= model.fits(shares, pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False))
+                fits = model.fits(shares, pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False))
                 best, odds = model.decode(shares)
                 top = np.sort(odds, 1)
                 gap = top[:, -1] - (top[:, -2] if top.shape[1] > 1 else 0)
                 score, names = top[:, -1], np.array(model.languages, object)[best]
             else:
-                score, gap, names = np.zeros(len(usable)), np.zeros(len(usable)), np.full(len(usable), UNKNOWN, object)
+                fits, score, gap, names = usable, np.zeros(len(usable)), np.zeros(len(usable)), np.full(len(usable), UNKNOWN, object)
             names = np.where(usable, names, UNKNOWN)
-            made = [pa.array(names, pa.string()), pa.array(np.where(usable, score, 0.0).astype(float)), pa.array(~usable | (gap < margin))]
+            made = [pa.array(names, pa.string()), pa.array(np.where(usable, score, 0.0).astype(float)), pa.array(~usable | (gap < margin)), pa.array(~usable | ~fits)]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *made], [*kept, *new])
 
     return flagged.mapInArrow(run, shape)
@@ -170,4 +178,4 @@ def document_languages_job(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = F.coalesce(share_of("doc_id", 4) == 2, F.lit(False))
     model = fit_languages(docs.where(~held_out).select("doc_id", "text", "lang"))
     found = identify_languages(docs.select("doc_id", "text"), model)
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous", "foreign")

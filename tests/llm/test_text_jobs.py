@@ -59,19 +59,20 @@ def test_repeated_passages_go(spark, vocabulary):
     assert got.where("false").count() == 0
 
 
-@pytest.mark.parametrize("large", [4000, 40])
-def test_similar_documents(spark, monkeypatch, large):
+@pytest.mark.parametrize("large,k,percent", [(4000, 4, 85), (6, 4, 85), (6, 5, 80)])
+def test_similar_documents(spark, monkeypatch, large, k, percent):
     monkeypatch.setattr(jaccard_join, "_LARGE", large)
+    monkeypatch.setattr(jaccard_join, "_LARGE_PART", large)
     rows = made_up_rows(2, [f"w{i}" for i in range(300)])
     sets = []
     for _, text in rows:
         w = [x.lower() for x in split(text)]
-        sets.append({tuple(w[j : j + 4]) for j in range(len(w) - 3)} or ({tuple(w)} if w else set()))
-    near = [{j for j, t in enumerate(sets) if i != j and s and 100 * len(s & t) >= 85 * len(s | t)} for i, s in enumerate(sets)]
+        sets.append({tuple(w[j : j + k]) for j in range(len(w) - k + 1)} or ({tuple(w)} if w else set()))
+    near = [{j for j, t in enumerate(sets) if i != j and s and 100 * len(s & t) >= percent * len(s | t)} for i, s in enumerate(sets)]
     component = list(range(len(rows)))
     while (smaller := [min([component[i], *(component[j] for j in near[i])]) for i in range(len(rows))]) != component:
         component = smaller
-    got = jaccard_join.join_similar(frame(spark, rows), Workspace(spark, "test"))
+    got = jaccard_join.join_similar(frame(spark, rows), Workspace(spark, "test"), k, percent)
     want = [(i, len(s), component[i], len(near[i])) for i, s in enumerate(sets)]
     assert sorted(map(tuple, got.select("doc_id", "n_shingles", "component_id", "n_links").collect())) == want
 
@@ -166,7 +167,8 @@ def test_texts_of_no_learned_language(spark, sf_dir):
     strange += ["for (int i = 0; i < n; i++) { sum += xs[i] * ys[i]; } printf(\"%d\\n\", sum);", "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw."]
     rows = [(x, "known") for x in sum(by.values(), mixed)] + [(x, "strange") for x in strange]
     got = language_id.identify_languages(spark.createDataFrame(rows, "text string, kind string"), model)
-    assert {(r.kind, r.lang_pred == "und") for r in got.collect()} == {("known", False), ("strange", True)}
+    assert {(r.kind, r.foreign) for r in got.collect()} == {("known", False), ("strange", True)}
+    assert got.where("lang_pred = 'und'").count() == 0
 
 
 def test_languages_odd_rows(spark):

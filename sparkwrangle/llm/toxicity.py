@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwrangle.llm.language_id import share_of
+from sparkwrangle.llm.language_id import share_of, some_rows
 from sparkwrangle.llm.words import Words, as_bytes, slices
 from sparkwrangle.sources.tables import table_path
 
@@ -203,12 +203,17 @@ def train(texts: list[bytes], toxic: np.ndarray, rounds: int = 2, steps: int = 1
     return model
 
 
-def fit_toxicity(labelled: DataFrame, sample: int = 3000) -> ToxicityModel:
-    """Fit on ``(doc_id, text, toxic)``: at most ``sample`` texts, half of each class, chosen by a hash."""
-    rows = labelled.where("text is not null and toxic in (0, 1)")
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 3000) -> ToxicityModel:
+    """Fit on texts of ``(doc_id, text)`` with a label in ``(doc_id, toxic)``: at most ``sample``, half of each class.
+
+    Ids are chosen by a hash from the labels alone; only the texts of those are fetched.
+    """
     texts, toxic = [], []
     for label in (0, 1):
-        found = rows.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id", "text")).limit(sample // 2).select("text").toArrow()
+        chosen = some_rows(labels.where(F.col("toxic") == label).select("doc_id"), ["doc_id"], sample)
+        chosen = chosen.distinct().orderBy(F.xxhash64("doc_id")).limit(sample // 2)
+        rows = docs.where("text is not null").join(F.broadcast(chosen), "doc_id")  # at most half the sample's ids
+        found = rows.orderBy(F.xxhash64("doc_id", "text")).limit(sample // 2).select("text").toArrow()
         texts += as_bytes(found.column("text"))
         toxic += [label] * found.num_rows
     return train(texts, np.array(toxic, float)) if texts else train([b""], np.zeros(1))
@@ -236,5 +241,5 @@ def toxic_documents_job(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = spark.read.parquet(table_path(base_dir, "documents")).select("doc_id", "text")
     held_out = F.coalesce(share_of("doc_id", 3) == 1, F.lit(False))
     labels = spark.read.parquet(table_path(base_dir, "labels")).select("doc_id", "toxic")
-    model = fit_toxicity(docs.where(~held_out).join(labels, "doc_id"))
+    model = fit_toxicity(docs, labels.where(~held_out))
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")

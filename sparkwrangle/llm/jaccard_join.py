@@ -2,9 +2,12 @@
 
 Equal sets are compared once, by one representative. The range of hashes is cut into more
 parts than two similar sets of that size can have differences, so at least one part holds
-the same shingles in both. Sets that agree in a part, if only by way of others, form a
-group, and groups are dealt into tasks of bounded size; a large group is cut into blocks
-and each pair of blocks becomes a task.
+the same shingles in both. Documents that merely share a passage also agree in a part now and
+then, so each set has a sketch: one bit for each of 1024 classes of shingles, which tells
+whether their number is odd. Every difference of two sets changes one bit, so sets whose
+sketches differ in more bits than similar ones can have differences are not linked. Sets that
+agree in a part and pass, if only by way of others, form a group, and groups are dealt into
+tasks of bounded size; a large group is cut into blocks and each pair of blocks becomes a task.
 
 A task compares its sets by two kinds of skipping. Its index lists are in the order of set
 sizes, so the block of sets whose size fits is cut out by position and the rest is
@@ -18,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +32,11 @@ from sparkwrangle.sources.workspace import Workspace
 
 _U64 = np.uint64
 _TASK_SETS = 1000  # of small groups, about
-_LARGE = 4000  # sets in a group that is cut into blocks of half that size
+_LARGE = 2500  # sets in a group that is cut into blocks of half that size
+_AT_ONCE = 4 << 20  # bytes of text of small groups compared at once, about
+_LARGE_PART = 20_000  # sets that agree in one part, cut likewise; only their sketches are compared
+_TASK_ROWS = 100_000  # sketches in one task, about
+_BITS = 1024
 
 
 def shingle_sets(texts: list[bytes], k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -97,17 +105,28 @@ def part_keys(tokens: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.n
     return np.concatenate(keys), np.concatenate(sets)
 
 
+def odd_sketches(tokens: np.ndarray, first: np.ndarray) -> list[bytes]:
+    """For each set, which of the classes of shingles have an odd number of members in it."""
+    bit, out = (mixed(tokens ^ _U64(0x5DEECE66D)) % _U64(_BITS)).astype(np.int64), []
+    for a in range(0, len(first) - 1, 4096):
+        some = first[a : a + 4097]
+        owner = np.repeat(np.arange(len(some) - 1), np.diff(some))
+        odd = np.bincount(owner * _BITS + bit[some[0] : some[-1]], minlength=(len(some) - 1) * _BITS) & 1
+        out += [row.tobytes() for row in np.packbits(odd.astype(bool).reshape(-1, _BITS), axis=1)]
+    return out
+
+
 def _described(docs: DataFrame, k: int) -> DataFrame:
-    """Per document its set's size and a signature of the set."""
+    """Per document its set's size, a signature of the set and its sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, limit=8 << 20):
             tokens, first = shingle_sets(as_bytes(batch.column("text")), k)
             sums = [np.concatenate([[_U64(0)], np.cumsum(mixed(tokens ^ _U64(salt)), dtype=_U64)]) for salt in (0x1234567, 0x89ABCDE)]
             marks = [pa.array((s[first[1:]] - s[first[:-1]]).view(np.int64)) for s in sums]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(np.diff(first)), *marks], ["doc_id", "text_key", "n", "mark_a", "mark_b"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(np.diff(first)), *marks, pa.array(odd_sketches(tokens, first), pa.binary())], ["doc_id", "text_key", "n", "mark_a", "mark_b", "odd"])
 
-    return docs.mapInArrow(run, "doc_id long, text_key long, n long, mark_a long, mark_b long")
+    return docs.mapInArrow(run, "doc_id long, text_key long, n long, mark_a long, mark_b long, odd binary")
 
 
 def _indexed(docs: DataFrame, k: int, percent: int) -> DataFrame:
@@ -121,6 +140,31 @@ def _indexed(docs: DataFrame, k: int, percent: int) -> DataFrame:
     return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(run, "key long, doc_id long")
 
 
+def _meet(rows: pa.Table, percent: int) -> pa.Table:
+    """``(a, b)``: edges that connect the sets of each key whose sketches are close enough, as far as they are connected."""
+    rows = rows.take(np.argsort(rows.column("key").to_numpy(), kind="stable"))
+    key, ids, sizes = (rows.column(c).to_numpy() for c in ("key", "doc_id", "n"))
+    odd = np.frombuffer(b"".join(rows.column("odd").to_pylist()), _U64).reshape(len(ids), -1)
+    near = lambda x, y: np.bitwise_count(odd[x] ^ odd[y]).sum(-1, dtype=np.int64) * (100 + percent) <= (100 - percent) * (sizes[x] + sizes[y])
+    cuts = np.append(np.flatnonzero(np.diff(key, prepend=key[:1] - 1)), len(key))
+    begin, count = cuts[:-1], np.diff(cuts)
+    two = begin[count == 2]
+    two = two[near(two, two + 1)]
+    found = [(ids[two], ids[two + 1])]
+    for start, size in zip(begin[count > 2], count[count > 2]):
+        waiting = np.arange(start, start + size)
+        while len(waiting) > 1:  # whatever is near goes to the first one's side, and then what is near to that
+            lead, side, waiting = waiting[0], [waiting[0]], waiting[1:]
+            while side and len(waiting):
+                hit = near(waiting, side.pop())
+                if hit.any():
+                    side += waiting[hit].tolist()
+                    found.append((ids[waiting[hit]], np.full(hit.sum(), ids[lead])))
+                    waiting = waiting[~hit]
+    a, b = (np.concatenate(x) for x in zip(*found))
+    return pa.table({"a": a, "b": b})
+
+
 def _spread(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """All positions from each start up to its end."""
     sizes = np.maximum(ends - starts, 0)
@@ -185,7 +229,17 @@ def link_sets(tokens: np.ndarray, first: np.ndarray, part: np.ndarray, copies: n
     return root, links
 
 
-def _compare(group: pa.Table, k: int, percent: int) -> pa.Table:
+def _compare(task: pa.Table, k: int, percent: int) -> pa.Table:
+    """The links of a task's sets. Only sets of one group can link, so a few groups at a time are held as shingles."""
+    task = task.take(np.argsort(task.column("component").to_numpy(), kind="stable"))
+    group = task.column("component").to_numpy()
+    piece = np.cumsum(pc.fill_null(pc.binary_length(task.column("text")), 0).to_numpy(), dtype=np.int64) // _AT_ONCE
+    begins = np.flatnonzero(np.diff(group, prepend=group[:1] - 1))
+    cuts = [*begins[np.diff(piece[begins], prepend=-1) > 0], len(group)]
+    return pa.concat_tables([_compare_groups(task.slice(a, b - a), k, percent) for a, b in zip(cuts, cuts[1:])])
+
+
+def _compare_groups(group: pa.Table, k: int, percent: int) -> pa.Table:
     rows = np.stack([group.column("doc_id").to_numpy(), group.column("text_key").to_numpy()])
     group = group.take(np.unique(rows, axis=1, return_index=True)[1])  # a repeated row stands for itself once
     tokens, first = shingle_sets(as_bytes(group.column("text")), k)
@@ -213,13 +267,20 @@ def join_similar(docs: DataFrame, space: Workspace, k: int = 4, percent: int = 8
     sets = space.write_and_read(_described(texts, k), "sets")
     named = sets.where("doc_id is not null and n > 0")
     mark = ["mark_a", "mark_b", "n"]
-    groups = named.groupBy(*mark).agg(F.min(F.struct("doc_id", "text_key")).alias("r"), F.count("*").alias("copies"))
-    groups = space.write_and_read(groups.select(*mark, F.col("r.doc_id").alias("node"), F.col("r.text_key").alias("node_key"), "copies"), "groups")
-
-    least = F.min("doc_id").over(Window.partitionBy("key"))
-    meetings = _indexed(texts, k, percent).withColumn("b", least).where("doc_id > b").select(F.col("doc_id").alias("a"), "b")
-    met = connected_components(meetings.distinct(), space, "met")
-    met = met.join(groups.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
+    groups = named.groupBy(*mark).agg(F.min(F.struct("doc_id", "text_key")).alias("r"), F.count("*").alias("copies"), F.any_value("odd").alias("odd"))
+    groups = space.write_and_read(groups.select(*mark, F.col("r.doc_id").alias("node"), F.col("r.text_key").alias("node_key"), "copies", "odd"), "groups")
+
+    # Of the sets that agree in a part, those with close sketches; a set is sent once for each part that it shares.
+    shared = _indexed(texts, k, percent).withColumn("m", F.count("*").over(Window.partitionBy("key"))).where("m > 1")
+    shared = space.write_and_read(shared.join(groups.select(F.col("node").alias("doc_id"), "n", "odd"), "doc_id"), "agreeing")
+    common = F.col("m") > _LARGE_PART
+    cuts = F.ceil(F.col("m") / (_LARGE_PART // 2)).cast("int")
+    dealt = F.pmod(F.xxhash64("key"), F.lit(1 + shared.count() // _TASK_ROWS)).cast("string")
+    shared = shared.withColumn("part", F.when(common, F.pmod(F.xxhash64("doc_id"), cuts)).otherwise(0).cast("int"))
+    shared = shared.withColumn("other", F.explode(F.when(common, F.sequence(F.lit(0), cuts - 1)).otherwise(F.array(F.lit(0)))))
+    task = F.when(common, F.concat_ws("/", "key", F.least("part", "other"), F.greatest("part", "other"))).otherwise(dealt)
+    close = shared.select(task.alias("task"), "key", "doc_id", "n", "odd").groupBy("task").applyInArrow(lambda t: _meet(t.drop_columns("task"), percent), "a long, b long")
+    met = connected_components(close.distinct(), space, "met")
 
     # Repeated ids with different texts make no edge, but each of their sets must be compared.
     size = met.groupBy("component").agg(F.count("*").alias("size"))
@@ -230,6 +291,7 @@ def join_similar(docs: DataFrame, space: Workspace, k: int = 4, percent: int = 8
     other = F.when(F.col("size") > _LARGE, F.sequence(F.lit(0), (blocks - 1).cast("int"))).otherwise(F.array(F.lit(0)))
     placed = placed.withColumn("other", F.explode(other)).select(
         F.col("id").alias("doc_id"),
+        "component",
         "part",
         F.when(F.col("size") > _LARGE, F.concat_ws("-", "component", F.least("part", "other"), F.greatest("part", "other"))).otherwise(bucket.cast("string")).alias("task"),
     )

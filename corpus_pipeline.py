@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sparkwrangle.llm.decontaminate import find_leaks
 from sparkwrangle.llm.jaccard_join import join_similar
-from sparkwrangle.llm.language_id import UNKNOWN, fit_languages, identify_languages
+from sparkwrangle.llm.language_id import fit_languages, identify_languages
 from sparkwrangle.llm.piece_tokenizer import Vocabulary, default_model_file, encode_texts
 from sparkwrangle.llm.substring_dedup import remove_repeated_passages
 from sparkwrangle.sources.tables import table_path
@@ -18,8 +18,12 @@ from sparkwrangle.sources.workspace import Workspace
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that fit none of the labelled languages. Texts that mix two of them are ambiguous but stay."""
-    return identify_languages(docs, fit_languages(docs)).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    """Drop texts that fit none of the labelled languages. Texts that mix two of them are ambiguous but stay.
+
+    Where no document has a language label, nothing can be told and all stay.
+    """
+    model = fit_languages(docs)
+    return identify_languages(docs, model).where("not foreign").select(*docs.columns) if model.languages else docs
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from sparkwrangle.functions.text import norm_lower
 from sparkwrangle.operators.text import parse_json_payloads
 from sparkwrangle.operators.windows import exact_medians
 from sparkwrangle.plans.common import load, sql_norm
-from sparkwrangle.sources.files import scan_json, write_json
+from sparkwrangle.sources.files import load_csv_apart, scan_json, write_json
 from sparkwrangle.sources.schemas import SCHEMAS
 from sparkwrangle.sources.workspace import Workspace
 
@@ -96,3 +96,14 @@ def credit_check_responses(responses: DataFrame) -> DataFrame:
     that is no such array gives no rows.
     """
     return parse_json_payloads(responses, "response", CHECK_FIELDS, position="position").drop("response")
+
+
+PARTNER_APPLICATION = "application_id string, application_date date, applicant_name string, channel string, state string"
+
+
+def load_partner_applications(spark: SparkSession, path: str, space: Workspace) -> DataFrame:
+    """A partner's applications, from files with semicolons and dates like 31/12/2025.
+
+    Damaged records are written to ``rejected`` in ``space``, with their text and a reason.
+    """
+    return load_csv_apart(spark, path, PARTNER_APPLICATION, space, sep=";", dateFormat="dd/MM/yyyy")[0]

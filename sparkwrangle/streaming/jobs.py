@@ -127,6 +127,37 @@ def stream_log_level_counts(spark: SparkSession, landing: str, ws: Workspace, ma
     return read_batches(spark, out, "service string, level string, n bigint")
 
 
+# ---------------------------------------------------------------- heavy hitters
+
+def stream_heavy_hitters(spark: SparkSession, landing: str, ws: Workspace, key: str = "user_id", share: float = 0.01, counters: int = 1000, schema: str = SCHEMAS["user_actions"], max_files: int = 1) -> DataFrame:
+    """``(key, count_low, count_high, total)``: every value with more than ``share`` of all rows, and bounds on its count.
+
+    Between batches only ``counters`` counts are kept. Where there are more, the next largest is taken off
+    all of them, so a count is too low by at most ``total / counters``, and only values near the share or
+    above it are reported. A redone batch starts from the counts of the batch before it.
+    """
+    out = ws.path_of("heavy")
+    shape = f"{key} string, n bigint, off bigint, total bigint"
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        new = df.groupBy(F.col(key).cast("string").alias(key)).agg(F.count("*").alias("n"))
+        before = spark.read.schema(shape).parquet(f"{out}/{BATCH}={batch_id - 1}") if batch_id else spark.createDataFrame([], shape)
+        off, total = before.where("total is not null").select("off", "total").first() or (0, 0)
+        counts = before.where("total is null").select(key, "n").unionByName(new).groupBy(key).agg(F.sum("n").alias("n")).persist()
+        total += new.agg(F.sum("n")).first()[0] or 0
+        largest = counts.orderBy(F.desc("n"), key).limit(counters + 1)
+        lowest = largest.agg(F.count("*"), F.min("n")).first()
+        less = lowest[1] if lowest[0] > counters else 0
+        kept = largest.select(key, (F.col("n") - less).alias("n")).where("n > 0")
+        sums = spark.createDataFrame([(None, None, off + less, total)], shape)
+        _write_batch(sums.unionByName(kept, allowMissingColumns=True), out, batch_id)
+        ws.write(kept.select(key, F.col("n").alias("count_low"), (F.col("n") + off + less).alias("count_high"), F.lit(total).cast("bigint").alias("total")).where(F.col("count_high") > share * total), "heavy_now")
+        counts.unpersist()
+
+    _run(spark, read_landing(spark, landing, schema, max_files).writeStream.foreachBatch(batch), ws.path_of("_checkpoint_heavy"))
+    return read_batches(spark, ws.path_of("heavy_now"), f"{key} string, count_low bigint, count_high bigint, total bigint")
+
+
 # ---------------------------------------------------------------- rolling state per user
 
 class LastValues(StatefulProcessor):

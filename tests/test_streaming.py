@@ -54,3 +54,16 @@ def test_streams_go_on_in_a_new_process(spark, tmp_path):
     assert sorted(map(tuple, jobs.stream_dedup(spark, landing, space).collect()), key=key) == sorted(first.values(), key=key)
     assert {r.event_id: r.mean3 for r in jobs.stream_rolling_mean(spark, landing, space).collect()} == means
     assert 0 < early[0] < len(first) and 0 < early[1] < len(means)
+
+
+def test_heavy_hitters_in_little_memory(spark, tmp_path):
+    rng, at = random.Random(2), dt.datetime(2025, 1, 1)
+    users = [rng.choice(["a", "b", "c"]) if rng.random() < 0.3 else f"u{rng.randint(0, 2000)}" for _ in range(3000)]
+    rows = [(str(i), u, "view", at, at, None, None) for i, u in enumerate(users)]
+    land(spark, [rows[:1000], rows[1000:1900]], str(tmp_path / "in"))
+    space = Workspace(spark, "heavy")
+    assert {r.total for r in jobs.stream_heavy_hitters(spark, str(tmp_path / "in"), space, share=0.05, counters=60).collect()} == {1900}
+    land(spark, [rows[1900:]], str(tmp_path / "in"))
+    got = {r.user_id: r for r in jobs.stream_heavy_hitters(spark, str(tmp_path / "in"), space, share=0.05, counters=60).collect()}
+    assert set(got) == {"a", "b", "c"}
+    assert all(r.count_low <= users.count(u) <= r.count_high <= r.count_low + 3000 / 60 and r.total == 3000 for u, r in got.items())

@@ -58,10 +58,16 @@ def intersect_keys(*sides: Side, keys) -> DataFrame:
     return m.filter(F.col("mask") == (1 << len(sides)) - 1).drop("mask")
 
 
-def except_keys(a: Side, b: Side, keys) -> DataFrame:
-    """Keys of ``a`` absent from ``b`` (NULL keys compare equal, unlike ``left_anti``)."""
+def except_keys(a: Side, b: Side, keys, strict: bool = False) -> DataFrame:
+    """Keys of ``a`` absent from ``b`` (NULL keys compare equal, unlike ``left_anti``).
+
+    With ``strict`` a key of ``b`` that ``a`` lacks raises, like ``set.remove``.
+    """
     m = membership_mask([a, b], keys)
-    return m.filter(F.col("mask") == 1).drop("mask")
+    left = F.col("mask") == 1
+    if strict:
+        left = F.when(F.col("mask") == 2, F.raise_error(F.lit("key to remove is absent")).cast("boolean")).otherwise(left)
+    return m.filter(left).drop("mask")
 
 
 def symmetric_difference(a: Side, b: Side, keys, labels=("a", "b"), side: str = "side") -> DataFrame:

@@ -36,16 +36,16 @@ def trim_columns(df: DataFrame, cols: Sequence[str], chars: str | None = None, s
 
 def normalize_ids(c, prefix: str = "", suffix: str = "", width: int | None = None, strip_zeros: bool = True) -> Column:
     """Remove one exact prefix and suffix, strip leading zeros keeping one digit, and
-    left-pad with zeros to ``width`` without truncating."""
+    left-pad with zeros to ``width`` without truncating. A leading sign stays in front."""
     x = _c(c)
     if prefix:
         x = F.regexp_replace(x, r"\A" + tx.quote_regex(prefix), "")
     if suffix:
         x = F.regexp_replace(x, tx.quote_regex(suffix) + r"\z", "")
     if strip_zeros:
-        x = F.regexp_replace(x, r"(?s)\A0+(?=.)", "")
+        x = F.regexp_replace(x, r"(?s)\A([+-]?)0+(?=.)", "$1")
     if width is not None:
-        x = tx.pad_left(x, width, "0")
+        x = tx.zfill(x, width)
     return x
 
 
@@ -105,13 +105,10 @@ def rows_to_records(df: DataFrame, col: str, schema: Sequence[tuple[str, str]],
     """Name the fields of headerless rows held as arrays: field i becomes column ``name`` cast
     leniently to its type. ``strict`` raises on a wrong arity (like ``_make``)."""
     arr = F.col(col)
-    cols = [F.get(arr, i).try_cast(t).alias(n) for i, (n, t) in enumerate(schema)]
-    out = df.select("*", *cols)
     if strict:
-        out = out.withColumn(
-            "_arity", F.when(F.size(arr) == len(schema), F.lit(True)).otherwise(F.raise_error(F.lit("wrong number of fields")))
-        ).drop("_arity")
-    return out
+        arr = F.when(F.size(arr) == len(schema), arr).otherwise(F.raise_error(F.lit("wrong number of fields")))
+    cols = [F.get(arr, i).try_cast(t).alias(n) for i, (n, t) in enumerate(schema)]
+    return df.select("*", *cols)
 
 
 def parse_space_fields(c, n: int = 4, names: Sequence[str] = ("log_date", "log_time", "level", "message")) -> dict[str, Column]:

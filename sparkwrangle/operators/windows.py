@@ -154,23 +154,43 @@ def longest_run(df: DataFrame, value: str, by, name: str = "longest", count: str
     return runs.groupBy(*by).agg(F.max("_len").cast("int").alias(name), F.sum("_len").cast("int").alias(count))
 
 
-def product_of_others(df: DataFrame, value: str, order_by, by, name: str = "others") -> DataFrame:
-    """``product_except_self``: per row the product of the other rows' values in its group,
-    as a prefix product times a suffix product (no division, so zeros are safe)."""
+Fold = tuple[Column, Callable[[Column], Column], Callable[[Column, Column], Column]]
+
+
+def prefix_scan(df: DataFrame, folds: dict[str, Fold], order_by, by, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Add, for each fold, what all rows before and after a row in its group come to.
+
+    A fold is a value, an aggregate such as ``F.product`` or ``F.max`` and the operation that joins
+    two of its results, which must be associative. ``name_before`` and ``name_after`` skip nulls like
+    the aggregate and are null where there is nothing. A large group is folded block by block; one
+    row per block then carries the result of the blocks on either side.
+    """
     by = _list(by)
-    order = _cols(order_by)
-    w = Window.partitionBy(*by).orderBy(*order)
-    before = F.product(value).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    after = F.product(value).over(w.rowsBetween(1, Window.unboundedFollowing))
-    self_null = F.col(value).isNull().cast("int")
-    # product() skips NULLs, so any NULL among the other rows makes the result NULL explicitly.
-    others_null = (F.sum(F.col(value).isNull().cast("int")).over(Window.partitionBy(*by)) - self_null) > 0
-    return df.withColumn(
-        name,
-        F.when(others_null, F.lit(None).cast("double")).otherwise(
-            F.coalesce(before, F.lit(1.0)) * F.coalesce(after, F.lit(1.0))
-        ),
-    )
+    pos = number_rows(df.withColumns({f"_v_{k}": value for k, (value, _, _) in folds.items()}), [*_cols(by), *_cols(order_by)], start=0, name="_pos")
+    pos = pos.withColumn("_blk", F.floor(F.col("_pos") / F.lit(block_rows)).cast("bigint"))
+    sides = {"before": (Window.unboundedPreceding, -1), "after": (1, Window.unboundedFollowing)}
+    near, far = Window.partitionBy("_blk", *by).orderBy("_pos"), Window.partitionBy(*by).orderBy("_blk")
+    blocks = pos.groupBy("_blk", *by).agg(*(fold(F.col(f"_v_{k}")).alias(f"_t_{k}") for k, (_, fold, _) in folds.items()))
+    blocks = blocks.withColumns({f"_far_{k}_{side}": fold(F.col(f"_t_{k}")).over(far.rowsBetween(*frame)) for k, (_, fold, _) in folds.items() for side, frame in sides.items()})
+    local = pos.withColumns({f"_near_{k}_{side}": fold(F.col(f"_v_{k}")).over(near.rowsBetween(*frame)) for k, (_, fold, _) in folds.items() for side, frame in sides.items()})
+    out, made = null_safe_join(local, blocks, ["_blk", *by]), {}
+    for k, (_, _, join) in folds.items():
+        for side in sides:
+            far_part, near_part = F.col(f"_far_{k}_{side}"), F.col(f"_near_{k}_{side}")
+            both = join(far_part, near_part) if side == "before" else join(near_part, far_part)
+            made[f"{k}_{side}"] = F.coalesce(both, far_part, near_part)
+    return out.select(*df.columns, *(value.alias(name) for name, value in made.items()))
+
+
+def product_of_others(df: DataFrame, value: str, order_by, by, name: str = "others", block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """``product_except_self``: per row the product of the other rows' values in its group, as a
+    product of what comes before and after (no division, so zeros are safe). A null among them gives null."""
+    folds = {"_product": (F.col(value), F.product, lambda a, b: a * b), "_nulls": (F.col(value).isNull().cast("int"), F.sum, lambda a, b: a + b)}
+    out = prefix_scan(df, folds, order_by, by, block_rows)
+    one, none = F.lit(1.0), F.lit(0)
+    product = F.coalesce("_product_before", one) * F.coalesce("_product_after", one)
+    nulls = F.coalesce("_nulls_before", none) + F.coalesce("_nulls_after", none)
+    return out.withColumn(name, F.when(nulls == 0, product)).select(*[c for c in df.columns if c != name], name)
 
 
 def rotate_rows(df: DataFrame, k: int, order_by, by, name: str = "new_pos") -> DataFrame:

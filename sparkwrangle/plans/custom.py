@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwrangle.operators.custom import Accumulator, apply_record_function, fold_groups, ship_by_value
-from sparkwrangle.plans.common import cents, current_payments, load
+from sparkwrangle.plans.common import cents, current_payments, load, status_norm
 
 ship_by_value(__name__)
 
@@ -74,6 +74,6 @@ def custom_customer_fold_job(spark, base_dir, acc: Accumulator = COMPLETED_STREA
     cur = current_payments(load(spark, base_dir, "payments"), ["customer_id", "amount"])
     rows = cur.select(
         "customer_id", "loaded_at", "txn_id",
-        (F.lower(F.trim("status")) == "completed").alias("done"), F.coalesce(cents(), F.lit(0)).alias("cents"),
+        (status_norm() == "completed").alias("done"), F.coalesce(cents(), F.lit(0)).alias("cents"),
     ).withColumn("done", F.coalesce("done", F.lit(False)))
     return fold_groups(rows, ["customer_id"], ["loaded_at", "txn_id"], acc, schema)

@@ -33,6 +33,7 @@ from sparkwrangle.sources.workspace import Workspace
 _U64 = np.uint64
 _TASK_SETS = 1000  # of small groups, about
 _LARGE = 2500  # sets in a group that is cut into blocks of half that size
+_HEAVY = 1_000_000  # shingles in such a group, so that groups of long texts are cut too
 _AT_ONCE = 4 << 20  # bytes of text of small groups compared at once, about
 _LARGE_PART = 20_000  # sets that agree in one part, cut likewise; only their sketches are compared
 _TASK_ROWS = 100_000  # sketches in one task, about
@@ -283,17 +284,19 @@ def join_similar(docs: DataFrame, space: Workspace, k: int = 4, percent: int = 8
     met = connected_components(close.distinct(), space, "met")
 
     # Repeated ids with different texts make no edge, but each of their sets must be compared.
-    size = met.groupBy("component").agg(F.count("*").alias("size"))
+    weight = groups.groupBy(F.col("node").alias("id")).agg(F.sum("n").alias("n"))
+    size = met.join(weight, "id").groupBy("component").agg(F.count("*").alias("size"), F.sum("n").alias("weight"))
     total = size.agg(F.sum("size")).first()[0] or 0
     bucket = F.pmod(F.xxhash64("component"), F.lit(1 + total // _TASK_SETS))
-    blocks = F.ceil(F.col("size") / (_LARGE // 2))
-    placed = met.join(size, "component").withColumn("part", F.when(F.col("size") > _LARGE, F.pmod(F.xxhash64("id"), blocks)).otherwise(0).cast("int"))
-    other = F.when(F.col("size") > _LARGE, F.sequence(F.lit(0), (blocks - 1).cast("int"))).otherwise(F.array(F.lit(0)))
+    large = (F.col("size") > _LARGE) | (F.col("weight") > _HEAVY)
+    blocks = F.greatest(F.ceil(F.col("size") / (_LARGE // 2)), F.ceil(F.col("weight") / (_HEAVY // 2)))
+    placed = met.join(size, "component").withColumn("part", F.when(large, F.pmod(F.xxhash64("id"), blocks)).otherwise(0).cast("int"))
+    other = F.when(large, F.sequence(F.lit(0), (blocks - 1).cast("int"))).otherwise(F.array(F.lit(0)))
     placed = placed.withColumn("other", F.explode(other)).select(
         F.col("id").alias("doc_id"),
         "component",
         "part",
-        F.when(F.col("size") > _LARGE, F.concat_ws("-", "component", F.least("part", "other"), F.greatest("part", "other"))).otherwise(bucket.cast("string")).alias("task"),
+        F.when(large, F.concat_ws("-", "component", F.least("part", "other"), F.greatest("part", "other"))).otherwise(bucket.cast("string")).alias("task"),
     )
     compared = groups.select(F.col("node").alias("doc_id"), F.col("node_key").alias("text_key"), "copies").join(placed, "doc_id")
     wanted = texts.join(compared, ["doc_id", "text_key"])

@@ -59,8 +59,9 @@ def test_repeated_passages_go(spark, vocabulary):
     assert got.where("false").count() == 0
 
 
-@pytest.mark.parametrize("large,k,percent", [(4000, 4, 85), (6, 4, 85), (6, 5, 80)])
-def test_similar_documents(spark, monkeypatch, large, k, percent):
+@pytest.mark.parametrize("large,heavy,k,percent", [(4000, 400, 4, 85), (6, 10**6, 4, 85), (6, 10**6, 5, 80)])
+def test_similar_documents(spark, monkeypatch, large, heavy, k, percent):
+    monkeypatch.setattr(jaccard_join, "_HEAVY", heavy)
     monkeypatch.setattr(jaccard_join, "_LARGE", large)
     monkeypatch.setattr(jaccard_join, "_LARGE_PART", large)
     rows = made_up_rows(2, [f"w{i}" for i in range(300)])

@@ -16,6 +16,7 @@ CASES = [
     (revenue.payment_daily_revenue_job, revenue.PAYMENT_DAILY_REVENUE_SQL),
     (revenue.payment_catalog_lookup_job, revenue.PAYMENT_CATALOG_LOOKUP_SQL),
     (revenue.customer_retention_by_cohort_job, revenue.CUSTOMER_RETENTION_BY_COHORT_SQL),
+    (revenue.payment_revenue_restatement_job, revenue.PAYMENT_REVENUE_RESTATEMENT_SQL),
     (applications.application_approval_latency_job, applications.APPLICATION_APPROVAL_LATENCY_SQL),
     (catalog.catalog_change_history_job, catalog.CATALOG_CHANGE_HISTORY_SQL),
     (actions.action_purchase_funnel_job, actions.ACTION_PURCHASE_FUNNEL_SQL),

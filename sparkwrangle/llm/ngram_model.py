@@ -2,10 +2,11 @@
 
 Documents are dealt into blocks. Each block sends the word pairs that it holds, with their
 training counts, to buckets by a hash of the whole pair, so that the pairs of a very common
-word spread over all of them. Buckets add up what all blocks sent and answer with the totals,
-in the order asked. What the model needs of single words is summed up per bucket, then per word. A worker so gets the part of the model that
-its block needs, as sorted hash arrays, which it maps from an unnamed file instead of
-holding them in memory. No task or driver ever sees the whole model.
+word spread over all of them. A bucket is a range of the hashes. It adds up what all blocks
+sent and answers with the totals, sorted by hash. What the model needs of single words is
+summed up per bucket, then per word. A worker so gets the part of the model that its block
+needs, as sorted hash arrays, which it maps from an unnamed file instead of holding them in
+memory. No task or driver ever sees the whole model.
 """
 
 from __future__ import annotations
@@ -37,13 +38,9 @@ def _mapped(values: np.ndarray) -> np.ndarray:
         return np.memmap(file, values.dtype, "r", shape=values.shape)
 
 
-def _by_bucket(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The order by bucket, each value's place in it, and the buckets in that order."""
-    bucket = (hashes % _U64(buckets)).astype(np.int32)
-    order = np.argsort(bucket, kind="stable")
-    place = np.empty(len(order), np.int64)
-    place[order] = np.arange(len(order))
-    return order, place, bucket[order]
+def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each hash: equal ranges, so that sorted hashes are in the order of their buckets."""
+    return ((hashes >> _U64(32)) * _U64(buckets) >> _U64(32)).astype(np.int32)
 
 
 class _Pairs:
@@ -53,33 +50,57 @@ class _Pairs:
         words = Words(as_bytes(docs.column("text")), lower=True)
         self.sizes = words.sizes + 1
         ends = np.cumsum(self.sizes) - 1
-        tokens = np.full(int(self.sizes.sum()), _END)
+        tokens = np.full(int(self.sizes.sum()) + 1, _END)
         is_word = np.ones(len(tokens), bool)
-        is_word[ends] = False
+        is_word[ends] = is_word[-1] = False
         tokens[is_word] = words.hashes()
-        before = np.concatenate([[_BEGIN], tokens[:-1]])
-        before[np.concatenate([[0], ends[:-1] + 1])] = _BEGIN
-        train = np.repeat(docs.column("train").to_numpy(), self.sizes)
-        self.words, place = np.unique(np.concatenate([tokens, before]), return_inverse=True)
-        order, rank, self.word_bucket = _by_bucket(self.words, buckets)
-        self.words, place = self.words[order], rank[place]
-        self.last, first = place[: len(tokens)], place[len(tokens) :]
-        keys, pair = np.unique(first * len(self.words) + self.last, return_inverse=True)
-        firsts, lasts = np.divmod(keys, len(self.words))
-        hashes = grams(np.column_stack([self.words[firsts], self.words[lasts]]).ravel(), 2)[::2]
-        order, rank, self.pair_bucket = _by_bucket(hashes, buckets)
-        self.pair, self.hashes, self.firsts, self.lasts = rank[pair], hashes[order], firsts[order], lasts[order]
-        self.count = np.bincount(self.pair, train, len(keys)).astype(np.int32)
+        tokens[-1] = _BEGIN
+        self.words, place = np.unique(tokens, return_inverse=True)
+        self.word_bucket = _bucket(self.words, buckets)
+        self.last = place[:-1]
+        first = np.roll(place, 1)[:-1]  # the beginning, then each token's predecessor
+        first[ends[:-1] + 1] = place[-1]
+        both = np.column_stack([self.words[first], self.words[self.last]]).ravel()
+        self.hashes, self.pair = np.unique(grams(both, 2)[::2], return_inverse=True)
+        self.firsts, self.lasts = np.empty((2, len(self.hashes)), np.int64)
+        self.firsts[self.pair], self.lasts[self.pair] = first, self.last
+        self.pair_bucket = _bucket(self.hashes, buckets)
+        train = np.repeat(docs.column("_train").to_numpy(), self.sizes)
+        self.count = np.bincount(self.pair, train, len(self.hashes)).astype(np.int32)
 
 
 def _lists(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(values))
 
 
+_KEY = 6  # bytes of a pair's hash that tell it from the others of its bucket, whose number doesn't grow with the corpus
+
+
+def _packed(cuts: np.ndarray, values: np.ndarray, width: int | None = None) -> pa.Array:
+    """Lists of numbers as binary values: all lowest bytes, then all second ones, up to ``width``.
+
+    Most counts are small, so their higher bytes are zeros in a row, which compress to nearly nothing.
+    """
+    parts = values.view(np.uint8).reshape(-1, values.itemsize)[:, :width]
+    return pa.array([parts[a:b].T.tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type, width: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all lists in a row, and where each list starts and the last one ends."""
+    width = width or np.dtype(kind).itemsize
+    lists = [np.frombuffer(x, np.uint8).reshape(width, -1) for x in column.to_pylist()]
+    cuts = np.cumsum([0, *(x.shape[1] for x in lists)])
+    parts = np.zeros((cuts[-1], np.dtype(kind).itemsize), np.uint8)
+    if lists:
+        parts[:, :width] = np.concatenate(lists, axis=1).T
+    return parts.view(kind).ravel(), cuts
+
+
 _SENT = "bucket int, firsts array<long>, lasts array<long>, counts array<int>"
 _SUMS = ["tokens", "kinds", "followed", "once", "twice", "more"]
-_ASKED = "bucket int, block int, words array<long>, pairs array<long>, counts array<int>"
-_ANSWERED = "block int, bucket int, tokens array<long>, followed array<long>, kinds array<int>, free array<float>, counts array<int>"
+_ASKED = "bucket int, block int, words binary, pairs binary, counts binary"
+_MODEL = {"tokens": np.int64, "followed": np.int64, "kinds": np.int32, "free": np.float32, "counts": np.int32}
+_ANSWERED = ", ".join(["block int", "bucket int", *(f"{name} binary" for name in _MODEL)])
 
 
 def _send(docs: pa.Table, buckets: int) -> pa.Table:
@@ -97,8 +118,8 @@ def _ask(docs: pa.Table, buckets: int) -> pa.Table:
     p = _Pairs(docs, buckets)
     used = np.union1d(p.word_bucket, p.pair_bucket)
     by_word, by_pair = (np.append(np.searchsorted(x, used), len(x)) for x in (p.word_bucket, p.pair_bucket))
-    block = np.full(len(used), docs.column("block")[0].as_py(), np.int32)
-    return pa.table({"bucket": used, "block": block, "words": _lists(by_word, p.words.view(np.int64)), "pairs": _lists(by_pair, p.hashes.view(np.int64)), "counts": _lists(by_pair, p.count)})
+    block = np.full(len(used), docs.column("_block")[0].as_py(), np.int32)
+    return pa.table({"bucket": used, "block": block, "words": _packed(by_word, p.words), "pairs": _packed(by_pair, p.hashes, _KEY), "counts": _packed(by_pair, p.count)})
 
 
 def _flat(table: pa.Table, name: str) -> np.ndarray:
@@ -136,25 +157,24 @@ def _discounts(n1: float, n2: float, n3: float, n4: float) -> np.ndarray:
 
 def _answer(asked: pa.Table, known: pa.Table) -> pa.Table:
     """For each word and pair asked, in the same order, what all texts say of it."""
-    if not asked.num_rows:
-        return pa.table({f: pa.array([], t) for f, t in (("block", pa.int32()), ("bucket", pa.int32()), ("tokens", pa.list_(pa.int64())), ("followed", pa.list_(pa.int64())), ("kinds", pa.list_(pa.int32())), ("free", pa.list_(pa.float32())), ("counts", pa.list_(pa.int32())))})
-    words, at = np.unique(_flat(asked, "words"), return_inverse=True)
+    words, by_word = _unpacked(asked.column("words"), np.int64)
+    words, at = np.unique(words, return_inverse=True)
     place = np.searchsorted(words, known.column("word").to_numpy())  # every known word is asked for by its own block
-    offsets = lambda name: (lambda x: x - x[0])(asked.column(name).combine_chunks().offsets.to_numpy())
     made = {}
-    for name, kind in (("tokens", np.int64), ("followed", np.int64), ("kinds", np.int32), ("free", np.float32)):
-        values = np.zeros(len(words), kind)
+    for name in ("tokens", "followed", "kinds", "free"):
+        values = np.zeros(len(words), _MODEL[name])
         values[place] = known.column(name).to_numpy()
-        made[name] = _lists(offsets("words"), values[at])
-    pairs, at = np.unique(_flat(asked, "pairs"), return_inverse=True)
-    total = np.bincount(at, _flat(asked, "counts"), len(pairs)).astype(np.int32)
-    return pa.table({"block": asked.column("block"), "bucket": asked.column("bucket"), **made, "counts": _lists(offsets("pairs"), total[at])})
+        made[name] = _packed(by_word, values[at])
+    pairs, by_pair = _unpacked(asked.column("pairs"), np.uint64, _KEY)
+    pairs, at = np.unique(pairs, return_inverse=True)
+    total = np.bincount(at, _unpacked(asked.column("counts"), np.int32)[0], len(pairs)).astype(np.int32)
+    return pa.table({"block": asked.column("block"), "bucket": asked.column("bucket"), **made, "counts": _packed(by_pair, total[at])})
 
 
 def _score(docs: pa.Table, answers: pa.Table, buckets: int, off: np.ndarray, low: np.ndarray, total: dict[str, int]) -> pa.Table:
     p = _Pairs(docs, buckets)
     answers = answers.sort_by("bucket")
-    model = {k: _mapped(answers.column(k).combine_chunks().flatten().to_numpy()) for k in ("tokens", "followed", "kinds", "free", "counts")}
+    model = {name: _mapped(_unpacked(answers.column(name), kind)[0]) for name, kind in _MODEL.items()}
     size = total["distinct"] + 1  # one more for all unknown words
     kinds = model["kinds"].astype(float)
     alone = (kinds - low[np.minimum(model["kinds"], 3)] + total["free"] / size) / total["kinds"] if total["kinds"] else np.full(len(kinds), 1 / size)
@@ -171,7 +191,7 @@ def _score(docs: pa.Table, answers: pa.Table, buckets: int, off: np.ndarray, low
         "base_score": per_text(base[p.last]),
         "score": per_text(np.log10(chance)[p.pair]),
     }
-    out = docs.drop_columns(["block", "train"])
+    out = docs.drop_columns(["_block", "_train"])
     for name, values in made.items():
         out = out.append_column(name, pa.array(values))
     return out
@@ -187,18 +207,18 @@ def score_texts(docs: DataFrame, train, space: Workspace, block_bytes: int = 8 <
     Without training rows all words are equally likely.
     """
     new = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    docs = docs.drop(*new, "block")
+    docs = docs.drop(*new)
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
     blocks = 1 + size // block_bytes
     buckets = int(max(8, blocks))
-    dealt = docs.withColumns({"train": F.coalesce(train, F.lit(False)), "block": F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(0))), F.lit(blocks)).cast("int")})
+    dealt = docs.withColumns({"_train": F.coalesce(train, F.lit(False)), "_block": F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")})
 
     def send_scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, limit=block_bytes):
             yield from _send(pa.Table.from_batches([batch]), buckets).combine_chunks().to_batches()
 
     # The sums over all texts need no blocks, so this pass leaves the texts where they are.
-    sums = dealt.mapInArrow(send_scanned, _SENT).groupBy("bucket").applyInArrow(_sum_up, ", ".join(f"{c} long" for c in ["word", *_SUMS]))
+    sums = dealt.select("text", "_train").mapInArrow(send_scanned, _SENT).groupBy("bucket").applyInArrow(_sum_up, ", ".join(f"{c} long" for c in ["word", *_SUMS]))
     seen = space.write_and_read(sums.groupBy("word").agg(*(F.sum(c).alias(c) for c in _SUMS)), "words")
 
     pairs = seen.where("word = 0").first()
@@ -208,13 +228,13 @@ def score_texts(docs: DataFrame, train, space: Workspace, block_bytes: int = 8 <
     off, low = _discounts(*(total[f"n{k}"] for k in (1, 2, 3, 4))), _discounts(*(total[f"k{k}"] for k in (1, 2, 3, 4)))
     total["free"] = float(low[1] * total["k1"] + low[2] * total["k2"] + low[3] * (total["distinct"] - total["k1"] - total["k2"]))
 
-    bucket = F.expr(f"cast(pmod(pmod(word, {buckets}) + if(word < 0, {2**64 % buckets}, 0), {buckets}) as int)")  # of the unsigned hash
+    bucket = F.shiftright(F.shiftrightunsigned("word", 32) * buckets, 32).cast("int")
     free = sum(F.col(c) * float(off[k]) for k, c in enumerate(_SUMS[3:], 1)) / F.greatest("followed", F.lit(1))
     known = words.select(bucket.alias("bucket"), "word", "tokens", "kinds", "followed", free.alias("free"))
-    asked = dealt.groupBy("block").applyInArrow(lambda t: _ask(t, buckets), _ASKED)
+    asked = dealt.groupBy("_block").applyInArrow(lambda t: _ask(t, buckets), _ASKED)
     answers = asked.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(_answer, _ANSWERED)
     shape = docs.withColumns({k: F.lit(0.0) if k.endswith("score") else F.lit(0).cast("long") for k in new}).schema
-    return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(lambda d, a: _score(d, a, buckets, off, low, total), shape)
+    return dealt.groupBy("_block").cogroup(answers.groupBy("block")).applyInArrow(lambda d, a: _score(d, a, buckets, off, low, total), shape)
 
 
 def document_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:

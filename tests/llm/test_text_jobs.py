@@ -109,12 +109,14 @@ def test_word_pair_scores(spark):
             c = pairs[h, w]
             score += np.log10((c - off[min(c, 3)] + free[h] * alone) / after[h] if after[h] else alone)
         want.append((i, len(tokens(text)), sum(seen[w] > 0 for w in tokens(text)), total, sum(np.log10((seen[w] + 1) / (total + size)) for w in tokens(text)), score))
-    got = ngram_model.score_texts(frame(spark, [r[:2] for r in rows]), F.col("doc_id") % 5 != 0, Workspace(spark, "test"), block_bytes=5000)
+    docs = frame(spark, [r[:2] for r in rows]).withColumns({"train": F.lit("x"), "block": F.lit("y")})
+    got = ngram_model.score_texts(docs, F.col("doc_id") % 5 != 0, Workspace(spark, "test"), block_bytes=5000)
+    assert got.select("train", "block").distinct().collect() == [("x", "y")]
     np.testing.assert_allclose(sorted(map(tuple, got.select("doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score").collect())), want, rtol=1e-5)
 
 
 def test_pairs_of_a_common_word_spread():
-    docs = pa.table({"text": [" ".join(f"the w{i}" for i in range(8000))], "train": [True], "block": [0]})
+    docs = pa.table({"text": [" ".join(f"the w{i}" for i in range(8000))], "_train": [True], "_block": [0]})
     pairs = [len(x) for x in ngram_model._ask(docs, 8).column("counts").to_pylist()]
     assert len(pairs) == 8 and max(pairs) < 1.2 * sum(pairs) / 8
 

@@ -36,17 +36,26 @@ class _Runs:
         return starts, (self.sums[starts + length] - self.sums[starts]) * self.inverse[starts]
 
 
+def _longest(a: _Runs, b: _Runs, least: int, most: int) -> int:
+    """The length of the longest free run that both hold, by bisection; 0 if none has ``least`` words."""
+    low, high = least - 1, most
+    while low < high:
+        middle = (low + high + 1) // 2
+        if np.isin(b.of(middle)[1], a.of(middle)[1]).any():
+            low = middle
+        else:
+            high = middle - 1
+    return low if low >= least else 0
+
+
 def greedy_tiles(item: np.ndarray, doc: np.ndarray, least: int) -> list[tuple[int, int, int]]:
     """``(start in item, start in document, words)`` of the tiles, longest first, on ties the earliest."""
     a, b, tiles = _Runs(item), _Runs(doc), []
-    for length in range(min(len(item), len(doc)), least - 1, -1):
+    length = min(len(item), len(doc)) + 1
+    while length := _longest(a, b, least, length - 1):
         at, keys = a.of(length)
-        if not len(at):
-            continue
         there, other = b.of(length)
         hit = np.isin(other, keys)
-        if not hit.any():
-            continue
         places: dict[int, list[int]] = {}
         for j, key in zip(there[hit].tolist(), other[hit].tolist()):
             places.setdefault(key, []).append(j)
@@ -67,11 +76,14 @@ _FOUND = "doc_id long, item_id long, item_words int, covered_words int, coverage
 def _search(docs: DataFrame, items: pd.DataFrame, coverage: float, least: int) -> DataFrame:
     tokens = Words(as_bytes(pa.array(items["text"], pa.string())), lower=True)
     hashes = tokens.hashes()
-    seeds = grams(hashes, least)
-    usable = tokens.inside(least)
-    owner = tokens.text_of_word()[: len(seeds)][usable]
-    order = np.argsort(seeds[usable], kind="stable")
-    seeds, owner = seeds[usable][order], owner[order]
+    need = np.minimum(tokens.sizes, least)  # a shorter item must occur whole
+    seeds_of = {}
+    for k in np.unique(need[need > 0]).tolist():
+        seeds = grams(hashes, k)
+        owner = tokens.text_of_word()[: len(seeds)]
+        usable = np.flatnonzero(tokens.inside(k) & (need[owner] == k))
+        order = usable[np.argsort(seeds[usable], kind="stable")]
+        seeds_of[k] = seeds[order], owner[order]
     each = [hashes[a:b] for a, b in zip(tokens.first, tokens.first[1:])]
     ids = items["item_id"].tolist()
 
@@ -80,14 +92,15 @@ def _search(docs: DataFrame, items: pd.DataFrame, coverage: float, least: int) -
         for batch in slices(batches):
             words = Words(as_bytes(batch.column("text")), lower=True)
             own = words.hashes()
-            here = grams(own, least)
-            low, high = np.searchsorted(seeds, here), np.searchsorted(seeds, here, side="right")
-            at = np.flatnonzero((high > low) & words.inside(least))
-            doc = words.text_of_word()[at]
-            pairs = {(d, o) for d, a, b in zip(doc.tolist(), low[at].tolist(), high[at].tolist()) for o in owner[a:b].tolist()}
-            out = []
+            pairs, out = set(), []
+            for k, (seeds, owner) in seeds_of.items():
+                here = grams(own, k)
+                low, high = np.searchsorted(seeds, here), np.searchsorted(seeds, here, side="right")
+                at = np.flatnonzero((high > low) & words.inside(k))
+                doc = words.text_of_word()[at]
+                pairs |= {(d, o) for d, a, b in zip(doc.tolist(), low[at].tolist(), high[at].tolist()) for o in owner[a:b].tolist()}
             for d, o in sorted(pairs):
-                tiles = greedy_tiles(each[o], own[words.first[d] : words.first[d + 1]], least)
+                tiles = greedy_tiles(each[o], own[words.first[d] : words.first[d + 1]], int(need[o]))
                 covered = sum(t[2] for t in tiles)
                 if covered >= coverage * len(each[o]):
                     named = [{"item_at": i, "doc_at": j, "words": n} for i, j, n in tiles]
@@ -102,9 +115,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5, lea
 
     Words are compared without regard to the case of A to Z, over whole texts. Items go to
     the workers in blocks of about ``block_bytes``, each block searched in all documents, so
-    the memory needed doesn't grow with the benchmark. Null and empty texts match nothing,
-    nor do items of fewer than ``least`` words, which chance would find anywhere. Repeated
-    benchmark rows count once; repeated documents are each reported.
+    the memory needed doesn't grow with the benchmark. Tiles have at least ``least`` words;
+    an item of fewer words is found where it occurs whole. Null and empty texts match
+    nothing. Repeated benchmark rows count once; repeated documents are each reported.
     """
     items = benchmark.where("text is not null").select("item_id", "text").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0

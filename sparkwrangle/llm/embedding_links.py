@@ -14,6 +14,7 @@ task of its own, so no vector or partner is left out for the size of a bucket.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -95,29 +96,11 @@ def _link(group: pa.Table, basis: np.ndarray, cosine: float) -> pa.Table:
     return pa.table({"a": ids[told], "b": ids[root[told]], "key": group.column("key").to_numpy()[told], "links": links[told]})
 
 
-def link_embeddings(vectors: DataFrame, space: Workspace, cosine: float = 0.9, miss: float = 0.002, seed: int = 11) -> DataFrame:
-    """``vectors`` of ``(vec_id, embedding)`` with ``n_links``, ``component_id`` and ``kept``; such columns are replaced.
-
-    Vectors link at a cosine of at least ``cosine``. The component is the smallest ``vec_id``
-    reachable by links, and ``kept`` marks the vector that bears it. Null and zero vectors
-    and those with null or non-finite components link with nothing, nor do vectors of another
-    length than most. Equal vectors are compared once and all link with each other. Rows with
-    the same ``vec_id`` share its component; a null id keeps a null component.
-    """
-    vectors = vectors.drop("n_links", "component_id", "kept")
-    size = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, v: s + v.cast("double") * v.cast("double")))
-    usable = F.coalesce((size > 0) & (size < float("inf")) & ~F.isnan(size), F.lit(False)) & F.col("vec_id").isNotNull()
-    sound = vectors.where(usable).select("vec_id", "embedding", F.size("embedding").alias("d"))
-    common = sound.groupBy("d").count().orderBy(F.desc("count"), "d").first()
-    if common is None:
-        return vectors.withColumns({"n_links": F.lit(0).cast("long"), "component_id": F.col("vec_id"), "kept": F.col("vec_id").isNotNull()})
-    d, total = common["d"], common["count"]
+def _links(same: DataFrame, d: int, total: int, space: Workspace, cosine: float, miss: float, seed: int) -> DataFrame:
+    """What ``_link`` finds among different vectors ``(vec_id, embedding, copies)`` of length ``d``; ``total`` is about their number."""
     agree = 1 - np.arccos(cosine) / np.pi
     bits = int(np.clip(np.log2(max(total, 1) / 64), 4, 30))
     bands = int(np.ceil(np.log(miss) / np.log(1 - agree**bits)))
-
-    key = F.xxhash64("embedding")
-    same = sound.where(F.col("d") == d).groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
     basis, more = rotations(d, d, seed), rotations(d, bits * bands, seed + 1)
     powers = 1 << np.arange(bits)
 
@@ -135,8 +118,8 @@ def link_embeddings(vectors: DataFrame, space: Workspace, cosine: float = 0.9, m
             lists = pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * bands, buckets.ravel())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codes, pa.binary()), pa.array(factors), lists], [*batch.schema.names, "code", "factor", "buckets"])
 
-    coded = same.select("vec_id", key.alias("key"), "copies", F.col("embedding").cast("array<float>").alias("vector"))
-    coded = space.write_and_read(coded.mapInArrow(encode, "vec_id long, key long, copies long, vector array<float>, code binary, factor double, buckets array<int>"), "codes")
+    coded = same.select("vec_id", F.xxhash64("embedding").alias("key"), "copies", F.col("embedding").cast("array<float>").alias("vector"))
+    coded = space.write_and_read(coded.mapInArrow(encode, "vec_id long, key long, copies long, vector array<float>, code binary, factor double, buckets array<int>"), f"codes-{d}")
     spots = coded.select("vec_id", "key", F.posexplode("buckets").alias("band", "bucket"))
     sizes = spots.groupBy("band", "bucket").agg(F.count("*").alias("size")).where("size > 1")
     tasks = F.lit(1 + total * bands // _TASK)
@@ -147,15 +130,38 @@ def link_embeddings(vectors: DataFrame, space: Workspace, cosine: float = 0.9, m
     task = F.when(large, F.concat_ws("-", "band", "bucket", F.least("part", "other"), F.greatest("part", "other"))).otherwise(F.pmod(F.xxhash64("band", "bucket"), tasks).cast("string"))
     rows = dealt.select("vec_id", "key", "band", "bucket", "part", task.alias("task")).join(coded, ["vec_id", "key"])
     found = rows.groupBy("task").applyInArrow(lambda t: _link(t, basis, cosine), "a long, b long, key long, links long")
-    found = space.write_and_read(found, "links")
+    return space.write_and_read(found, f"links-{d}")
+
+
+def link_embeddings(vectors: DataFrame, space: Workspace, cosine: float = 0.9, miss: float = 0.002, seed: int = 11) -> DataFrame:
+    """``vectors`` of ``(vec_id, embedding)`` with ``n_links``, ``component_id`` and ``kept``; such columns are replaced.
+
+    Vectors link at a cosine of at least ``cosine``. The component is the smallest ``vec_id``
+    reachable by links, and ``kept`` marks the vector that bears it. Null and zero vectors
+    and those with null or non-finite components link with nothing. Vectors of each length
+    are compared among themselves. Equal vectors are compared once and all link with each
+    other. Rows with the same ``vec_id`` share its component; a null id keeps a null component.
+    """
+    vectors = vectors.drop("n_links", "component_id", "kept")
+    size = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, v: s + v.cast("double") * v.cast("double")))
+    usable = F.coalesce((size > 0) & (size < float("inf")) & ~F.isnan(size), F.lit(False)) & F.col("vec_id").isNotNull()
+    sound = vectors.where(usable).select("vec_id", "embedding")
+    lengths = sound.groupBy(F.size("embedding").alias("d")).count().orderBy("d").collect()
+    if not lengths:
+        return vectors.withColumns({"n_links": F.lit(0).cast("long"), "component_id": F.col("vec_id"), "kept": F.col("vec_id").isNotNull()})
+    key = F.xxhash64("embedding")
+    same = sound.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+    each = [_links(same.where(F.size("embedding") == r["d"]), r["d"], r["count"], space, cosine, miss, seed) for r in lengths]
+    found = reduce(DataFrame.unionByName, each)
 
-    members = sound.where(F.col("d") == d).join(same.withColumnRenamed("vec_id", "node"), "embedding").select("vec_id", key.alias("key"), "node", "copies").distinct()
+    members = sound.join(same.withColumnRenamed("vec_id", "node"), "embedding").select("vec_id", key.alias("key"), "node", "copies").distinct()
     edges = found.select("a", "b").unionByName(members.select(F.col("vec_id").alias("a"), F.col("node").alias("b")))
     components = connected_components(edges, space, "linked").withColumnRenamed("id", "vec_id")
     counts = found.groupBy(F.col("a").alias("node"), "key").agg(F.sum("links").alias("links"))
     per_row = members.join(counts, ["node", "key"], "left").select("vec_id", "key", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    out = vectors.withColumn("key", F.when(usable, key)).join(per_row, ["vec_id", "key"], "left").join(components, "vec_id", "left")
-    component = F.coalesce("component", "vec_id")
+    per_row, components = per_row.withColumnRenamed("key", "_key"), components.withColumnRenamed("component", "_component")
+    out = vectors.withColumn("_key", F.when(usable, key)).join(per_row, ["vec_id", "_key"], "left").join(components, "vec_id", "left")
+    component = F.coalesce("_component", "vec_id")
     return out.select(*vectors.columns, F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.coalesce(component == F.col("vec_id"), F.lit(False)).alias("kept"))
 
 

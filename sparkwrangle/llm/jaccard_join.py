@@ -310,9 +310,9 @@ def join_similar(docs: DataFrame, space: Workspace, k: int = 4, percent: int = 8
     counted = members.join(links, ["node", "node_key"], "left").select("doc_id", "text_key", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     per_row = sets.select("doc_id", "text_key", F.col("n").alias("n_shingles")).distinct()
     per_row = per_row.join(counted.distinct(), ["doc_id", "text_key"], "left").join(components, "doc_id", "left")
-    per_row = per_row.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
-    same = docs.withColumn("text_key", F.xxhash64("text")).join(per_row, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_key") == F.col("text_key")))
-    return same.select(*docs.columns, "n_shingles", F.coalesce("component", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
+    per_row = per_row.withColumnsRenamed({"doc_id": "_id", "text_key": "_key", "component": "_component", "n_links": "_links"})
+    same = docs.join(per_row, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_key") == F.xxhash64("text")))
+    return same.select(*docs.columns, "n_shingles", F.coalesce("_component", "doc_id").alias("component_id"), F.coalesce("_links", F.lit(0)).cast("long").alias("n_links"))
 
 
 def similar_documents_job(spark: SparkSession, base_dir: str) -> DataFrame:

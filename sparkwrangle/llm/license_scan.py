@@ -57,7 +57,7 @@ STANDARD_TEXTS = [
     ("MPL-1.1", "Mozilla Public License Version 1.1"),
 ]
 _MARGIN = r"\n[ \t*#/;%!=-]*"  # a line's start with its comment signs
-LICENSE_FILES = r"(?i)^(licen[cs]e|copying|notice)(\.[a-z]+)?$"
+LICENSE_FILES = r"(?i)^(licen[cs]e|copying|notice)(-[\w.+-]+)?(\.[a-z]+)?$"
 
 
 def notice_templates(spark: SparkSession) -> DataFrame:
@@ -122,8 +122,12 @@ def own_licenses(files: DataFrame, templates: DataFrame, threshold: float = 0.75
 
 
 def inherited_licenses(paths: DataFrame, owned: DataFrame) -> DataFrame:
-    """``(folder, license, from_folder)`` for each folder of ``paths`` that has a licence file in it or above it."""
-    sources = owned.where(F.element_at(F.split("path", "/"), -1).rlike(LICENSE_FILES)).groupBy(_folder(F.col("path")).alias("from_folder")).agg(F.min("license").alias("license"))
+    """``(folder, license, from_folder)`` for each folder of ``paths`` that has a licence file in it or above it.
+
+    The nearest such folder counts. Where its files bear several licences, as LICENSE-MIT and
+    LICENSE-APACHE do, all are named in alphabetical order, with commas between them.
+    """
+    sources = owned.where(F.element_at(F.split("path", "/"), -1).rlike(LICENSE_FILES)).groupBy(_folder(F.col("path")).alias("from_folder")).agg(F.array_join(F.sort_array(F.collect_set("license")), ", ").alias("license"))
     folders = paths.select(_folder(F.col("path")).alias("folder")).distinct()
     names = F.split("folder", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(names)), lambda n: F.array_join(F.slice(names, 1, n), "/"))

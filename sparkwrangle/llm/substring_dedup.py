@@ -127,7 +127,7 @@ def _without_repeats(docs: pa.Table, later: pa.Table, window: int) -> pa.Table:
             turns = np.flatnonzero(stays[1:] != stays[:-1]) + a
             texts.append(b" ".join(words.buffer[words.starts[p] : words.ends[q - 1]] for p, q in turns.reshape(-1, 2).tolist()))
     made = {"kept_text": pa.array(texts, pa.binary()).cast(pa.string()), "n_words": words.sizes, "n_removed": removed[words.first[1:]] - removed[words.first[:-1]]}
-    out = block.docs.drop_columns(["block"])
+    out = block.docs.drop_columns(["_block"])
     for name, column in made.items():
         out = out.append_column(name, pa.array(column))
     return out
@@ -142,22 +142,22 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, phrase: int = 8,
     no words and keeps an empty text. Rows with the same ``doc_id`` count as the same
     document, so exact copies of a row all stay; a null id comes before all others.
     """
-    docs = docs.drop("kept_text", "n_words", "n_removed", "block")
+    docs = docs.drop("kept_text", "n_words", "n_removed")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = F.lit(1 + size // block_bytes)
     block_of = lambda doc_id: F.pmod(F.xxhash64(F.coalesce(doc_id, F.lit(_NO_ID))), blocks).cast("int")
-    dealt = docs.withColumn("block", block_of(F.col("doc_id")))
+    dealt = docs.withColumn("_block", block_of(F.col("doc_id")))
 
-    phrases = dealt.select("block", "text").mapInArrow(lambda b: _phrases(b, window, phrase), "block int, key long")
+    phrases = dealt.select(F.col("_block").alias("block"), "text").mapInArrow(lambda b: _phrases(b, window, phrase), "block int, key long")
     places = F.count("*").over(Window.partitionBy("key"))
     recurring = phrases.withColumn("places", places).where("places > 1").select("block", "key")
 
-    seen = dealt.groupBy("block").cogroup(recurring.groupBy("block")).applyInArrow(lambda a, b: _candidates(a, b, window, phrase), "key long, doc_id long")
+    seen = dealt.groupBy("_block").cogroup(recurring.groupBy("block")).applyInArrow(lambda a, b: _candidates(a, b, window, phrase), "key long, doc_id long")
     first = F.min("doc_id").over(Window.partitionBy("key"))
     later = seen.withColumn("first", first).where("doc_id > first").select(block_of(F.col("doc_id")).alias("block"), "key")
 
     shape = docs.withColumns({"kept_text": F.lit(""), "n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
-    return dealt.groupBy("block").cogroup(later.groupBy("block")).applyInArrow(lambda a, b: _without_repeats(a, b, window), shape)
+    return dealt.groupBy("_block").cogroup(later.groupBy("block")).applyInArrow(lambda a, b: _without_repeats(a, b, window), shape)
 
 
 def deduplicate_passages_job(spark: SparkSession, base_dir: str) -> DataFrame:

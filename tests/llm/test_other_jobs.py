@@ -18,11 +18,15 @@ def test_embedding_links(spark, monkeypatch, task):
     unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
     near = (unit @ unit.T >= 0.9) & ~np.eye(600, dtype=bool)
     odd = [(600, None), (601, [0.0] * 16), (602, [float("nan")] * 16), (603, [None] * 16), (604, [1.0]), (None, [1.0] * 16)]
-    df = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)] + odd, "vec_id long, embedding array<float>")
+    short = [(605, [1.0, 2.0, 3.0]), (606, [2.0, 4.0, 6.0]), (607, [1.0, 2.0, 3.0]), (608, [-1.0, 2.0, 3.0])]
+    rows = [(i, row.tolist()) for i, row in enumerate(x)] + odd + short
+    df = spark.createDataFrame([(*r, "x", "y") for r in rows], "vec_id long, embedding array<float>, key string, component string")
     got = {r.vec_id: r for r in embedding_links.link_embeddings(df, Workspace(spark, "test")).collect()}
     links = np.array([got[i].n_links for i in range(600)])
     assert (links <= near.sum(1)).all() and links.sum() >= 0.99 * near.sum()
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i in range(600, 605))
+    assert [(got[i].n_links, got[i].component_id) for i in range(605, 609)] == [(2, 605), (2, 605), (2, 605), (0, 608)]
+    assert {(r.key, r.component) for r in got.values()} == {("x", "y")}
     assert got[None].component_id is None and not got[None].kept
     assert embedding_links.link_embeddings(df.where("false"), Workspace(spark, "test")).count() == 0
 
@@ -58,6 +62,7 @@ def test_licenses(spark):
     files = [
         ("a/LICENSE", "Released under the MIT License."), ("a/b/c.txt", "Nothing here."), ("a/b/d.txt", "Text.\nLicensed under the Apache License, Version 2.0. More text."),
         ("a/e/LICENSE.txt", "This work is licensed under the GNU General Public License, version 3."), ("a/e/f/g.txt", None), ("h.txt", ""), (None, "x"), ("k/notes", "Released under the MIT License."), ("k/z", "plain"),
+        ("m/LICENSE-MIT", "Released under the MIT License."), ("m/LICENSE-APACHE", "Licensed under the Apache License, Version 2.0."), ("m/n/x.rs", ""),
     ]
     df = spark.createDataFrame(files, "path string, text string")
     got = license_scan.scan_licenses(df, license_scan.notice_templates(spark))
@@ -65,6 +70,7 @@ def test_licenses(spark):
         "a/LICENSE": ("MIT", "text", None), "a/b/c.txt": ("MIT", "folder", "a"), "a/b/d.txt": ("Apache-2.0", "text", None),
         "a/e/LICENSE.txt": ("GPL-3.0", "text", None), "a/e/f/g.txt": ("GPL-3.0", "folder", "a/e"), "h.txt": (None, None, None), None: (None, None, None),
         "k/notes": ("MIT", "text", None), "k/z": (None, None, None),
+        "m/LICENSE-MIT": ("MIT", "text", None), "m/LICENSE-APACHE": ("Apache-2.0", "text", None), "m/n/x.rs": ("Apache-2.0, MIT", "folder", "m"),
     }
     assert license_scan.scan_licenses(df.where("false"), license_scan.notice_templates(spark)).select(F.count("*")).first()[0] == 0
 

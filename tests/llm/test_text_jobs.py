@@ -29,8 +29,8 @@ def made_up_rows(seed, vocabulary, count=250):
 
 
 def frame(spark, rows):
-    """The rows with an extra column whose name a job also makes."""
-    return spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, score string")
+    """The rows with extra columns whose names the jobs also use."""
+    return spark.createDataFrame([(*r, *"xxxxx") for r in rows], "doc_id long, text string, score string, block string, key string, text_key string, component string")
 
 
 def split(text):
@@ -56,6 +56,7 @@ def test_repeated_passages_go(spark, vocabulary):
         want.append((i, len(w), sum(gone), b" ".join(x for x, g in zip(w, gone) if not g).decode()))
     got = substring_dedup.remove_repeated_passages(frame(spark, rows), block_bytes=4000)
     assert sorted(map(tuple, got.select("doc_id", "n_words", "n_removed", "kept_text").collect())) == sorted(want)
+    assert got.select("score", "block", "key").distinct().collect() == [("x", "x", "x")]
     assert got.where("false").count() == 0
 
 
@@ -109,9 +110,9 @@ def test_word_pair_scores(spark):
             c = pairs[h, w]
             score += np.log10((c - off[min(c, 3)] + free[h] * alone) / after[h] if after[h] else alone)
         want.append((i, len(tokens(text)), sum(seen[w] > 0 for w in tokens(text)), total, sum(np.log10((seen[w] + 1) / (total + size)) for w in tokens(text)), score))
-    docs = frame(spark, [r[:2] for r in rows]).withColumns({"train": F.lit("x"), "block": F.lit("y")})
+    docs = frame(spark, [r[:2] for r in rows]).withColumn("train", F.lit("y"))
     got = ngram_model.score_texts(docs, F.col("doc_id") % 5 != 0, Workspace(spark, "test"), block_bytes=5000)
-    assert got.select("train", "block").distinct().collect() == [("x", "y")]
+    assert got.select("block", "train").distinct().collect() == [("x", "y")]
     np.testing.assert_allclose(sorted(map(tuple, got.select("doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score").collect())), want, rtol=1e-5)
 
 
@@ -149,7 +150,22 @@ def test_leaks(spark):
     benchmark = spark.createDataFrame([(7, " ".join(item)), (7, " ".join(item)), (8, "o1 o2"), (9, None), (10, "")], "item_id long, text string")
     for block in (8 << 20, 20):
         got = decontaminate.find_leaks(frame(spark, rows), benchmark, block_bytes=block).collect()
-        assert sorted((r.doc_id, r.item_id, r.covered_words, len(r.tiles)) for r in got) == [(1, 7, 30, 1), (2, 7, 30, 2)]
+        assert sorted((r.doc_id, r.item_id, r.covered_words, len(r.tiles)) for r in got) == [(1, 7, 30, 1), (1, 8, 2, 1), (2, 7, 30, 2), (2, 8, 2, 1), (3, 8, 2, 1), (4, 8, 2, 1)]
+
+
+def test_tiles_against_plain_python():
+    rng = random.Random(7)
+    for _ in range(300):
+        a, b = ([rng.randrange(1, 4) for _ in range(rng.randint(1, 25))] for _ in range(2))
+        least, used_a, used_b, want = rng.randint(1, 5), set(), set(), []
+        for n in range(min(len(a), len(b)), least - 1, -1):
+            for i in range(len(a) - n + 1):
+                for j in range(len(b) - n + 1):
+                    if a[i : i + n] == b[j : j + n] and used_a.isdisjoint(range(i, i + n)) and used_b.isdisjoint(range(j, j + n)):
+                        used_a |= set(range(i, i + n))
+                        used_b |= set(range(j, j + n))
+                        want.append((i, j, n))
+        assert decontaminate.greedy_tiles(np.array(a, np.uint64), np.array(b, np.uint64), least) == want
 
 
 def test_languages_held_out(spark, sf_dir):

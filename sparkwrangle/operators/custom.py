@@ -99,9 +99,11 @@ def fold_groups(df: DataFrame, keys: Sequence[str], order_by, acc: Accumulator,
                         out.append((*cur_key, pid, cloudpickle.dumps(state)))
                     cur_key, state = k, acc.zero()
                 state = acc.step(state, row)
+            if out:  # handed on with each batch, so that a task holds one open state
+                yield pd.DataFrame(out, columns=[*keys, "_pid", "_state"])
+                out = []
         if cur_key is not None:
-            out.append((*cur_key, pid, cloudpickle.dumps(state)))
-        yield pd.DataFrame(out, columns=[*keys, "_pid", "_state"])
+            yield pd.DataFrame([(*cur_key, pid, cloudpickle.dumps(state))], columns=[*keys, "_pid", "_state"])
 
     partials = ranged.mapInPandas(partial, partial_schema)
     # A group's partial states are at most one per partition it spans: collect them

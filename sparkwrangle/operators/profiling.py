@@ -28,16 +28,26 @@ def table_shape(df: DataFrame, name: str) -> DataFrame:
     )
 
 
+def _distinct_by_position(df: DataFrame) -> DataFrame:
+    """``position`` (from 1) and exact ``distinct_count`` of the non-null values of each column.
+
+    Every column is counted on its own: it alone is read, and its values are reduced before
+    the shuffle. One aggregate for all columns would copy each whole row once per column.
+    """
+    each = [df.agg(F.count_distinct(c).alias("distinct_count")).select(F.lit(i).alias("position"), "distinct_count") for i, c in enumerate(df.columns, 1)]
+    return reduce(DataFrame.union, each)
+
+
 def column_info(df: DataFrame, name: str) -> DataFrame:
     """``info()`` per column: position, type, rows, non-null, null count and share, distinct count.
 
-    One aggregate pass; the wide result row is unpivoted into one row per column.
+    One aggregate pass counts rows and nulls; the wide result row is unpivoted into one row
+    per column and joined with the distinct counts.
     """
     fields = df.schema.fields
     aggs = [F.count("*").alias("_rows")]
     for i, f in enumerate(fields):
         aggs.append(F.count(F.col(f.name)).alias(f"_nn{i}"))
-        aggs.append(F.count_distinct(F.col(f.name)).alias(f"_d{i}"))
     wide = df.agg(*aggs)
     entries = F.array(
         *[
@@ -46,12 +56,11 @@ def column_info(df: DataFrame, name: str) -> DataFrame:
                 F.lit(i + 1).alias("position"),
                 F.lit(f.dataType.simpleString()).alias("data_type"),
                 F.col(f"_nn{i}").alias("non_null"),
-                F.col(f"_d{i}").alias("distinct_count"),
             )
             for i, f in enumerate(fields)
         ]
     )
-    out = wide.select(F.col("_rows").alias("rows"), F.inline(entries))
+    out = wide.select(F.col("_rows").alias("rows"), F.inline(entries)).join(F.broadcast(_distinct_by_position(df)), "position")
     null_count = F.col("rows") - F.col("non_null")
     pct = F.when(F.col("rows") == 0, F.lit(0.0)).otherwise(F.bround(null_count * 100.0 / F.col("rows"), 2))
     return out.select(
@@ -184,10 +193,8 @@ def distinct_counts(df: DataFrame, approx: bool = False, rsd: float = 0.01) -> D
         names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
         out = names.join(sketches, "column_name", "left")
         return out.select("column_name", F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name))
-    aggs = [F.count_distinct(c).alias(f"_{i}") for i, c in enumerate(df.columns)]
-    wide = df.agg(*aggs)
-    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_{i}").cast("bigint").alias(name)) for i, c in enumerate(df.columns)])
-    return wide.select(F.inline(entries))
+    names = F.array(*map(F.lit, df.columns))
+    return _distinct_by_position(df).select(F.element_at(names, F.col("position")).alias("column_name"), F.col("distinct_count").alias(name))
 
 
 def null_profile(df: DataFrame, total_name: str = "__total__") -> DataFrame:

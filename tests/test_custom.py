@@ -28,6 +28,19 @@ def test_fold_splits_groups_across_partitions(spark):
         assert got[k] == py_streak(seq)
 
 
+def test_fold_goes_on_over_small_batches(spark):
+    rows = [(k, i, i % 3 > 0, i) for k in range(40) for i in range(k % 9 + 1)]
+    df = spark.createDataFrame(rows, "k int, t int, done boolean, cents long")
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "7")
+    try:
+        got = {r.k: tuple(r)[1:] for r in fold_groups(df, ["k"], ["t"], m.COMPLETED_STREAK, m.FOLD_SCHEMA, partitions=3).collect()}
+    finally:
+        spark.conf.set(name, before)
+    assert got == {k: py_streak([(d, c) for kk, _, d, c in rows if kk == k]) for k in range(40)}
+
+
 def test_customer_fold_matches_python(spark, data_root):
     base = f"{data_root}/odd"
     p = current(pd.read_parquet(f"{base}/payments.parquet"), ["customer_id", "amount"]).sort_values(["loaded_at", "txn_id"])

@@ -3,9 +3,11 @@
 Equal sets are compared once, by one representative. The range of hashes is cut into more
 parts than two similar sets of that size can have differences, so at least one part holds
 the same shingles in both. Documents that merely share a passage also agree in a part now and
-then, so each set has a sketch: one bit for each of 1024 classes of shingles, which tells
-whether their number is odd. Every difference of two sets changes one bit, so sets whose
-sketches differ in more bits than similar ones can have differences are not linked. Sets that
+then, so each set has a sketch: one bit for each class of shingles, which tells whether
+their number is odd. Every difference of two sets changes one bit, so sets whose sketches
+differ in more bits than similar ones can have differences are not linked. A sketch has about
+as many bits as its set has shingles, since a short one tells long texts no longer apart, and
+is folded where it meets a shorter one. Sets that
 agree in a part and pass, if only by way of others, form a group, and groups are dealt into
 tasks of bounded size; a large group is cut into blocks and each pair of blocks becomes a task.
 
@@ -37,7 +39,8 @@ _HEAVY = 1_000_000  # shingles in such a group, so that groups of long texts are
 _AT_ONCE = 4 << 20  # bytes of text of small groups compared at once, about
 _LARGE_PART = 20_000  # sets that agree in one part, cut likewise; only their sketches are compared
 _TASK_ROWS = 100_000  # sketches in one task, about
-_BITS = 1024
+_BITS = 1024  # of the sketch of a short text
+_MOST_BITS = 1 << 16  # of a long one; sets of far more shingles may form larger groups
 
 
 def shingle_sets(texts: list[bytes], k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -108,12 +111,16 @@ def part_keys(tokens: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.n
 
 def odd_sketches(tokens: np.ndarray, first: np.ndarray) -> list[bytes]:
     """For each set, which of the classes of shingles have an odd number of members in it."""
-    bit, out = (mixed(tokens ^ _U64(0x5DEECE66D)) % _U64(_BITS)).astype(np.int64), []
-    for a in range(0, len(first) - 1, 4096):
-        some = first[a : a + 4097]
-        owner = np.repeat(np.arange(len(some) - 1), np.diff(some))
-        odd = np.bincount(owner * _BITS + bit[some[0] : some[-1]], minlength=(len(some) - 1) * _BITS) & 1
-        out += [row.tobytes() for row in np.packbits(odd.astype(bool).reshape(-1, _BITS), axis=1)]
+    sizes, spot, out = np.diff(first), mixed(tokens ^ _U64(0x5DEECE66D)), [b""] * (len(first) - 1)
+    doublings = np.ceil(np.log2(np.clip(sizes, _BITS, _MOST_BITS) / _BITS)).astype(np.int64)
+    for bits in (_BITS << np.unique(doublings)).tolist():
+        alike = np.flatnonzero(_BITS << doublings == bits)
+        for some in np.array_split(alike, 1 + len(alike) * bits // (1 << 22)):
+            place = np.repeat(np.arange(len(some)) * bits, sizes[some])
+            bit = (spot[_spread(first[some], first[some + 1])] % _U64(bits)).astype(np.int64)
+            odd = np.bincount(place + bit, minlength=len(some) * bits) & 1
+            for i, row in zip(some, np.packbits(odd.astype(bool).reshape(-1, bits), axis=1)):
+                out[i] = row.tobytes()
     return out
 
 
@@ -145,19 +152,36 @@ def _meet(rows: pa.Table, percent: int) -> pa.Table:
     """``(a, b)``: edges that connect the sets of each key whose sketches are close enough, as far as they are connected."""
     rows = rows.take(np.argsort(rows.column("key").to_numpy(), kind="stable"))
     key, ids, sizes = (rows.column(c).to_numpy() for c in ("key", "doc_id", "n"))
-    odd = np.frombuffer(b"".join(rows.column("odd").to_pylist()), _U64).reshape(len(ids), -1)
-    near = lambda x, y: np.bitwise_count(odd[x] ^ odd[y]).sum(-1, dtype=np.int64) * (100 + percent) <= (100 - percent) * (sizes[x] + sizes[y])
+    odd = rows.column("odd").to_pylist()
+    width = np.array([len(x) // 8 for x in odd])
+    odd, at = np.frombuffer(b"".join(odd), _U64), np.cumsum(width) - width
+
+    def folded(some: np.ndarray, to: int) -> np.ndarray:
+        """The sketches of some sets, all as short as one of ``to`` words."""
+        out = np.empty((len(some), to), _U64)
+        for w in np.unique(width[some]):
+            longer = width[some] == w
+            out[longer] = np.bitwise_xor.reduce(odd[at[some[longer], None] + np.arange(w)].reshape(-1, w // to, to), axis=1)
+        return out
+
+    def near(x: np.ndarray, y: np.ndarray, n: np.ndarray) -> np.ndarray:
+        return np.bitwise_count(x ^ y).sum(-1, dtype=np.int64) * (100 + percent) <= (100 - percent) * n
+
     cuts = np.append(np.flatnonzero(np.diff(key, prepend=key[:1] - 1)), len(key))
     begin, count = cuts[:-1], np.diff(cuts)
-    two = begin[count == 2]
-    two = two[near(two, two + 1)]
-    found = [(ids[two], ids[two + 1])]
-    for start, size in zip(begin[count > 2], count[count > 2]):
+    shortest, found = np.minimum.reduceat(width, begin), []
+    for w in np.unique(shortest):
+        two = begin[(count == 2) & (shortest == w)]
+        two = two[near(folded(two, w), folded(two + 1, w), sizes[two] + sizes[two + 1])]
+        found.append((ids[two], ids[two + 1]))
+    for start, size, w in zip(begin[count > 2], count[count > 2], shortest[count > 2]):
         waiting = np.arange(start, start + size)
+        sketch = folded(waiting, w)
         while len(waiting) > 1:  # whatever is near goes to the first one's side, and then what is near to that
             lead, side, waiting = waiting[0], [waiting[0]], waiting[1:]
             while side and len(waiting):
-                hit = near(waiting, side.pop())
+                x = side.pop()
+                hit = near(sketch[waiting - start], sketch[x - start], sizes[waiting] + sizes[x])
                 if hit.any():
                     side += waiting[hit].tolist()
                     found.append((ids[waiting[hit]], np.full(hit.sum(), ids[lead])))
@@ -271,12 +295,19 @@ def join_similar(docs: DataFrame, space: Workspace, k: int = 4, percent: int = 8
     groups = named.groupBy(*mark).agg(F.min(F.struct("doc_id", "text_key")).alias("r"), F.count("*").alias("copies"), F.any_value("odd").alias("odd"))
     groups = space.write_and_read(groups.select(*mark, F.col("r.doc_id").alias("node"), F.col("r.text_key").alias("node_key"), "copies", "odd"), "groups")
 
-    # Of the sets that agree in a part, those with close sketches; a set is sent once for each part that it shares.
-    shared = _indexed(texts, k, percent).withColumn("m", F.count("*").over(Window.partitionBy("key"))).where("m > 1")
+    # Of the sets that agree in a part, those with close sketches. Parts in which the same sets agree count
+    # once, told by their number and a sum of hashes; where two such sums are equal, more sets are compared.
+    part = Window.partitionBy("key")
+    who = F.sum(F.shiftright(F.xxhash64("doc_id"), 28)).over(part)
+    shared = _indexed(texts, k, percent).repartition("key").select("doc_id", F.count("*").over(part).alias("m"), who.alias("who")).where("m > 1")
+    shared = shared.select("doc_id", F.xxhash64("m", "who").alias("key")).repartition("doc_id").distinct()
     shared = space.write_and_read(shared.join(groups.select(F.col("node").alias("doc_id"), "n", "odd"), "doc_id"), "agreeing")
-    common = F.col("m") > _LARGE_PART
-    cuts = F.ceil(F.col("m") / (_LARGE_PART // 2)).cast("int")
-    dealt = F.pmod(F.xxhash64("key"), F.lit(1 + shared.count() // _TASK_ROWS)).cast("string")
+    weight = F.sum(F.length("odd")) / (_BITS // 8)  # in sketches of short texts
+    total = shared.agg(weight).first()[0] or 0
+    many = shared.groupBy("key").agg(weight.alias("m")).where(F.col("m") > _LARGE_PART)
+    shared = shared.join(F.broadcast(many.select("key", F.ceil(F.col("m") / (_LARGE_PART // 2)).cast("int").alias("cuts"))), "key", "left")
+    common, cuts = F.col("cuts").isNotNull(), F.col("cuts")
+    dealt = F.pmod(F.xxhash64("key"), F.lit(1 + int(total) // _TASK_ROWS)).cast("string")
     shared = shared.withColumn("part", F.when(common, F.pmod(F.xxhash64("doc_id"), cuts)).otherwise(0).cast("int"))
     shared = shared.withColumn("other", F.explode(F.when(common, F.sequence(F.lit(0), cuts - 1)).otherwise(F.array(F.lit(0)))))
     task = F.when(common, F.concat_ws("/", "key", F.least("part", "other"), F.greatest("part", "other"))).otherwise(dealt)

@@ -79,6 +79,17 @@ def test_similar_documents(spark, monkeypatch, large, heavy, k, percent):
     assert sorted(map(tuple, got.select("doc_id", "n_shingles", "component_id", "n_links").collect())) == want
 
 
+def test_long_texts_that_share_a_passage_form_no_group():
+    words = lambda a, b: [f"w{i}" for i in range(a, b)]
+    texts = [words(0, 9000), words(0, 8990) + ["new"], words(0, 2000) + words(20000, 27000), words(0, 2000) + words(30000, 36500)]
+    tokens, first = jaccard_join.shingle_sets([" ".join(t).encode() for t in texts], 4)
+    odd = jaccard_join.odd_sketches(tokens, first)
+    rows = pa.table({"key": [7] * 4, "doc_id": [0, 1, 2, 3], "n": np.diff(first), "odd": odd})
+    assert jaccard_join._meet(rows, 85).to_pylist() == [{"a": 1, "b": 0}]
+    pairs = pa.table({"key": [5, 5, 6, 6], "doc_id": [1, 0, 2, 3], "n": np.diff(first)[[1, 0, 2, 3]], "odd": [odd[i] for i in (1, 0, 2, 3)]})
+    assert jaccard_join._meet(pairs, 85).to_pylist() == [{"a": 1, "b": 0}]
+
+
 def test_similar_documents_odd_ids(spark):
     text = "one two three four five six seven"
     rows = [(5, text), (5, text), (5, "other words"), (None, text), (3, text), (9, "other words")]

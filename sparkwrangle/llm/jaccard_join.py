@@ -143,6 +143,7 @@ def _indexed(docs: DataFrame, k: int, percent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             keys, owner = part_keys(*shingle_sets(as_bytes(batch.column("text")), k), percent)
+            keys = keys >> _U64(20)  # 44 bits are enough, as a chance match fails by the sketches, and take less room in the exchange
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch.column("doc_id").take(pa.array(owner))], ["key", "doc_id"])
 
     return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(run, "key long, doc_id long")
@@ -342,7 +343,8 @@ def join_similar(docs: DataFrame, space: Workspace, k: int = 4, percent: int = 8
     per_row = sets.select("doc_id", "text_key", F.col("n").alias("n_shingles")).distinct()
     per_row = per_row.join(counted.distinct(), ["doc_id", "text_key"], "left").join(components, "doc_id", "left")
     per_row = per_row.withColumnsRenamed({"doc_id": "_id", "text_key": "_key", "component": "_component", "n_links": "_links"})
-    same = docs.join(per_row, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_key") == F.xxhash64("text")))
+    same = docs.withColumn("_text", F.xxhash64("text"))  # as a column, so that texts nobody asks for stay where they are
+    same = same.join(per_row, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_key") == F.col("_text")))
     return same.select(*docs.columns, "n_shingles", F.coalesce("_component", "doc_id").alias("component_id"), F.coalesce("_links", F.lit(0)).cast("long").alias("n_links"))
 
 

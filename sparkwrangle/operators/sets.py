@@ -160,6 +160,9 @@ def expand_counts(df: DataFrame, count: str, unit: str = "unit") -> DataFrame:
     return kept.withColumn(unit, F.explode(F.sequence(F.lit(1), F.col(count).cast("int"))))
 
 
+_PAIRS = 100_000  # of partitions, compared in one task, about
+
+
 def partition_overlap(df: DataFrame, partition: str, key: str, names=("part_a", "part_b"), count: str = "shared") -> DataFrame:
     """Pairs of partitions sharing keys, with the number of distinct shared keys.
 
@@ -167,16 +170,24 @@ def partition_overlap(df: DataFrame, partition: str, key: str, names=("part_a",
     that set, so keys are first grouped by an order-independent hash of their
     partition set. Only one row per distinct set is then paired, which keeps a
     key found in every partition (a header line, say) from multiplying work per key.
+    Partitions are dealt into blocks, and each pair of blocks is paired and counted
+    in one task, so that a set of very many partitions is spread over tasks too.
     """
     pairs = df.select(key, partition).distinct()
     h = F.xxhash64(partition)
     sig = pairs.groupBy(key).agg(
         F.sum(h.cast("decimal(38,0)")).alias("_s"), F.bit_xor(h).alias("_x"), F.count("*").alias("_c")
     ).filter(F.col("_c") > 1)
-    weights = sig.groupBy("_s", "_x", "_c").agg(F.count("*").alias("_w"))
-    members = pairs.join(sig, key).select("_s", "_x", "_c", partition).distinct()
-    a = members.select("_s", "_x", "_c", F.col(partition).alias(names[0]))
-    b = members.select("_s", "_x", "_c", F.col(partition).alias(names[1]))
-    joined = a.join(b, ["_s", "_x", "_c"]).filter(F.col(names[0]) < F.col(names[1]))
-    weighted = joined.join(weights, ["_s", "_x", "_c"])
-    return weighted.groupBy(*names).agg(F.sum("_w").alias(count))
+    group = ["_s", "_x", "_c"]
+    found = sig.select(*group).distinct().agg(F.sum(F.col("_c").cast("double") * F.col("_c") / 2)).first()[0] or 0
+    blocks = 1 + int((found / _PAIRS) ** 0.5)
+    members = pairs.join(sig, key).groupBy(*group, F.col(partition).alias("_p")).agg(F.count("*").alias("_w"))
+    members = members.withColumn("_own", F.pmod(F.xxhash64("_p"), F.lit(blocks)).cast("int"))
+    members = members.withColumn("_other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    members = members.withColumns({"_i": F.least("_own", "_other"), "_j": F.greatest("_own", "_other")})
+    sides = [F.collect_list(F.when(F.col("_own") == F.col(c), F.col("_p"))).alias(side) for c, side in (("_i", "_a"), ("_j", "_b"))]
+    met = members.repartition(blocks**2, "_i", "_j").groupBy("_i", "_j", *group, "_w").agg(*sides)
+    met = met.select("_i", "_j", "_w", "_b", F.explode("_a").alias("_a")).withColumn("_b", F.explode("_b"))
+    met = met.filter((F.col("_i") != F.col("_j")) | (F.col("_a") < F.col("_b")))
+    ordered = F.least("_a", "_b").alias(names[0]), F.greatest("_a", "_b").alias(names[1])
+    return met.groupBy("_i", "_j", *ordered).agg(F.sum("_w").alias(count)).drop("_i", "_j")

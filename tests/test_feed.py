@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from sparkwrangle.operators import sets
 from sparkwrangle.plans import feed as m
 
 
@@ -81,6 +82,16 @@ def test_shared_lines(spark, case):
     assert got == exp
 
 
+def test_lines_shared_by_many_files_are_counted_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sets, "_PAIRS", 50)
+    rows = [(f"f{i:02}", line) for i in range(40) for line in ("header", f"third {i % 3}", f"own {i}")]
+    got = sets.partition_overlap(spark.createDataFrame(rows, "file string, line string"), "file", "line")
+    exp = {(f"f{i:02}", f"f{j:02}"): 1 + (i % 3 == j % 3) for i in range(40) for j in range(i + 1, 40)}
+    assert {(r.part_a, r.part_b): r.shared for r in got.collect()} == exp
+    per_task = got.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert per_task < len(exp) / 4
+
+
 def test_order_ids(spark, case):
     base, pdf = case
     got = {r.line_id: (r.raw, r.id, r.padded) for r in m.order_id_normalize_job(spark, base).collect()}

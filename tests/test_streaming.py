@@ -67,3 +67,11 @@ def test_heavy_hitters_in_little_memory(spark, tmp_path):
     got = {r.user_id: r for r in jobs.stream_heavy_hitters(spark, str(tmp_path / "in"), space, share=0.05, counters=60).collect()}
     assert set(got) == {"a", "b", "c"}
     assert all(r.count_low <= users.count(u) <= r.count_high <= r.count_low + 3000 / 60 and r.total == 3000 for u, r in got.items())
+
+
+def test_many_small_feed_files_make_few_batches(spark, tmp_path):
+    lines = [(i, f"f{i}", 1, f"ORD_{i}|a@b.c|1|$2" if i % 4 else "short") for i in range(24)]  # made up for the test
+    spark.createDataFrame(lines, SCHEMAS["order_feed"]).repartition(12, "line_id").write.parquet(str(tmp_path / "in"))
+    space = Workspace(spark, "feed")
+    assert jobs.stream_order_feed(spark, str(tmp_path / "in"), space).count() == 18
+    assert len([name for name in os.listdir(space.path_of("orders")) if name.startswith("_batch")]) == 1

@@ -75,3 +75,13 @@ def test_many_small_feed_files_make_few_batches(spark, tmp_path):
     space = Workspace(spark, "feed")
     assert jobs.stream_order_feed(spark, str(tmp_path / "in"), space).count() == 18
     assert len([name for name in os.listdir(space.path_of("orders")) if name.startswith("_batch")]) == 1
+
+
+def test_rolling_mean_leaves_only_the_last_values(spark, tmp_path):
+    at = dt.datetime(2025, 1, 1)
+    rows = [(f"e{i}", "u", "view", at, at + dt.timedelta(minutes=i), float(i), None) for i in range(40)]
+    land(spark, [rows[:20], rows[15:]], str(tmp_path / "in"))
+    space = Workspace(spark, "rolling")
+    got = {r.event_id: r.mean3 for r in jobs.stream_rolling_mean(spark, str(tmp_path / "in"), space).collect()}
+    assert got == {f"e{i}": sum(range(max(i - 2, 0), i + 1)) / min(i + 1, 3) for i in range(40)}
+    assert sorted(r.event_id for r in spark.read.parquet(space.path_of("last_values/_batch=1")).collect()) == ["e37", "e38", "e39"]

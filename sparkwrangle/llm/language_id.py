@@ -88,10 +88,11 @@ def trigram_commonness(shares: np.ndarray, names: np.ndarray) -> tuple[np.ndarra
     chance gives 0 or less, and held-out texts, mixed or not, stay well above the half.
     """
     languages = np.unique(names)
-    most = np.max([(shares[names == x] ** 2).mean(0) for x in languages], 0)
+    columns = [slice(i, i + 256) for i in range(0, _SIZE, 256)]  # some at a time, as squares of all take as much memory as the shares
+    most = np.max([np.concatenate([(shares[names == x, c] ** 2).mean(0) for c in columns]) for x in languages], 0)
     unseen = max(0.01, 1 / (1 + len(shares)))
     commonness = np.log2((1 - unseen) * _SIZE * most / most.sum() + unseen)
-    reached = shares**2 @ commonness
+    reached = np.concatenate([shares[i : i + 256] ** 2 @ commonness for i in range(0, len(shares), 256)])
     return commonness, min(float(np.median(reached[names == x])) for x in languages) / 2
 
 
@@ -105,13 +106,15 @@ def fit_languages(labelled: DataFrame, sample: int = 4000, steps: int = 300) ->
     """Fit on at most ``sample`` rows of ``(doc_id, text, lang)``, chosen by a hash so that any run takes the same."""
     rows = some_rows(labelled.where("lang is not null"), ["doc_id", "text"], 2 * sample).where(F.col("text").rlike(r"\p{L}"))
     rows = rows.orderBy(F.xxhash64("doc_id", "text")).limit(sample)
-    schema = "lang string, shares array<float>"
+    schema = "lang string, used binary, shares array<float>"  # a text has few of the trigrams, so only their shares are collected
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             shares = trigram_shares(batch.column("text"))
-            lists = pa.ListArray.from_arrays(np.arange(len(shares) + 1, dtype=np.int32) * _SIZE, shares.ravel())
-            yield pa.RecordBatch.from_arrays([batch.column("lang"), lists], ["lang", "shares"])
+            used = shares > 0
+            lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(used.sum(1))).astype(np.int32), shares[used])
+            bits = pa.array([row.tobytes() for row in np.packbits(used, axis=1)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("lang"), bits, lists], ["lang", "used", "shares"])
 
     found = rows.select("text", "lang").mapInArrow(features, schema).toArrow()
     names = np.array(found.column("lang").to_pylist(), object)
@@ -119,11 +122,13 @@ def fit_languages(labelled: DataFrame, sample: int = 4000, steps: int = 300) ->
     codes = codewords(len(languages))
     if not languages:
         return LanguageModel(languages, codes, np.zeros((_SIZE + 1, 0)), np.zeros(0), np.zeros(_SIZE), 0.0)
-    x = np.vstack([c.flatten().to_numpy().reshape(-1, _SIZE) for c in found.column("shares").chunks])
-    fit = trigram_commonness(x, names)
+    x = np.zeros((len(names), _SIZE + 1), np.float32)
+    x[:, -1] = 1
+    bits = np.frombuffer(b"".join(found.column("used").to_pylist()), np.uint8)
+    x[:, :-1][np.unpackbits(bits).view(bool).reshape(-1, _SIZE)] = pc.list_flatten(found.column("shares")).to_numpy()
+    fit = trigram_commonness(x[:, :-1], names)
     if len(languages) == 1:
         return LanguageModel(languages, codes, np.zeros((_SIZE + 1, 0)), np.zeros(0), *fit)
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
     y = codes[np.searchsorted(languages, names)].astype(np.float32)
     w, m, v = (np.zeros((_SIZE + 1, codes.shape[1]), np.float32) for _ in range(3))
     for step in range(1, steps + 1):  # Adam on the logistic loss of every bit at once

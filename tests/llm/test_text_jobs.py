@@ -3,6 +3,7 @@
 import collections
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -212,6 +213,21 @@ def test_languages_odd_rows(spark):
     assert len({c.tobytes() for c in codes}) == 9
 
 
+def test_fit_holds_the_shares_once(spark):
+    # Made up for this test: random words of two alphabets.
+    rng = random.Random(8)
+    rows = [(i, " ".join("".join(rng.choices("abcdefgh" if i % 2 else "stuvwxyz", k=5)) for _ in range(30)), "xy"[i % 2]) for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").localCheckpoint()
+    tracemalloc.start()
+    try:
+        model = language_id.fit_languages(docs, steps=20)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert model.languages == ["x", "y"]
+    assert most < 1.6 * len(rows) * 4096 * 4
+
+
 def test_toxicity():
     rng = random.Random(5)
     words = [f"w{i}" for i in range(200)]

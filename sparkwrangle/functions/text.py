@@ -26,8 +26,8 @@ NOT_WS = "[^" + WS[1:]
 CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{Lt}]"
 NOT_CASED = r"[^\p{IsLowercase}\p{IsUppercase}\p{Lt}]"
 
-# Characters that do not end a line (see LINE_BREAK).
-NOT_LINE_BREAK = r"[^\n\r\x{0b}\x{0c}\x{1c}-\x{1e}\x{85}\x{2028}\x{2029}]"
+# Characters that do not end a line (see LINE_BREAK). Java's \v is one fast class for most line ends.
+NOT_LINE_BREAK = r"[^\v\x{1c}-\x{1e}]"
 
 
 def _col(c) -> Column:

@@ -24,10 +24,10 @@ def parse_log_lines(logs: DataFrame) -> DataFrame:
     is a known level. ``parsed`` flags it; the other fields are NULL otherwise.
     """
     first = tx.first_line("line")
-    w = tx.words(first)
+    w = F.col("_w")  # the column, not its expression, so that a line is split once
     level = F.upper(F.get(w, 2))
     ok = (F.size(w) >= 5) & level.isin(*LEVELS)
-    return logs.withColumns({"_w": w}).select(
+    return logs.withColumn("_w", tx.words(first)).select(
         "*",
         ok.alias("parsed"),
         F.when(ok, F.get(w, 0)).alias("log_date"),
@@ -62,11 +62,11 @@ def service_log_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def service_daily_error_rate_job(spark, base_dir):
-    p = parse_log_lines(load(spark, base_dir, "service_logs")).filter("parsed")
+    p = parse_log_lines(load(spark, base_dir, "service_logs"))
     day = F.when(F.col("log_date").rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.col("log_date").try_cast("date"))
-    p = p.withColumn("day", day).filter(F.col("day").isNotNull())
-    out = p.groupBy("service", "day").agg(F.count("*").alias("lines"), F.count_if(F.col("level").isin("ERROR", "CRITICAL")).alias("errors"))
-    return out.withColumn("error_rate", F.col("errors") / F.col("lines"))
+    out = p.withColumn("day", day).groupBy("service", "day").agg(F.count("day").alias("lines"), F.count_if(F.col("level").isin("ERROR", "CRITICAL")).alias("errors"))
+    # Lines without a day are left out by group: a filter on the lines would parse each of them again.
+    return out.filter("lines > 0").withColumn("error_rate", F.col("errors") / F.col("lines"))
 
 
 def service_error_patterns(logs: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from sparkwrangle.operators import joins, profiling, sets
 from sparkwrangle.operators.upsert import KeyedUpsert
-from sparkwrangle.plans import payments
+from sparkwrangle.plans import logs, payments
 from sparkwrangle.sources.tables import read_table
 from sparkwrangle.sources.workspace import Workspace
 
@@ -37,6 +37,19 @@ def test_month_counts_take_one_scan(spark, data_root):
     assert df._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
 
 
+def test_error_rate_parses_each_line_once(spark, tmp_path):
+    lines = [
+        "2025-01-02 10:00:00 error db a b", "2025-01-02 10:00:01 INFO db ok", "  2025-01-02\t10:00:02 DEBUG db  ok", "2025-01-02 10:00:01 Info db ok\n2025-01-02 x ERROR db y",
+        "2025-01-03 10:00:00 CRITICAL db down", "2025-02-30 10:00:00 ERROR db no such day", "today 10:00:00 ERROR web no date",
+        "2025-01-02 10:00:00 NOTE db no level", "2025-01-02 10:00:00 ERROR db", "", None,
+    ]  # log lines made up for the test
+    rows = spark.createDataFrame(list(enumerate(lines)), "log_id long, line string")
+    rows.withColumns({"received_at": F.lit("2025-01-04").cast("timestamp_ntz"), "host": F.lit("h")}).write.parquet(f"{tmp_path}/service_logs.parquet")
+    df = logs.service_daily_error_rate_job(spark, str(tmp_path))
+    assert df._jdf.queryExecution().sparkPlan().toString().count("regexp_extract_all") == 1
+    assert {(r.service, str(r.day), r.lines, r.errors, r.error_rate) for r in df.collect()} == {("db", "2025-01-02", 4, 1, 0.25), ("db", "2025-01-03", 1, 1, 1.0)}
+
+
 def test_gaps_between_neighbours(spark):
     rows = [("a", 2), ("a", 2), ("a", 5), ("a", None), ("b", 1), ("b", 2), ("c", -3), ("c", 0), ("d", 3)]
     df = spark.createDataFrame(rows, "f string, n int")

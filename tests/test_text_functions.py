@@ -67,6 +67,12 @@ def test_lines_and_search(edge):
     _check(edge, tx.words("s"), str.split)
 
 
+def test_every_line_end(spark):
+    ends = [chr(c) for c in range(0x3000) if len(f"a{chr(c)}b".splitlines()) > 1]
+    df = spark.createDataFrame([(c, f"a{chr(c)}b") for c in range(0x3000)], "c int, s string")
+    assert {chr(r.c) for r in df.where(tx.first_line("s") == "a").collect()} == set(ends)
+
+
 def test_digits(edge):
     _check(edge, tx.keep_decimal_digits("s"), lambda s: "".join(c for c in s if c.isdecimal()))
     _check(edge, tx.keep_digits("s"), lambda s: "".join(c for c in s if c.isdigit()))

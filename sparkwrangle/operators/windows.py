customer_zero_sum_ranges: deduplicate and shuffle payments fewer times

Symptom: counting the zero-sum runs of each customer wrote six times as much to shuffles as the payments table holds.
Evidence: the plan read and deduplicated all payments a second time, only to list the customers. It also numbered two columns it doesn't use, and shuffled all running sums again to join what earlier blocks carry into them.
Fix: the sum of zero before a customer's first payment is now counted with the other zeros, so no list of customers is needed. Only needed columns are numbered. Carried sums are kept just for the group that runs across a block's start, at most one row per million input rows, and broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 584 -> 350 s, shuffle 2.71 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.30 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 539 -> 403 MB; at 6 GB of input CPU 2070 -> 1291 s, shuffle 16.88 -> 10.00 GB, spill 0.74 -> 0.53 GB, read 3.65 -> 1.83 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 1585 -> 1443 MB; with hot keys, at 1 GB of input CPU 457 -> 344 s, shuffle 2.66 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.30 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 539 -> 403 MB.

@@ -86,13 +86,10 @@ def running_sum(df: DataFrame, value: str, order_by, by, name: str = "running",
     local = pos.withColumn("_local", F.sum(value).over(w))
     totals = pos.groupBy("_blk", *by).agg(F.sum(value).alias("_t"))
     carry_w = Window.partitionBy(*by).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.withColumn("_carry", F.coalesce(F.sum("_t").over(carry_w), F.lit(0))).select(
-        F.col("_blk").alias("_cblk"), *[F.col(c).alias(f"_cby{i}") for i, c in enumerate(by)], "_carry"
-    )
-    cond = [F.col("_blk") == F.col("_cblk")] + [F.col(c).eqNullSafe(F.col(f"_cby{i}")) for i, c in enumerate(by)]
-    out = local.join(carry, cond)
-    out = out.drop("_cblk", *[f"_cby{i}" for i in range(len(by))])
-    return out.withColumn(name, F.col("_local") + F.col("_carry")).drop("_local", "_carry", "_blk", "_pos")
+    # Only the group that runs across a block's start has a carry there: at most one row per block.
+    carry = totals.withColumn("_carry", F.sum("_t").over(carry_w)).filter(F.col("_carry").isNotNull()).drop("_t")
+    out = null_safe_join(local, F.broadcast(carry), ["_blk", *by], "left")
+    return out.withColumn(name, F.col("_local") + F.coalesce(F.col("_carry"), F.lit(0))).drop("_local", "_carry", "_blk", "_pos")
 
 
 def count_ranges_with_sum(df: DataFrame, value: str, k: int, order_by, by, name: str = "ranges", block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
@@ -100,26 +97,26 @@ def count_ranges_with_sum(df: DataFrame, value: str, k: int, order_by, by, name:
 
     With prefix sums P (and P = 0 before the first row), a range (i, j] qualifies
     when P[j] - P[i] = k. For k = 0 that is a pair of equal prefixes, so the count
-    is a sum of c * (c - 1) / 2 over equal-prefix groups. Otherwise each prefix p
+    is a sum of c * (c - 1) / 2 over equal-prefix groups, where the P before the first
+    row is one more zero. Otherwise each prefix p
     at position j is matched against earlier prefixes equal to p - k through one
     running count per (group, prefix value). Values should be integers or decimals.
     """
     by = _list(by)
     pref = running_sum(df, value, order_by, by, name="_p", block_rows=block_rows)
-    groups = df.select(*by).distinct()
     if k == 0:
-        starts = groups.withColumn("_p", F.lit(0).cast(pref.schema["_p"].dataType))
-        prefixes = pref.select(*by, "_p").unionByName(starts)
-        per_value = prefixes.groupBy(*by, "_p").agg(F.count("*").alias("_c"))
-        sums = per_value.groupBy(*by).agg(F.sum(F.col("_c") * (F.col("_c") - 1) / 2).cast("bigint").alias(name))
-    else:
-        numbered = number_rows(pref, [*_cols(by), *_cols(order_by)], start=1, name="_pos")
-        have = numbered.select(*by, F.col("_p").alias("_v"), F.col("_pos"), F.lit(1).alias("_have"))
-        zero = groups.select(*by, F.lit(0).cast(pref.schema["_p"].dataType).alias("_v"), F.lit(0).cast("bigint").alias("_pos"), F.lit(1).alias("_have"))
-        want = numbered.select(*by, (F.col("_p") - F.lit(k)).alias("_v"), F.col("_pos"), F.lit(0).alias("_have"))
-        events = have.unionByName(zero).unionByName(want)
-        seen = running_sum(events, "_have", [F.col("_pos").asc(), F.col("_have").asc()], [*by, "_v"], name="_seen", block_rows=block_rows)
-        sums = seen.filter(F.col("_have") == 0).groupBy(*by).agg(F.sum("_seen").cast("bigint").alias(name))
+        per_value = pref.groupBy(*by, "_p").agg(F.count("*").alias("_n"))
+        per_value = per_value.withColumn("_c", F.col("_n") + F.when(F.col("_p") == 0, 1).otherwise(0))
+        pairs = F.sum(F.col("_c") * (F.col("_c") - 1) / 2).cast("bigint")
+        return per_value.groupBy(*by).agg(F.coalesce(pairs, F.lit(0).cast("bigint")).alias(name))
+    groups = df.select(*by).distinct()
+    numbered = number_rows(pref, [*_cols(by), *_cols(order_by)], start=1, name="_pos")
+    have = numbered.select(*by, F.col("_p").alias("_v"), F.col("_pos"), F.lit(1).alias("_have"))
+    zero = groups.select(*by, F.lit(0).cast(pref.schema["_p"].dataType).alias("_v"), F.lit(0).cast("bigint").alias("_pos"), F.lit(1).alias("_have"))
+    want = numbered.select(*by, (F.col("_p") - F.lit(k)).alias("_v"), F.col("_pos"), F.lit(0).alias("_have"))
+    events = have.unionByName(zero).unionByName(want)
+    seen = running_sum(events, "_have", [F.col("_pos").asc(), F.col("_have").asc()], [*by, "_v"], name="_seen", block_rows=block_rows)
+    sums = seen.filter(F.col("_have") == 0).groupBy(*by).agg(F.sum("_seen").cast("bigint").alias(name))
     out = null_safe_join(groups, sums, by, "left")
     return out.withColumn(name, F.coalesce(F.col(name), F.lit(0).cast("bigint")))
 

@@ -268,7 +268,9 @@ FROM c a JOIN c b ON a.customer_id = b.customer_id AND a.cents + b.cents = 0
 def customer_zero_sum_ranges(payments: DataFrame, k: int = 0) -> DataFrame:
     """Per customer, the number of contiguous runs of current payments (load order) whose
     cents total k; NULL amounts count as 0."""
-    cur = current_payments(payments, ['customer_id', 'amount']).withColumn("_c", F.coalesce(cents(), F.lit(0).cast("bigint")))
+    cur = current_payments(payments, ['customer_id', 'amount'])
+    # Project first: numbering checkpoints its input, and a checkpoint is not pruned later.
+    cur = cur.select("customer_id", "loaded_at", "txn_id", F.coalesce(cents(), F.lit(0).cast("bigint")).alias("_c"))
     out = windows.count_ranges_with_sum(cur, "_c", k, ["loaded_at", "txn_id"], "customer_id", name="ranges")
     return out.select("customer_id", "ranges")
 

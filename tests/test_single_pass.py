@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sparkwrangle.operators import joins, profiling, sets
+from sparkwrangle.operators import joins, profiling, sets, windows
 from sparkwrangle.operators.upsert import KeyedUpsert
 from sparkwrangle.plans import logs, payments
 from sparkwrangle.sources.tables import read_table
@@ -50,6 +50,25 @@ def test_error_rate_parses_each_line_once(spark, tmp_path):
     assert {(r.service, str(r.day), r.lines, r.errors, r.error_rate) for r in df.collect()} == {("db", "2025-01-02", 4, 1, 0.25), ("db", "2025-01-03", 1, 1, 1.0)}
 
 
+def test_zero_sum_ranges_take_one_scan(spark, tmp_path):
+    values = {"a": [3, -3, 0, 5, -5], "b": [1, 2], None: [0, 4, -4], "one": [0], "none": [None]}
+    rows = [(g, t, v) for g, vs in values.items() for t, v in enumerate(vs)]
+    spark.createDataFrame(rows, "g string, t int, v long").write.parquet(f"{tmp_path}/t")
+    df = spark.read.parquet(f"{tmp_path}/t")
+    for block_rows in (2, 1000):
+        ranges = windows.count_ranges_with_sum(df, "v", 0, ["t"], ["g"], block_rows=block_rows)
+        plan = ranges._jdf.queryExecution().sparkPlan().toString()
+        assert "FileScan" not in plan  # the rows were read when they were numbered
+        assert "SortMergeJoin" not in plan
+        assert {r.g: r.ranges for r in ranges.collect()} == {"a": 6, "b": 0, None: 3, "one": 1, "none": 0}
+
+
+def test_zero_sum_ranges_of_current_payments(spark):
+    rows = [("t1", 1, "c", 2.5), ("t1", 1, "c", 2.5), ("t2", 1, "c", 9.0), ("t2", 2, "c", None), ("t3", 3, "c", -2.5), ("t4", 1, None, 0.0), ("t5", 1, "d", 1.0)]
+    df = spark.createDataFrame([(*r, "completed") for r in rows], "txn_id string, loaded_at int, customer_id string, amount double, status string")
+    assert {r.customer_id: r.ranges for r in payments.customer_zero_sum_ranges(df).collect()} == {"c": 2, None: 1, "d": 0}
+
+
 def test_gaps_between_neighbours(spark):
     rows = [("a", 2), ("a", 2), ("a", 5), ("a", None), ("b", 1), ("b", 2), ("c", -3), ("c", 0), ("d", 3)]
     df = spark.createDataFrame(rows, "f string, n int")

payment_current_state: write the batches of all quarters in one pass

Symptom: building the current payments read the whole feed again for every quarter of loads.
Evidence: Spark doesn't skip Parquet data by a time without a zone, so each quarter's filter read all rows. A feed of more years is read more often.
Fix: the upsert takes several bounds at once. It sorts rows into their batches in one pass, keeps a folder and a high-water mark for each, and commits them together. A stop before that repeats the whole pass, no longer just one quarter.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 396 -> 393 s, shuffle 2.51 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 1.38 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 369 -> 436 MB; at 6 GB of input CPU 1392 -> 1617 s, shuffle 15.07 -> 15.69 GB, spill 0.00 -> 0.00 GB, read 19.13 -> 8.97 GB, longest task 6 -> 14 s, peak JVM execution memory of a task 805 -> 839 MB; with hot keys, at 1 GB of input CPU 378 -> 372 s, shuffle 2.52 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 1.37 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 369 -> 436 MB.

@@ -664,8 +664,8 @@ SELECT count(*) AS rows_in, count(*) FILTER (WHERE a AND s AND d) AS rows_clean,
 
 
 def payment_current_state_job(spark, base_dir):
-    """Upsert the feed into a current-state table keyed by ``txn_id``, one quarter of loads
-    at a time, with a saved high-water mark; then return the table."""
+    """Upsert the feed into a current-state table keyed by ``txn_id``, in a batch for each quarter
+    of loads, with a saved high-water mark; then return the table."""
     from sparkwrangle.operators.upsert import KeyedUpsert
 
     payments = load(spark, base_dir, "payments")
@@ -675,8 +675,7 @@ def payment_current_state_job(spark, base_dir):
     table = KeyedUpsert(Workspace(spark, "payment_current_state"), "payments_current", ["txn_id"], order, "loaded_at")
     months = [r[0] for r in payments.select(F.date_trunc("quarter", "loaded_at").alias("m")).distinct().orderBy("m").collect()]
     bounds = [m for m in months[1:]] + [None]
-    for b in bounds:
-        table.apply_until(payments, b)
+    table.apply_until(payments, *bounds)
     return table.current().select(*payments.columns)
 
 

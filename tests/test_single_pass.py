@@ -92,6 +92,32 @@ def test_upsert_writes_the_batch_only(spark):
     assert {(r.k, r.v) for r in again.current().collect()} == expected
 
 
+def test_upsert_of_several_batches_takes_one_pass(spark):
+    order = [F.col("at").desc(), F.col("v").asc_nulls_last()]
+    table = lambda name, **how: KeyedUpsert(Workspace(spark, "upsert-batches"), name, ["k"], order, "at", **how)
+    rows = [(1, 1, "a"), (1, 1, "a"), (1, 5, "b"), (2, None, "c"), (3, 2, "d"), (3, 2, None), (None, 4, "e"), (None, 9, "f"), (4, 9, "g"), (5, 2, "h")]
+    source = spark.createDataFrame(rows, "k int, at int, v string")
+    want = {(1, 5, "b"), (2, None, "c"), (3, 2, "d"), (None, 9, "f"), (4, 9, "g"), (5, 2, "h")}
+    together, one_by_one = table("t"), table("t")
+    assert together.apply_until(source, 2, 3, 5, None)
+    for upper in (2, 3, 5, None):
+        one_by_one.apply_until(source, upper)
+    for t in (together, one_by_one):
+        assert t.current().columns == source.columns
+        assert sorted(map(tuple, t.current().collect()), key=repr) == sorted(want, key=repr)
+    assert [c[2] for c in together._commits()] == [2, 5, 9]  # no row lies between 2 and 3
+    assert len({c[1].split("/")[0] for c in together._commits()}) == 1  # written in one pass
+    assert together.apply_until(source.union(spark.createDataFrame([(5, 12, "late")], source.schema)), 3, 9, 20)
+    assert together.last_commit()[2] == 20
+    assert {tuple(r) for r in together.current().collect()} == want - {(5, 2, "h")} | {(5, 12, "late")}
+    assert not together.apply_until(source, 3, 4)
+    assert together.apply_until(spark.createDataFrame([(6, None, "unmarked")], source.schema), 3, None)
+    assert together.last_commit()[2] == 20 and (6, None, "unmarked") in {tuple(r) for r in together.current().collect()}
+    summed = table("s", merge=lambda df: df.groupBy("k").agg(F.max("at").alias("at")))
+    assert summed.apply_until(source, 2, 5, None)
+    assert {tuple(r) for r in summed.current().collect()} == {(k, at) for k, at, _ in want}
+
+
 def test_a_missing_column_is_an_error(spark, tmp_path):
     spark.createDataFrame([("l", 5)], "loan_id string, amount long").write.parquet(f"{tmp_path}/loans.parquet")
     with pytest.raises(ValueError, match="application_id"):
